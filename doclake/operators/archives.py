@@ -89,3 +89,32 @@ def latest_deliveries(inventory: DataFrame) -> DataFrame:
     named = inventory.select("path", "modification_time", F.substring_index("path", "/", -1).alias("archive_name"))
     w = Window.partitionBy("archive_name").orderBy(F.col("modification_time").desc(), F.col("path").desc())
     return named.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("archive_name", "path")
+
+
+# -- reference SQL (DuckDB dialect) over ``patent_archives`` and ``bronze_documents``.
+
+DELIVERY_LAG_SQL = r"""
+WITH n AS (
+  SELECT path, modification_time,
+         CASE WHEN regexp_matches(regexp_extract(path, '[^/]*$'), 'epapat_[0-9]{4}wk[0-9]{2}')
+              THEN CAST(regexp_extract(regexp_extract(path, '[^/]*$'), 'epapat_([0-9]{4})wk([0-9]{2})', 1) AS INTEGER) END AS y,
+         CASE WHEN regexp_matches(regexp_extract(path, '[^/]*$'), 'epapat_[0-9]{4}wk[0-9]{2}')
+              THEN CAST(regexp_extract(regexp_extract(path, '[^/]*$'), 'epapat_([0-9]{4})wk([0-9]{2})', 2) AS INTEGER) END AS w
+  FROM patent_archives),
+s AS (
+  SELECT path, modification_time,
+         CASE WHEN w BETWEEN 1 AND week(make_date(y, 12, 28))
+              THEN make_date(y, 1, 4) - CAST(isodow(make_date(y, 1, 4)) - 1 AS INTEGER) + CAST((w - 1) * 7 AS INTEGER) END AS week_start
+  FROM n)
+SELECT path, week_start,
+       CAST(date_diff('day', week_start, DATE '1970-01-01' + CAST(floor(epoch_us(modification_time) / 86400000000) AS INTEGER)) AS INTEGER) AS lag_days,
+       coalesce(date_diff('day', week_start, DATE '1970-01-01' + CAST(floor(epoch_us(modification_time) / 86400000000) AS INTEGER)) > 28, false) AS late
+FROM s
+"""
+
+PENDING_ARCHIVES_SQL = """
+SELECT path, length FROM patent_archives a
+WHERE NOT EXISTS (
+  SELECT 1 FROM bronze_documents b
+  WHERE regexp_replace(b.file_path, '^dbfs:', '/dbfs') = regexp_replace(a.path, '^dbfs:', '/dbfs'))
+"""

@@ -81,3 +81,33 @@ def approx_documents_per_region(bronze: DataFrame, rsd: float = 0.01) -> DataFra
         F.approx_count_distinct("filename", rsd).cast("bigint").alias("est_documents"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+# -- reference SQL (DuckDB dialect) over ``bronze_documents``, used by the tests.
+
+BRONZE_DEDUPE_SQL = """
+SELECT file_path, filename, xml_value, count(*) AS copies
+FROM bronze_documents GROUP BY file_path, filename, xml_value
+"""
+
+LATEST_VERSION_SQL = r"""
+WITH m AS (
+  SELECT filename, file_path, xml_value,
+         CASE WHEN regexp_matches(regexp_extract(file_path, '[^/]*$'), 'epapat_[0-9]{4}wk[0-9]{2}')
+              THEN CAST(regexp_extract(regexp_extract(file_path, '[^/]*$'), 'epapat_([0-9]{4})wk([0-9]{2})', 1) AS INTEGER) * 100
+                 + CAST(regexp_extract(regexp_extract(file_path, '[^/]*$'), 'epapat_([0-9]{4})wk([0-9]{2})', 2) AS INTEGER)
+              ELSE -1 END AS delivery
+  FROM bronze_documents
+  WHERE xml_value IS NOT NULL AND NOT (filename = 'Error' AND xml_value = ''))
+SELECT filename, file_path, xml_value, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY filename ORDER BY delivery DESC, file_path DESC, xml_value DESC) AS r,
+         count(DISTINCT xml_value) OVER (PARTITION BY filename) AS versions
+  FROM m) WHERE r = 1
+"""
+
+MEMBER_CONFLICTS_SQL = """
+SELECT filename, count(DISTINCT file_path) AS archives, count(DISTINCT xml_value) AS versions, count(*) AS rows
+FROM bronze_documents
+WHERE xml_value IS NOT NULL AND filename <> 'Error'
+GROUP BY filename HAVING count(DISTINCT xml_value) >= 2
+"""

@@ -111,3 +111,13 @@ def member_names(archives: DataFrame) -> DataFrame:
     """Names bronze ingest gives for the archives, without transferring member bytes."""
     raw = expand_raw(archives, with_data=False)
     return raw.where(F.col("record") != "summary").select("filename")
+
+
+# -- reference SQL (DuckDB dialect) over ``patent_archives``, used by the tests.
+
+FILE_INVENTORY_SQL = "SELECT path, length, modification_time FROM patent_archives"
+
+FIRST_N_ARCHIVES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY path) AS INTEGER) AS rank, path, length
+FROM patent_archives QUALIFY row_number() OVER (ORDER BY path) <= 2
+"""

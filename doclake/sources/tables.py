@@ -85,3 +85,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def warehouse_path(spark: SparkSession, *parts: str) -> str:
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return "/".join([base, *parts])
+
+
+# Reference SQL (DuckDB dialect): shape of the three input tables.
+TABLE_SHAPE_SQL = """
+SELECT 'patent_archives' AS table_name, count(*) AS n_rows, CAST(4 AS INTEGER) AS n_columns FROM patent_archives
+UNION ALL SELECT 'bronze_documents', count(*), CAST(3 AS INTEGER) FROM bronze_documents
+UNION ALL SELECT 'manifest_lines', count(*), CAST(3 AS INTEGER) FROM manifest_lines
+"""
