@@ -9,9 +9,8 @@
 3. a ``doc`` struct that is null unless the value is a well-formed document with
    the expected root element.
 
-The parse sits in its own projection; downstream code reads fields of ``doc``
-only, and jobs that filter on derived columns go through ``parse_barrier`` so the
-optimizer does not copy ``from_xml`` into pushed-down predicates.
+The parse sits behind a generator (see ``parse``) so it runs once per document
+however many derived columns and filters the jobs put on top of it.
 """
 
 from __future__ import annotations
@@ -32,8 +31,17 @@ def distinct_documents(bronze: DataFrame, key: tuple[str, ...] = KEY) -> DataFra
 
 def parse(rows: DataFrame, root_tag: str = X.ROOT_TAG, schema=X.DOCUMENT_SCHEMA,
           inline_tags: tuple[str, ...] = X.INLINE_TAGS) -> DataFrame:
-    """Add ``is_document`` and ``doc`` (the parsed struct, null for non-documents)."""
-    parsed = rows.withColumn("_parsed", X.parse_document(F.col("xml_value"), schema, inline_tags))
+    """Add ``is_document`` and ``doc`` (the parsed struct, null for non-documents).
+
+    The parse is produced by a one-row ``inline`` generator.  Filters written
+    later on derived columns then stop at the generator instead of being pushed
+    below it with a copy of ``from_xml`` each (predicate pushdown substitutes
+    aliases), so every document is parsed exactly once.  The generator is a
+    narrow operator: no shuffle, no materialisation.
+    """
+    keep = [F.col(c) for c in rows.columns]
+    parsed_struct = X.parse_document(F.col("xml_value"), schema, inline_tags).alias("_parsed")
+    parsed = rows.select(F.inline(F.array(F.struct(*keep, parsed_struct))))
     ok = (
         F.col("xml_value").isNotNull()
         & X.has_root(F.col("xml_value"), root_tag)
@@ -47,16 +55,6 @@ def parse(rows: DataFrame, root_tag: str = X.ROOT_TAG, schema=X.DOCUMENT_SCHEMA,
     )
 
 
-def parse_barrier(df: DataFrame) -> DataFrame:
-    """Stop predicate pushdown from copying the parse into later filters.
-
-    A one-element ``inline`` generator is a projection the optimizer does not push
-    filters through; it costs no shuffle.
-    """
-    cols = df.columns
-    return df.select(F.inline(F.array(F.struct(*cols))))
-
-
 def documents(bronze: DataFrame, **parse_options) -> DataFrame:
     """Distinct bronze rows, parsed: ``file_path, filename, xml_value, is_document, doc``."""
     return parse(distinct_documents(bronze), **parse_options)

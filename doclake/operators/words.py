@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from doclake.functions.text import normalise_space, remove_stop_words, tokenize
 from doclake.operators.quality import region_of
+from doclake.sources.tables import materialize
 
 KEY = ("file_path", "filename")
 
@@ -74,25 +75,33 @@ def title_word_frequencies(silver: DataFrame, stop_words=None) -> DataFrame:
     return count_words(content_words(silver, text="title", stop_words=stop_words))
 
 
-def document_frequency(silver: DataFrame, stop_words=None) -> DataFrame:
-    """Qualified rows containing each word, and ``idf = ln(N / docs)``."""
-    words = content_words(silver, stop_words=stop_words)
+def _idf(words: DataFrame) -> DataFrame:
+    """``word, docs, idf`` from per-document word arrays (one row per qualified row)."""
     per_doc = words.select(F.explode(F.array_distinct("words")).alias("word"))
     docs = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
-    n = silver.where("is_qualified").agg(F.count(F.lit(1)).alias("n"))
+    n = words.agg(F.count(F.lit(1)).alias("n"))
     # ``n`` is a single-row aggregate: a broadcast of one row, whatever the data size.
     return docs.crossJoin(F.broadcast(n)).select(
         "word", "docs", F.log(F.col("n").cast("double") / F.col("docs")).alias("idf")
     )
 
 
+def document_frequency(silver: DataFrame, stop_words=None) -> DataFrame:
+    """Qualified rows containing each word, and ``idf = ln(N / docs)``.
+
+    The word arrays feed two aggregates (per word and the total), so they are
+    materialised once instead of parsing the documents twice.
+    """
+    return _idf(materialize(content_words(silver, stop_words=stop_words)))
+
+
 def tfidf_keywords(silver: DataFrame, k: int = 5, stop_words=None) -> DataFrame:
     """The ``k`` highest tf*idf words of each qualified abstract."""
-    words = content_words(silver, stop_words=stop_words)
+    words = materialize(content_words(silver, stop_words=stop_words))
     tf = words.select(*KEY, F.explode("words").alias("word")).groupBy(*KEY, "word").agg(
         F.count(F.lit(1)).alias("tf")
     )
-    idf = document_frequency(silver, stop_words).select("word", "idf")
+    idf = _idf(words).select("word", "idf")
     scored = tf.join(idf, "word").select(*KEY, "word", (F.col("tf") * F.col("idf")).alias("score"))
     w = Window.partitionBy(*KEY).orderBy(F.col("score").desc(), F.col("word").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -116,7 +125,11 @@ def exact_duplicate_abstracts(silver: DataFrame) -> DataFrame:
     norm = silver.where(F.col("abstract").isNotNull()).select(
         "filename", normalise_space(F.col("abstract")).alias("norm")
     )
-    pairs = norm.dropDuplicates(["filename", "norm"])
+    # Group on a SHA-256 digest of the normal form: the shuffles and the
+    # materialised pairs carry 32 bytes per document instead of the text.
+    pairs = materialize(
+        norm.select("filename", F.sha2("norm", 256).alias("norm")).dropDuplicates(["filename", "norm"])
+    )
     groups = pairs.groupBy("norm").agg(
         F.min("filename").alias("group_id"), F.count(F.lit(1)).alias("size")
     ).where(F.col("size") >= 2)

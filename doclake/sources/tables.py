@@ -93,3 +93,14 @@ SELECT 'patent_archives' AS table_name, count(*) AS n_rows, CAST(4 AS INTEGER) A
 UNION ALL SELECT 'bronze_documents', count(*), CAST(3 AS INTEGER) FROM bronze_documents
 UNION ALL SELECT 'manifest_lines', count(*), CAST(3 AS INTEGER) FROM manifest_lines
 """
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several branches of a plan: each
+    branch then reads the files instead of recomputing (re-parsing) the input, and
+    a lost executor costs a re-read, not a recomputation of the whole lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
