@@ -76,10 +76,13 @@ DOCUMENT_SCHEMA = T.StructType(
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
+# XML declaration, processing instructions, comments and DOCTYPE before the root.
+PROLOGUE_PATTERN = r"(?s)^\x{FEFF}?\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>\[]*(?:\[.*?\])?\s*>\s*)*"
+
+
 def root_pattern(root_tag: str = ROOT_TAG) -> str:
     """Regex: optional BOM, XML declaration, comments and DOCTYPE, then the root tag."""
-    prologue = r"(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>\[]*(?:\[.*?\])?\s*>\s*)*"
-    return r"(?s)^\x{FEFF}?\s*" + prologue + "<" + root_tag.replace("-", r"\-") + r"[\s/>]"
+    return PROLOGUE_PATTERN + "<" + root_tag.replace("-", r"\-") + r"[\s/>]"
 
 
 def has_root(xml: Column, root_tag: str = ROOT_TAG) -> Column:

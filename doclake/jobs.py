@@ -24,6 +24,7 @@ from doclake.operators import versions as V
 from doclake.operators import words as W
 from doclake.plans import bronze as B
 from doclake.plans import export as E
+from doclake.plans import incremental as INC
 from doclake.plans import silver as S
 from doclake.sources import archives as A
 from doclake.sources import tables
@@ -336,3 +337,42 @@ def manifest_document_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.join(docs, lines["line"] == docs["filename"]).select(
         "topic", "label", "filename", "title", "abstract", "is_qualified"
     )
+
+
+# -- incremental -------------------------------------------------------------------------
+
+def silver_incremental_merge(spark: SparkSession, tables_dir: str, n_batches: int = 4,
+                             buckets: int = 16) -> DataFrame:
+    """Merge bronze into a silver table keyed by member name, one archive batch at a time."""
+    location = tables.new_work_dir(spark, "silver_merge")
+    for batch in INC.archive_batches(bronze(spark, tables_dir), n_batches):
+        INC.merge_silver_batch(spark, batch, f"{location}/silver", buckets)
+    return INC.read_silver(spark, f"{location}/silver")
+
+
+def search_export_incremental(spark: SparkSession, tables_dir: str, n_batches: int = 4,
+                              buckets: int = 16) -> DataFrame:
+    """Keep a keyed search export in step with incremental silver merges."""
+    location = tables.new_work_dir(spark, "export_merge")
+    for batch in INC.archive_batches(bronze(spark, tables_dir), n_batches):
+        touched = INC.merge_silver_batch(spark, batch, f"{location}/silver", buckets)
+        INC.refresh_export(spark, f"{location}/silver", f"{location}/export", touched)
+    return INC.read_export(spark, f"{location}/export")
+
+
+# -- XML profiling -------------------------------------------------------------------------
+
+def xml_path_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and occurrences of every element and attribute path."""
+    from doclake.operators import xml_profile
+
+    return xml_profile.path_profile(parsed(spark, tables_dir))
+
+
+def xml_schema_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One nested schema inferred over all bronze documents, as ``(path, type)`` rows."""
+    from doclake.operators import xml_profile
+
+    folder = tables.new_work_dir(spark, "xml_schema")
+    schema = xml_profile.infer_schema(spark, parsed(spark, tables_dir), folder)
+    return xml_profile.schema_table(spark, schema)

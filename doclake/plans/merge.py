@@ -1,0 +1,103 @@
+"""Keyed upserts into bucketed Parquet tables, with a deterministic winner per key.
+
+A keyed table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``.  An
+upsert reads only the buckets its batch touches (partition pruning), picks one
+winner per key by a total order over (existing rows, batch rows), and replaces
+those buckets through a staging copy.  Because the winner is the maximum of a
+total order, applying batches in any order, or one batch twice, converges to
+the same table -- the property incremental and streaming loads rely on.
+
+Every touched bucket keeps at least one marker row (key columns null), so a
+bucket whose last real row is deleted is still rewritten, not left stale.
+Readers drop marker rows (``live_rows``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from doclake.plans import storage
+from doclake.sources.tables import materialize
+
+BUCKET = "bucket"
+
+
+def with_bucket(df: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, storage.bucket_of(*key, buckets=buckets))
+
+
+def touched_buckets(batch: DataFrame) -> list[int]:
+    """Bucket numbers present in a batch (at most ``buckets`` small integers)."""
+    return sorted(r[BUCKET] for r in batch.select(BUCKET).distinct().collect())
+
+
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
+    table = storage.read_or_empty(spark, path, schema)
+    return table.where(F.col(BUCKET).isin(buckets))
+
+
+def markers(spark: SparkSession, schema: T.StructType, buckets: list[int]) -> DataFrame:
+    """One all-null row per bucket, keeping the bucket present in a rewrite."""
+    rows = [{BUCKET: b} for b in buckets]
+    return spark.createDataFrame(rows, T.StructType([T.StructField(BUCKET, T.IntegerType())])).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != BUCKET], BUCKET
+    )
+
+
+def live_rows(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    cond = F.lit(True)
+    for k in key:
+        cond = cond & F.col(k).isNotNull()
+    return table.where(cond)
+
+
+def rewrite_buckets(spark: SparkSession, path: str, rows: DataFrame, buckets: list[int]) -> None:
+    """Replace ``buckets`` of the table at ``path`` with ``rows`` (plus marker rows)."""
+    full = rows.unionByName(markers(spark, rows.schema, buckets))
+    storage.replace_partitions_from(full, path, BUCKET)
+
+
+def pick_winners(existing: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the maximum of ``order`` over existing and batch rows.
+
+    Ties between an existing row and an equal batch row keep the existing one, so
+    replaying a batch changes nothing.  Adds ``_new`` (true when the batch won).
+    """
+    cols = existing.columns
+    both = existing.withColumn("_new", F.lit(False)).unionByName(batch.select(*cols).withColumn("_new", F.lit(True)))
+    rank = F.struct(*[F.col(c) for c in order], (~F.col("_new")).alias("_old"))
+    rest = [c for c in cols if c not in key] + ["_new"]
+    best = both.groupBy(*key).agg(F.max(F.struct(rank.alias("_rank"), *rest)).alias("_w"))
+    return best.select(*key, *[F.col(f"_w.{c}").alias(c) for c in rest])
+
+
+def upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame, key: Sequence[str],
+           order: Sequence[str], buckets: int, derive: Callable[[DataFrame], DataFrame] | None = None) -> list[int]:
+    """Merge ``batch`` into the keyed table at ``path``; returns the touched buckets.
+
+    ``batch`` holds the key, the ``order`` columns and the other stored source
+    columns; ``derive`` computes the remaining columns of ``schema`` for rows
+    whose winner changed (existing winners keep their stored values).
+    """
+    # The batch is read twice (bucket list, merge): materialise it once.
+    batch = materialize(with_bucket(batch, key, buckets))
+    touched = touched_buckets(batch)
+    if not touched:
+        return []
+    existing = live_rows(read_buckets(spark, path, schema, touched), key)
+    source_cols = [c for c in batch.columns]
+    winners = pick_winners(existing.select(*source_cols), batch, key, order)
+    changed = winners.where("_new").drop("_new")
+    kept = existing.join(winners.where(~F.col("_new")).select(*key), list(key), "left_semi")
+    fresh = derive(changed) if derive is not None else changed
+    rows = kept.select(*schema.fieldNames()).unionByName(fresh.select(*schema.fieldNames()))
+    rewrite_buckets(spark, path, rows, touched)
+    return touched
+
+
+def order_key(*cols: str) -> list[Column]:
+    return [F.col(c) for c in cols]

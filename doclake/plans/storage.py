@@ -23,6 +23,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run (staging only)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of ``schema`` before its first write."""
     if path_exists(spark, path):
@@ -41,15 +48,20 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str | tuple[str,
     )
 
 
-def staged(df: DataFrame, table_path: str) -> DataFrame:
-    """Write ``df`` to a fresh staging folder beside the table and read it back.
+def replace_partitions_from(df: DataFrame, table_path: str, partition_by: str) -> None:
+    """Replace partitions of ``table_path`` with rows computed from that same table.
 
-    Cuts the lineage to the table so the result can overwrite the table's own
-    partitions.  The ``_``-prefixed folder is invisible to readers of the table.
+    The rows are first written to a fresh staging folder beside the table (which
+    cuts the lineage to the table: Spark refuses to overwrite a path it reads in
+    the same plan), then copied in with dynamic partition overwrite, and the
+    staging folder -- created here, in this call -- is removed.  The
+    ``_``-prefixed folder is invisible to readers of the table meanwhile.
     """
+    spark = df.sparkSession
     stage = f"{table_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     df.write.parquet(stage)
-    return df.sparkSession.read.schema(df.schema).parquet(stage)
+    replace_partitions(spark.read.schema(df.schema).parquet(stage), table_path, partition_by)
+    remove_path(spark, stage)
 
 
 def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
