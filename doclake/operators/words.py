@@ -25,10 +25,10 @@ def abstract_tokens(silver: DataFrame, text: str = "abstract") -> DataFrame:
     return rows.select(*KEY, F.col("position").cast("int").alias("position"), "token")
 
 
-def content_words(silver: DataFrame, text: str = "abstract", stop_words=None) -> DataFrame:
+def content_words(silver: DataFrame, text: str = "abstract", stop_words=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per qualified row: its words minus stop words, order and repeats kept."""
     tokens = F.coalesce(tokenize(F.col(text)), F.array().cast("array<string>"))
-    return silver.where("is_qualified").select(*KEY, remove_stop_words(tokens, stop_words).alias("words"))
+    return silver.where("is_qualified").select(*KEY, *keep, remove_stop_words(tokens, stop_words).alias("words"))
 
 
 def count_words(words: DataFrame, column: str = "words", by: tuple[str, ...] = ()) -> DataFrame:

@@ -59,7 +59,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, silver_path: str, buckets
     touched = merge.upsert(spark, silver_path, SILVER_SCHEMA, candidates, KEY, ORDER, buckets, _qualify)
     if counts_path and touched:
         silver = merge.live_rows(merge.read_buckets(spark, silver_path, SILVER_SCHEMA, touched), KEY)
-        counts = W.count_words(W.content_words(silver), by=(merge.BUCKET,))
+        counts = W.count_words(W.content_words(silver, keep=(merge.BUCKET,)), by=(merge.BUCKET,))
         merge.rewrite_buckets(spark, counts_path, counts.select(*COUNTS_SCHEMA.fieldNames()), touched)
     return touched
 
