@@ -376,3 +376,26 @@ def xml_schema_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = tables.new_work_dir(spark, "xml_schema")
     schema = xml_profile.infer_schema(spark, parsed(spark, tables_dir), folder)
     return xml_profile.schema_table(spark, schema)
+
+
+# -- topic classifiers ---------------------------------------------------------------------
+
+def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest_document_join(spark, tables_dir)
+
+
+def topic_classifier_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train one classifier per training topic; one row of metrics per topic."""
+    from doclake.operators import topics
+
+    model_dir = tables.new_work_dir(spark, "topic_models")
+    return topics.train(spark, _labelled(spark, tables_dir), model_dir)
+
+
+def topic_classifier_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every qualified document for each topic with freshly trained models."""
+    from doclake.operators import topics
+
+    model_dir = tables.new_work_dir(spark, "topic_models")
+    models = topics.train(spark, _labelled(spark, tables_dir), model_dir)
+    return topics.score(models, silver(spark, tables_dir).where("is_qualified"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ from doclake.operators.archives import latest_deliveries
 from doclake.plans import storage
 from doclake.sources import tables
 from doclake.sources.archives import BRONZE_COLUMNS, expand_archives, rewrite_path
+from doclake.sources.tables import materialize
 
 BRONZE_TABLE = f"{tables.BRONZE_DB}.raw_data"
 
@@ -47,13 +48,15 @@ def ingest(spark: SparkSession, archives: DataFrame, table: str = BRONZE_TABLE,
     return spark.table(table).where(F.col("load_id") == load_id).select(*BRONZE_COLUMNS)
 
 
-def _chunked(inventory: DataFrame, chunk_archives: int) -> DataFrame:
-    """Number pending archives into chunks of ``chunk_archives`` by path order.
+def _chunked(pending: DataFrame, chunk_archives: int) -> tuple[DataFrame, int]:
+    """Spread pending archives over chunks of about ``chunk_archives`` by path hash.
 
-    Runs over the file listing only (paths, no bytes).
+    Runs over the file listing only (paths, no bytes); no step gathers the
+    listing into one task.
     """
-    w = Window.orderBy("path")
-    return inventory.withColumn("chunk", F.floor((F.row_number().over(w) - 1) / chunk_archives))
+    n = pending.count()
+    chunks = max(1, -(-n // chunk_archives))
+    return pending.withColumn("chunk", F.pmod(F.xxhash64("path"), F.lit(chunks))), chunks
 
 
 def resumable_ingest(spark: SparkSession, archives: DataFrame, location: str, chunk_archives: int = 64,
@@ -66,12 +69,10 @@ def resumable_ingest(spark: SparkSession, archives: DataFrame, location: str, ch
     table = f"{location}/bronze"
     log_path = f"{location}/completed"
     done = storage.read_or_empty(spark, log_path, LOG_SCHEMA).select("path").distinct()
-    listing = archives.select("path").distinct()
-    pending = listing.join(done, "path", "left_anti")
-    chunks = [r["chunk"] for r in _chunked(pending, chunk_archives).select("chunk").distinct().orderBy("chunk").collect()]
-    numbered = _chunked(pending, chunk_archives)
-    for i, chunk in enumerate(chunks):
-        if stop_after_chunks is not None and i >= stop_after_chunks:
+    pending = materialize(archives.select("path").distinct().join(done, "path", "left_anti"))
+    numbered, chunks = _chunked(pending, chunk_archives)
+    for chunk in range(chunks):
+        if stop_after_chunks is not None and chunk >= stop_after_chunks:
             break
         members = numbered.where(F.col("chunk") == chunk).select("path")
         batch = archives.join(members, "path", "left_semi")
@@ -114,9 +115,11 @@ def upsert_deliveries(spark: SparkSession, archives: DataFrame, location: str) -
     best_new = latest_deliveries(inventory).join(inventory, "path")
     current = storage.read_or_empty(spark, log_path, DELIVERY_SCHEMA)
     cur = current.groupBy("archive_name").agg(F.max(F.struct("modification_time", "path")).alias("cur"))
-    newer = best_new.join(cur, "archive_name", "left").where(
-        F.col("cur").isNull() | (F.struct("modification_time", "path") > F.col("cur"))
-    ).select("archive_name", "path", "modification_time")
+    newer = materialize(
+        best_new.join(cur, "archive_name", "left")
+        .where(F.col("cur").isNull() | (F.struct("modification_time", "path") > F.col("cur")))
+        .select("archive_name", "path", "modification_time")
+    )
     winners = newer.select("archive_name", "path")
     if winners.isEmpty():
         return
