@@ -84,3 +84,34 @@ WORD = re.compile(r"[^\W_]+")
 def words(s):
     """Lower-cased maximal runs of letters and digits."""
     return WORD.findall(s.lower()) if s else []
+
+
+def documents(rows):
+    """{(file_path, filename): (root element or None, value)} over distinct pairs."""
+    return {k: (parse(x), x) for k, x in distinct(rows).items()}
+
+
+def strip_inline(x):
+    return re.sub(r"</?(?:sub|sup|b|i|u|br|smallcaps)(?:\s[^<>]*)?/?>", "", x)
+
+
+def titles_of(root):
+    return root.findall("bibliographic-data/invention-title")
+
+
+def abstract_text(a):
+    paragraphs = [text(p) for p in a.findall("p")]
+    return " ".join(p for p in paragraphs if p) or None
+
+
+def strict_day(d):
+    if d is None or not re.fullmatch(r"[0-9]{8}", d):
+        return None
+    try:
+        return datetime.date(int(d[:4]), int(d[4:6]), int(d[6:]))
+    except ValueError:
+        return None
+
+
+def region(filename):
+    return filename.split("/")[-1][:2]
