@@ -41,17 +41,17 @@ def parse(rows: DataFrame, root_tag: str = X.ROOT_TAG, schema=X.DOCUMENT_SCHEMA,
     """
     keep = [F.col(c) for c in rows.columns]
     parsed_struct = X.parse_document(F.col("xml_value"), schema, inline_tags).alias("_parsed")
-    parsed = rows.select(F.inline(F.array(F.struct(*keep, parsed_struct))))
+    rooted = X.has_root(F.col("xml_value"), root_tag).alias("_rooted")
+    parsed = rows.select(F.inline(F.array(F.struct(*keep, parsed_struct, rooted))))
     ok = (
-        F.col("xml_value").isNotNull()
-        & X.has_root(F.col("xml_value"), root_tag)
+        F.col("_rooted")
         & F.col("_parsed").isNotNull()
         & F.col("_parsed")[X.CORRUPT_FIELD].isNull()
     )
     return (
         parsed.withColumn("is_document", F.coalesce(ok, F.lit(False)))
         .withColumn("doc", F.when(F.col("is_document"), F.col("_parsed")))
-        .drop("_parsed")
+        .drop("_parsed", "_rooted")
     )
 
 

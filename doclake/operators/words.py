@@ -53,9 +53,21 @@ def top_k(counts: DataFrame, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "count")
 
 
-def top_k_per_group(counts: DataFrame, group: str, k: int = 10) -> DataFrame:
-    w = Window.partitionBy(group).orderBy(F.col("count").desc(), F.col("word").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+def top_k_per_group(counts: DataFrame, group: str, k: int = 10, salts: int = 64) -> DataFrame:
+    """Top ``k`` words per group, ties broken by word.
+
+    Two ranking passes keep every window partition bounded even when one group
+    (a dominant region) holds most of the vocabulary: first per (group, salt)
+    with the salt a hash of the word, keeping k rows each, then per group over
+    at most ``salts * k`` survivors.  The group's true top k always survives the
+    first pass.
+    """
+    order = (F.col("count").desc(), F.col("word").asc())
+    salted = counts.withColumn("_salt", F.pmod(F.xxhash64("word"), F.lit(salts)))
+    first = Window.partitionBy(group, "_salt").orderBy(*order)
+    survivors = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k)
+    final = Window.partitionBy(group).orderBy(*order)
+    ranked = survivors.withColumn("rank", F.row_number().over(final).cast("int"))
     return ranked.where(F.col("rank") <= k).select(group, "rank", "word", "count")
 
 
