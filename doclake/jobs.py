@@ -399,3 +399,33 @@ def topic_classifier_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_dir = tables.new_work_dir(spark, "topic_models")
     models = topics.train(spark, _labelled(spark, tables_dir), model_dir)
     return topics.score(models, silver(spark, tables_dir).where("is_qualified"))
+
+
+# -- Python entry points -------------------------------------------------------------------
+
+def udf_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """English title of every document through the row-at-a-time Python UDF."""
+    from doclake.functions.udfs import title_udf
+
+    docs = parsed(spark, tables_dir).where("is_document")
+    return docs.select("file_path", "filename", title_udf("en")(D.titles()).alias("title"))
+
+
+def pandas_udf_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """English title of every document through the Arrow-batched pandas UDF."""
+    from doclake.functions.udfs import title_pandas_udf
+
+    docs = parsed(spark, tables_dir).where("is_document")
+    return docs.select("file_path", "filename", title_pandas_udf("en")(D.titles()).alias("title"))
+
+
+def udtf_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive members through the table function, joined laterally in SQL."""
+    from doclake.functions.udfs import ArchiveMembers
+
+    spark.udtf.register("archive_members", ArchiveMembers)
+    archives(spark, tables_dir).select("path", "content").createOrReplaceTempView("archive_files")
+    return spark.sql(
+        "SELECT a.path, m.filename, m.member_bytes, m.failed "
+        "FROM archive_files a, LATERAL archive_members(a.content) m"
+    )
