@@ -40,11 +40,15 @@ LOG_SCHEMA = T.StructType(
 
 def ingest(spark: SparkSession, archives: DataFrame, table: str = BRONZE_TABLE, fmt: str = "parquet",
            load_id: str | None = None) -> DataFrame:
-    """Expand all archives and append them to ``table``; returns this load's rows."""
+    """Expand all archives and append them to ``table``; returns this load's rows.
+
+    The table is partitioned by ``load_id``, so reading one load back (or
+    dropping a bad one) touches only that load's files.
+    """
     load_id = load_id or uuid.uuid4().hex
     tables.ensure_namespaces(spark, table.split(".")[0])
     rows = expand_archives(archives).withColumn("load_id", F.lit(load_id))
-    tables.append_table(rows, table, fmt)
+    tables.append_table(rows, table, fmt, partition_by=("load_id",))
     return spark.table(table).where(F.col("load_id") == load_id).select(*BRONZE_COLUMNS)
 
 
