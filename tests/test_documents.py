@@ -185,3 +185,22 @@ def test_qualified_and_rejected_partition_rows(bronze):
     assert q | r == {(x.file_path, x.filename) for x in silver.collect()}
     counts = collections.Counter({x.reason: x.rows for x in Q.reason_counts(silver).collect()})
     assert sum(counts.values()) == silver.count()
+
+
+def test_rules_hold_without_ansi_mode(spark, bronze):
+    from doclake.operators import manifest as M
+
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert silver_dict(silver_rows(bronze)) == reference.silver(bronze_rows())
+        lines = spark.createDataFrame(
+            [("l.positive.txt", 1, "b/EP2019130000001.xml"), ("l.positive.txt", 2, "x"), ("l.positive.txt", 3, "b/EP2019020000001.xml")],
+            "list_file string, line_no bigint, line string",
+        )
+        months = {r.line_no: r.month for r in M.profile(lines).collect()}
+        assert months[1] is None and months[2] is None and str(months[3]) == "2019-02-01"
+        summary = {r.filename: tuple(r)[2:] for r in TI.xml_parse_summary(D.documents(bronze)).collect()}
+        assert summary["batch0/self_closing.xml"] == (False, 0, 0, False)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
