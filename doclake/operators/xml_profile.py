@@ -31,8 +31,8 @@ def infer_schema(spark: SparkSession, parsed: DataFrame, folder: str, row_tag: s
                  sampling_ratio: float = 1.0) -> T.StructType:
     """Infer one nested schema over all documents with the XML data source.
 
-    The document texts are written as text files to ``folder`` (a fresh working
-    folder), one per line; the XML source infers each and merges one schema
+    The document texts are written as text files to ``folder`` (a new folder;
+    the write fails rather than replace anything there), one per line; the XML source infers each and merges one schema
     across all files in the JVM.  ``sampling_ratio`` < 1 infers from a
     sample on very large inputs.
     """
@@ -41,7 +41,7 @@ def infer_schema(spark: SparkSession, parsed: DataFrame, folder: str, row_tag: s
     text = F.regexp_replace(X.strip_inline_tags(F.col("xml_value")), X.PROLOGUE_PATTERN, "")
     text = F.regexp_replace(text, r"[\r\n]+", " ")
     docs = parsed.where("is_document").select(text.alias("value"))
-    docs.write.mode("overwrite").text(folder)
+    docs.write.text(folder)
     reader = (
         spark.read.option("rowTag", row_tag)
         .option("multiLine", "false")
@@ -50,25 +50,28 @@ def infer_schema(spark: SparkSession, parsed: DataFrame, folder: str, row_tag: s
     return reader.xml(folder).schema
 
 
+def type_name(dt: T.DataType) -> str:
+    """``struct`` for structs, ``array<...>`` for arrays, Spark's name otherwise."""
+    if isinstance(dt, T.StructType):
+        return "struct"
+    if isinstance(dt, T.ArrayType):
+        return f"array<{type_name(dt.elementType)}>"
+    return dt.simpleString()
+
+
 def schema_paths(schema: T.DataType, prefix: str = "") -> list[tuple[str, str]]:
     """Flatten a schema into ``(path, type)`` pairs; ``[]`` marks an array level."""
     out: list[tuple[str, str]] = []
     if isinstance(schema, T.StructType):
         for field in schema.fields:
             path = f"{prefix}/{field.name}" if prefix else field.name
-            out.append((path, field.dataType.simpleString() if not isinstance(field.dataType, (T.StructType, T.ArrayType)) else _kind(field.dataType)))
+            out.append((path, type_name(field.dataType)))
             out.extend(schema_paths(field.dataType, path))
     elif isinstance(schema, T.ArrayType):
         out.extend(schema_paths(schema.elementType, f"{prefix}[]"))
     return out
 
 
-def _kind(dt: T.DataType) -> str:
-    if isinstance(dt, T.StructType):
-        return "struct"
-    return f"array<{_kind(dt.elementType) if isinstance(dt.elementType, (T.StructType, T.ArrayType)) else dt.elementType.simpleString()}>"
-
-
 def schema_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """The inferred schema as rows ``(path, type)``, one per field at any depth."""
     rows = schema_paths(schema)

@@ -15,7 +15,7 @@ Scale notes
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doclake.sources import tar_reader
@@ -61,13 +61,8 @@ def first_n_archives(inventory: DataFrame, n: int = 2) -> DataFrame:
     Planned as a TakeOrderedAndProject over the inventory: no bytes are read.
     """
     first = inventory.select("path", "length").orderBy("path").limit(n)
-    return first.select(F.row_number().over(_by_path()).cast("int").alias("rank"), "path", "length")
-
-
-def _by_path():
-    from pyspark.sql import Window
-
-    return Window.orderBy("path")
+    # The window sees only the n rows kept by the limit.
+    return first.select(F.row_number().over(Window.orderBy("path")).cast("int").alias("rank"), "path", "length")
 
 
 def expand_raw(archives: DataFrame, with_data: bool = True) -> DataFrame:
