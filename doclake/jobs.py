@@ -197,10 +197,11 @@ def language_match_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- versions ----------------------------------------------------------------------------
 
 def bronze_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Collapse repeated bronze rows; the result is written as the deduplicated bronze table."""
-    location = tables.new_work_dir(spark, "bronze_dedupe")
-    V.bronze_dedupe(bronze(spark, tables_dir)).write.parquet(location)
-    return spark.read.parquet(location)
+    """Collapse repeated bronze rows and write them as ``l_bronze.deduplicated_data``."""
+    table = f"{tables.BRONZE_DB}.deduplicated_data"
+    tables.ensure_namespaces(spark, tables.BRONZE_DB)
+    tables.overwrite_table(V.bronze_dedupe(bronze(spark, tables_dir)), table)
+    return spark.table(table)
 
 
 def latest_document_version(spark: SparkSession, tables_dir: str) -> DataFrame:

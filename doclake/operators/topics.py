@@ -69,7 +69,7 @@ def train(spark: SparkSession, labelled: DataFrame, model_dir: str) -> DataFrame
             rows_t = data.where(F.col("topic") == topic)
             model = classifier().fit(rows_t.where(~F.col("holdout")))
             path = f"{model_dir}/{topic}"
-            model.write().overwrite().save(path)
+            model.write().save(path)
             hit = (F.col("prediction") == F.col("label")).cast("double")
             acc = {r["holdout"]: r["a"] for r in model.transform(rows_t).groupBy("holdout").agg(F.avg(hit).alias("a")).collect()}
             train_acc, test_acc = acc.get(False), acc.get(True)
