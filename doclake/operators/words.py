@@ -171,12 +171,12 @@ def approx_top_words(silver: DataFrame, k: int = 100, max_items: int = 10000, st
     """
     words = content_words(silver, stop_words=stop_words).select(F.explode("words").alias("word"))
     top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(max_items)})").alias("top"))
-    items = top.select(F.posexplode("top").alias("pos", "item"))
-    return items.select(
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("item.item").alias("word"),
-        F.col("item.count").cast("bigint").alias("est_count"),
+    items = top.select(F.explode("top").alias("item")).select(
+        F.col("item.item").alias("word"), F.col("item.count").cast("bigint").alias("est_count")
     )
+    # At most k rows: rank them by estimate, ties by word.
+    rank = F.row_number().over(Window.orderBy(F.col("est_count").desc(), F.col("word").asc()))
+    return items.select(rank.cast("int").alias("rank"), "word", "est_count")
 
 
 def approx_length_quantiles(silver: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
