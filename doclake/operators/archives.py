@@ -91,7 +91,7 @@ def latest_deliveries(inventory: DataFrame) -> DataFrame:
     return named.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("archive_name", "path")
 
 
-# -- reference SQL (DuckDB dialect) over ``patent_archives`` and ``bronze_documents``.
+# -- DuckDB SQL stating the expected result, over ``patent_archives`` and ``bronze_documents``.
 
 DELIVERY_LAG_SQL = r"""
 WITH n AS (

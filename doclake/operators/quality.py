@@ -3,7 +3,7 @@
 Default rule (language based): ``title`` is the first title tagged exactly ``en``,
 else the first title; ``abstract`` is the first abstract tagged ``en``;
 ``is_qualified`` needs an ``en`` abstract and an ``en`` title.  The positional rule
-of the original notebooks is kept beside it in ``positional``.
+(second title when any tag contains the language) is kept beside it in ``positional``.
 """
 
 from __future__ import annotations

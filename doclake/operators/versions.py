@@ -83,7 +83,7 @@ def approx_documents_per_region(bronze: DataFrame, rsd: float = 0.01) -> DataFra
     )
 
 
-# -- reference SQL (DuckDB dialect) over ``bronze_documents``, used by the tests.
+# -- DuckDB SQL stating the expected result, over ``bronze_documents``, used by the tests.
 
 BRONZE_DEDUPE_SQL = """
 SELECT file_path, filename, xml_value, count(*) AS copies

@@ -1,6 +1,6 @@
 """Bronze loads: plain append, resumable load and redelivery upsert.
 
-Plain append (``ingest``) mirrors the original job: every run appends, so a rerun
+Plain append (``ingest``): every run appends, so a rerun
 duplicates rows; each row carries the ``load_id`` of its run.
 
 ``resumable_ingest`` stores bronze partitioned by archive path and keeps a log of

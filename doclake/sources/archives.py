@@ -108,7 +108,7 @@ def member_names(archives: DataFrame) -> DataFrame:
     return raw.where(F.col("record") != "summary").select("filename")
 
 
-# -- reference SQL (DuckDB dialect) over ``patent_archives``, used by the tests.
+# -- DuckDB SQL stating the expected result, over ``patent_archives``, used by the tests.
 
 FILE_INVENTORY_SQL = "SELECT path, length, modification_time FROM patent_archives"
 

@@ -88,7 +88,7 @@ def warehouse_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, *parts])
 
 
-# Reference SQL (DuckDB dialect): shape of the three input tables.
+# DuckDB SQL stating the expected result: shape of the three input tables.
 TABLE_SHAPE_SQL = """
 SELECT 'patent_archives' AS table_name, count(*) AS n_rows, CAST(4 AS INTEGER) AS n_columns FROM patent_archives
 UNION ALL SELECT 'bronze_documents', count(*), CAST(3 AS INTEGER) FROM bronze_documents

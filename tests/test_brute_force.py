@@ -9,7 +9,7 @@ import pytest
 from doclake import jobs
 from doclake.functions.text import default_stop_words
 
-from . import reference as R
+from . import brute as R
 
 FOLDERS = ["sf0.01", "odd"]
 

@@ -11,7 +11,7 @@ from doclake.operators import quality as Q
 from doclake.operators import titles as TI
 from doclake.plans.silver import silver_rows
 
-from . import reference
+from . import brute
 
 
 def doc(titles=(), abstracts=(), date=None, extra="", root="questel-patent-document", prolog=""):
@@ -92,7 +92,7 @@ def silver_dict(df):
 
 
 def test_silver_matches_element_tree(bronze):
-    assert silver_dict(silver_rows(bronze)) == reference.silver(bronze_rows())
+    assert silver_dict(silver_rows(bronze)) == brute.silver(bronze_rows())
 
 
 def test_title_truth_table(bronze):
@@ -193,7 +193,7 @@ def test_rules_hold_without_ansi_mode(spark, bronze):
     previous = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
-        assert silver_dict(silver_rows(bronze)) == reference.silver(bronze_rows())
+        assert silver_dict(silver_rows(bronze)) == brute.silver(bronze_rows())
         lines = spark.createDataFrame(
             [("l.positive.txt", 1, "b/EP2019130000001.xml"), ("l.positive.txt", 2, "x"), ("l.positive.txt", 3, "b/EP2019020000001.xml")],
             "list_file string, line_no bigint, line string",

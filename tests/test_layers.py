@@ -16,7 +16,7 @@ from doclake.operators import versions as V
 from doclake.plans import export as E
 from doclake.plans import incremental as INC
 
-from . import reference
+from . import brute
 
 
 def bronze_tuples(folder):
@@ -27,7 +27,7 @@ def bronze_tuples(folder):
 def test_silver_on_tables_matches_element_tree(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     got = {(r.file_path, r.filename): tuple(r)[2:] for r in jobs.silver(spark, path).collect()}
-    assert got == reference.silver(bronze_tuples(path))
+    assert got == brute.silver(bronze_tuples(path))
 
 
 def test_silver_qualify_writes_both_tables(spark, sf_dir):
@@ -96,8 +96,8 @@ def test_export_deletes_documents_that_stop_qualifying(spark, workdir):
 def test_path_profile_matches_element_tree(spark, sf_dir):
     docs = collections.Counter()
     occurrences = collections.Counter()
-    for value in reference.distinct(bronze_tuples(sf_dir)).values():
-        if reference.parse(value) is None:
+    for value in brute.distinct(bronze_tuples(sf_dir)).values():
+        if brute.parse(value) is None:
             continue
         root = ET.fromstring(re.sub(r"</?(?:sub|sup|b|i|u|br|smallcaps)(?:\s[^<>]*)?/?>", "", value))
         seen = collections.Counter()

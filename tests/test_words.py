@@ -8,7 +8,7 @@ import pytest
 from doclake.functions.text import default_stop_words
 from doclake.operators import words as W
 
-from . import reference
+from . import brute
 
 ABSTRACTS = [
     ("a", "The Säure and the SAURE: CO2, co2; x_y 1.5 %!", True),
@@ -35,7 +35,7 @@ def expected_counts():
     counts = collections.Counter()
     for _, text, q in ABSTRACTS:
         if q:
-            counts.update(w for w in reference.words(text) if w not in stop)
+            counts.update(w for w in brute.words(text) if w not in stop)
     return counts
 
 
@@ -87,7 +87,7 @@ def test_approximate_aggregates_within_bounds(silver):
     for word, est in approx.items():
         assert exact[word] <= est <= exact[word] + 0.001 * sum(exact.values()) + 1e-9
     qs = {r.q: r.words for r in W.approx_length_quantiles(silver).collect()}
-    lengths = sorted(len(reference.words(t)) for _, t, q in ABSTRACTS if q)
+    lengths = sorted(len(brute.words(t)) for _, t, q in ABSTRACTS if q)
     assert qs[0.5] in lengths and set(qs) == {0.5, 0.9, 0.99}
 
 
