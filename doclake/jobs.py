@@ -33,22 +33,27 @@ from doclake.sources import tables
 # -- inputs ----------------------------------------------------------------------------
 
 def archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive files table (``path, modification_time, length, content``)."""
     return tables.read_table(spark, tables_dir, "patent_archives")
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bronze table of earlier loads (``file_path, filename, xml_value``)."""
     return tables.read_table(spark, tables_dir, "bronze_documents")
 
 
 def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training lists, one row per line (``list_file, line_no, line``)."""
     return tables.read_table(spark, tables_dir, "manifest_lines")
 
 
 def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct bronze documents with the parsed ``doc`` struct."""
     return D.documents(bronze(spark, tables_dir))
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows of the bronze table, computed without writing."""
     return S.silver_rows(bronze(spark, tables_dir))
 
 
@@ -60,31 +65,38 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive files with path, size and landing time; the bytes are not read."""
     return A.file_inventory(archives(spark, tables_dir))
 
 
 def first_n_archives(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
+    """The first ``n`` archive files by path, to restrict a trial run before any bytes are read."""
     return A.first_n_archives(A.file_inventory(archives(spark, tables_dir)), n)
 
 
 def archive_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives that could not be read completely, with the members recovered before the failure."""
     return AR.archive_errors(archives(spark, tables_dir))
 
 
 def undecodable_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive members whose bytes are not valid UTF-8, to repair instead of failing a load."""
     rows = A.bronze_rows(A.expand_raw(archives(spark, tables_dir)), keep_path=True)
     return AR.undecodable_members(rows)
 
 
 def archive_member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive: compression, member counts by kind, bytes, undecodable members, failure."""
     return AR.member_profile(archives(spark, tables_dir))
 
 
 def archive_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from the delivery week named in each archive to its landing, flagging late ones."""
     return AR.delivery_lag(A.file_inventory(archives(spark, tables_dir)))
 
 
 def pending_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive files not yet present in the bronze table: the work list of the next load."""
     return AR.pending_archives(A.file_inventory(archives(spark, tables_dir)), bronze(spark, tables_dir))
 
 
@@ -98,6 +110,7 @@ def redelivered_archive_upsert(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column counts of the three input tables."""
     names = ("patent_archives", "bronze_documents", "manifest_lines")
     shapes = [tables.table_shape(n, tables.read_table(spark, tables_dir, n)) for n in names]
     out = shapes[0]
@@ -114,83 +127,103 @@ def silver_qualify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The positional title rule and its quality flag, kept beside the language rule for comparison."""
     return Q.positional(parsed(spark, tables_dir))
 
 
 def rejected_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing the quality flag with their reason, written as the rejects table."""
     rows = S.write_silver(spark, bronze(spark, tables_dir))
     return Q.rejected(rows)
 
 
 def rejection_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows removed by each rejection reason, with the qualified count."""
     return Q.reason_counts(silver(spark, tables_dir))
 
 
 def documents_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and qualified documents per publication year."""
     return Q.documents_per_year(silver(spark, tables_dir))
 
 
 def qualified_rate_by_region_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of qualified documents per patent office region and publication year."""
     return Q.qualified_rate_by_region_year(silver(spark, tables_dir))
 
 
 def qualify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality flag for each (abstract language, title language) pair, by tag membership."""
     return Q.qualify_languages(parsed(spark, tables_dir))
 
 
 def xml_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct bronze row: corrupt flag and counts of titles, abstracts and grant dates."""
     return TI.xml_parse_summary(parsed(spark, tables_dir))
 
 
 def document_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per invention title with position, tag, attributes and text."""
     return TI.document_titles(parsed(spark, tables_dir))
 
 
 def document_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per abstract with tag, paragraph count and joined text."""
     return TI.document_abstracts(parsed(spark, tables_dir))
 
 
 def grant_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grant date text, its strict calendar reading and a missing/invalid/valid status."""
     return TI.grant_dates(parsed(spark, tables_dir))
 
 
 def formula_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Formula titles nested under description headings, with their positions."""
     return TI.formula_titles(parsed(spark, tables_dir))
 
 
 def language_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title and abstract language tags of each document, in document order."""
     return TI.language_lists(parsed(spark, tables_dir))
 
 
 def title_abstract_language_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per (title tag, abstract tag) pair."""
     return TI.title_abstract_language_matrix(parsed(spark, tables_dir))
 
 
 def title_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The title in each requested language, wherever it stands, with the first title as fallback."""
     return TI.title_by_language(parsed(spark, tables_dir))
 
 
 def titles_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the texts of its English titles as a list."""
     return TI.titles_filtered(parsed(spark, tables_dir))
 
 
 def titles_exploded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per title whose tag ends with ``en``."""
     return TI.titles_exploded(parsed(spark, tables_dir))
 
 
 def title_nth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with a fourth title, and that title."""
     return TI.title_nth(parsed(spark, tables_dir))
 
 
 def title_if_abstract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first title, given only when the document has an English abstract."""
     return TI.title_if_abstract(parsed(spark, tables_dir))
 
 
 def documents_with_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with at least one title, and how many."""
     return TI.documents_with_title(parsed(spark, tables_dir))
 
 
 def language_match_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether some title tag equals, contains or ends with ``en``."""
     return TI.language_match_modes(parsed(spark, tables_dir))
 
 
@@ -205,14 +238,17 @@ def bronze_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_document_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of each member name across reissues, with its version count."""
     return V.latest_document_version(bronze(spark, tables_dir))
 
 
 def duplicate_member_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member names that occur with different XML, to audit reissues and bad loads."""
     return V.duplicate_member_conflicts(bronze(spark, tables_dir))
 
 
 def approx_documents_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct documents per region across repeated and reissued rows."""
     return V.approx_documents_per_region(bronze(spark, tables_dir))
 
 
@@ -226,54 +262,67 @@ def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent words of the English abstracts of qualified documents."""
     return W.top_k(W.word_frequencies(silver(spark, tables_dir)), k)
 
 
 def abstract_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per word occurrence of the qualified English abstracts."""
     return W.abstract_tokens(silver(spark, tables_dir))
 
 
 def content_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each qualified document's abstract words without stop words, order and repeats kept."""
     return W.content_words(silver(spark, tables_dir))
 
 
 def word_frequencies_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of all abstracts per language tag, stop words included."""
     return W.word_frequencies_by_language(TI.document_abstracts(parsed(spark, tables_dir)))
 
 
 def top_words_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent non-stop words of qualified abstracts per region."""
     return W.top_words_by_region(silver(spark, tables_dir))
 
 
 def title_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of the selected titles of qualified documents."""
     return W.title_word_frequencies(silver(spark, tables_dir))
 
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Qualified abstracts containing each word, and its inverse document frequency."""
     return W.document_frequency(silver(spark, tables_dir))
 
 
 def tfidf_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest tf-idf words of each qualified abstract."""
     return W.tfidf_keywords(silver(spark, tables_dir))
 
 
 def exact_duplicate_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose English abstracts are identical after normalising case and space."""
     return W.exact_duplicate_abstracts(silver(spark, tables_dir))
 
 
 def abstract_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Abstract length in words per language tag."""
     return W.abstract_length_stats(TI.document_abstracts(parsed(spark, tables_dir)))
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct words in qualified abstracts, with the exact total."""
     return W.approx_distinct_words(silver(spark, tables_dir))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent words from a bounded-memory frequent-items sketch."""
     return W.approx_top_words(silver(spark, tables_dir))
 
 
 def approx_abstract_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of abstract length in words."""
     return W.approx_length_quantiles(silver(spark, tables_dir))
 
 
@@ -299,30 +348,37 @@ def archives_to_search_export(spark: SparkSession, tables_dir: str) -> DataFrame
 # -- manifest ----------------------------------------------------------------------------
 
 def manifest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folder, file, region and month of each training-list line, flagging bad months."""
     return M.profile(manifest(spark, tables_dir)).drop("line")
 
 
 def manifest_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training-list lines per month, unparsed months as one group."""
     return M.month_counts(M.profile(manifest(spark, tables_dir)))
 
 
 def manifest_bad_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training-list lines whose month does not parse, for correction."""
     return M.bad_dates(M.profile(manifest(spark, tables_dir)))
 
 
 def manifest_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines listed more than once in the same training list."""
     return M.duplicate_lines(manifest(spark, tables_dir))
 
 
 def conflicting_training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents listed both as positive and negative examples of a topic."""
     return M.conflicting_labels(manifest(spark, tables_dir))
 
 
 def topic_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per training list: lines, blank lines, distinct lines and lines naming a known document."""
     return M.label_counts(manifest(spark, tables_dir), bronze(spark, tables_dir).select("filename"))
 
 
 def manifest_unmatched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training-list lines naming no document of the bronze table or the archives."""
     known = bronze(spark, tables_dir).select("filename").unionByName(
         A.member_names(archives(spark, tables_dir))
     )
@@ -382,6 +438,7 @@ def xml_schema_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- topic classifiers ---------------------------------------------------------------------
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled training rows (topic, label, document texts)."""
     return manifest_document_join(spark, tables_dir)
 
 
