@@ -85,8 +85,20 @@ def root_pattern(root_tag: str = ROOT_TAG) -> str:
     return PROLOGUE_PATTERN + "<" + root_tag.replace("-", r"\-") + r"[\s/>]"
 
 
+def end_pattern(root_tag: str = ROOT_TAG) -> str:
+    """Regex: the root closes (or is self-closing) with only comments, processing
+    instructions and white space after it."""
+    name = root_tag.replace("-", r"\-")
+    return r"(?s)(?:</" + name + r"\s*>|/>)\s*(?:<!--.*?-->\s*|<\?.*?\?>\s*)*\z"
+
+
 def has_root(xml: Column, root_tag: str = ROOT_TAG) -> Column:
-    return xml.rlike(root_pattern(root_tag))
+    """The document starts with the root element and ends right after it closes.
+
+    ``from_xml`` stops reading at the end of the root element, so content after
+    it (which makes the text not well-formed) is caught here.
+    """
+    return xml.rlike(root_pattern(root_tag)) & xml.rlike(end_pattern(root_tag))
 
 
 def strip_inline_tags(xml: Column, tags: tuple[str, ...] = INLINE_TAGS) -> Column:

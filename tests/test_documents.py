@@ -58,6 +58,8 @@ CASES = {
     "empty_string": "",
     "plain_text": "Delivery notes\nThis archive contains patent documents.\n",
     "self_closing": '<questel-patent-document id="G"/>',
+    "trailing_text": doc([("en", "T")], EN) + " trailing <x>",
+    "trailing_comment": doc([("en", "T")], EN) + "\n<!-- delivered -->\n",
     "formulas": doc(
         [("en", "T")],
         EN,
