@@ -96,9 +96,15 @@ def has_root(xml: Column, root_tag: str = ROOT_TAG) -> Column:
     """The document starts with the root element and ends right after it closes.
 
     ``from_xml`` stops reading at the end of the root element, so content after
-    it (which makes the text not well-formed) is caught here.
+    it (which makes the text not well-formed) is caught here.  The end test looks
+    at the last characters first and scans the whole text only when they do not
+    settle it (long trailing white space, comments or processing instructions).
     """
-    return xml.rlike(root_pattern(root_tag)) & xml.rlike(end_pattern(root_tag))
+    name = root_tag.replace("-", r"\-")
+    tail = F.substring(xml, -64, 64)
+    quick = tail.rlike(r"(?:</" + name + r"\s*>|/>)\s*\z")
+    ends = quick | xml.rlike(end_pattern(root_tag))
+    return xml.rlike(root_pattern(root_tag)) & ends
 
 
 def strip_inline_tags(xml: Column, tags: tuple[str, ...] = INLINE_TAGS) -> Column:
