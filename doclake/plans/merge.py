@@ -76,15 +76,19 @@ def pick_winners(existing: DataFrame, batch: DataFrame, key: Sequence[str], orde
 
 
 def upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame, key: Sequence[str],
-           order: Sequence[str], buckets: int, derive: Callable[[DataFrame], DataFrame] | None = None) -> list[int]:
+           order: Sequence[str], buckets: int, derive: Callable[[DataFrame], DataFrame] | None = None,
+           bucket_by: Sequence[str] | None = None) -> list[int]:
     """Merge ``batch`` into the keyed table at ``path``; returns the touched buckets.
 
     ``batch`` holds the key, the ``order`` columns and the other stored source
     columns; ``derive`` computes the remaining columns of ``schema`` for rows
     whose winner changed (existing winners keep their stored values).
+    ``bucket_by`` (a subset of the key, default the whole key) chooses the
+    bucketing: keys that arrive together should share buckets, so that a batch
+    rewrites few of them.
     """
     # The batch is read twice (bucket list, merge): materialise it once.
-    batch = materialize(with_bucket(batch, key, buckets))
+    batch = materialize(with_bucket(batch, bucket_by or key, buckets))
     touched = touched_buckets(batch)
     if not touched:
         return []

@@ -56,7 +56,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, silver_path: str, buckets
                 counts_path: str | None = None) -> list[int]:
     """Upsert one batch of bronze rows; refresh word counts of the touched buckets."""
     candidates = batch.groupBy(*KEY).agg(F.max("xml_value").alias("xml_value"))
-    touched = merge.upsert(spark, silver_path, SILVER_SCHEMA, candidates, KEY, ORDER, buckets, _qualify)
+    # Bucketed by archive path: rows of one archive arrive together, so a batch
+    # of a few archives rewrites a few buckets, not the whole table.
+    touched = merge.upsert(
+        spark, silver_path, SILVER_SCHEMA, candidates, KEY, ORDER, buckets, _qualify, bucket_by=("file_path",)
+    )
     if counts_path and touched:
         silver = merge.live_rows(merge.read_buckets(spark, silver_path, SILVER_SCHEMA, touched), KEY)
         counts = W.count_words(W.content_words(silver, keep=(merge.BUCKET,)), by=(merge.BUCKET,))
