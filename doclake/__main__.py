@@ -1,7 +1,7 @@
 """Run one job from the command line (``spark-submit`` or ``python -m doclake``).
 
     python -m doclake top_words /data/patents --show 20 --conf spark.sql.shuffle.partitions=64
-    spark-submit --py-files doclake.zip -m doclake silver_qualify /data/patents
+    spark-submit --py-files doclake.zip doclake/__main__.py silver_qualify /data/patents
     python -m doclake word_frequencies /data/patents --output /data/gold/word_frequencies
 
 The job's result is shown, or written as Parquet to ``--output`` (which must not
