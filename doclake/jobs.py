@@ -400,21 +400,20 @@ def manifest_document_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_incremental_merge(spark: SparkSession, tables_dir: str, n_batches: int = 4,
                              buckets: int = 16) -> DataFrame:
-    """Merge bronze into a silver table keyed by member name, one archive batch at a time."""
+    """Merge bronze into a silver state keyed by member name, one archive batch at a time."""
     location = tables.new_work_dir(spark, "silver_merge")
     for batch in INC.archive_batches(bronze(spark, tables_dir), n_batches):
-        INC.merge_silver_batch(spark, batch, f"{location}/silver", buckets)
-    return INC.read_silver(spark, f"{location}/silver")
+        INC.merge_silver_batch(spark, batch, location, buckets)
+    return INC.read_silver(spark, location)
 
 
 def search_export_incremental(spark: SparkSession, tables_dir: str, n_batches: int = 4,
                               buckets: int = 16) -> DataFrame:
-    """Keep a keyed search export in step with incremental silver merges."""
+    """The search export kept current by per-merge upsert and delete actions."""
     location = tables.new_work_dir(spark, "export_merge")
     for batch in INC.archive_batches(bronze(spark, tables_dir), n_batches):
-        touched = INC.merge_silver_batch(spark, batch, f"{location}/silver", buckets)
-        INC.refresh_export(spark, f"{location}/silver", f"{location}/export", touched)
-    return INC.read_export(spark, f"{location}/export")
+        INC.merge_silver_batch(spark, batch, location, buckets)
+    return INC.read_export(spark, location)
 
 
 # -- XML profiling -------------------------------------------------------------------------

@@ -17,18 +17,23 @@ def doc_id(file_path: Column, filename: Column) -> Column:
     return F.concat_ws("#", file_path, filename)
 
 
-def export_rows(silver: DataFrame, id_column: Column | None = None) -> DataFrame:
-    """``doc_id, title, abstract, publication_year, json`` for the qualified rows.
+def export_documents(silver: DataFrame, id_column: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, title, abstract, publication_year, json`` (plus ``keep``) for every row.
 
     ``to_json`` keeps null fields (``ignoreNullFields=false``) so every document
     has all four keys.
     """
     ident = id_column if id_column is not None else doc_id(F.col("file_path"), F.col("filename"))
-    rows = silver.where("is_qualified").select(ident.alias("doc_id"), "title", "abstract", "publication_year")
+    rows = silver.select(ident.alias("doc_id"), "title", "abstract", "publication_year", *keep)
     body = F.to_json(F.struct(*EXPORT_FIELDS), {"ignoreNullFields": "false"})
     return rows.withColumn("json", body)
 
 
+def export_rows(silver: DataFrame, id_column: Column | None = None) -> DataFrame:
+    """Export documents of the qualified rows."""
+    return export_documents(silver.where("is_qualified"), id_column)
+
+
 def write_export(rows: DataFrame, folder: str) -> None:
     """Replace the export folder with the JSON lines of ``rows``."""
     rows.select("json").write.mode("overwrite").text(folder)

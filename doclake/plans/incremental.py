@@ -1,16 +1,32 @@
 """Incremental silver and search export, keyed by member name.
 
-Bronze arrives in batches (one or more archive paths).  Each batch is merged into
-a silver table keyed by ``filename`` where the latest delivery wins (ISO delivery
+Bronze arrives in batches of whole archive paths.  Each batch is merged into a
+silver state keyed by ``filename`` where the latest delivery wins (ISO delivery
 week named in the archive path, then greatest path, then greatest XML), so the
-final table does not depend on batch order or repeats.  Only winners that change
-are parsed.  The search export is kept in step: the buckets a batch touched are
-rewritten from silver, which inserts or replaces qualified documents and deletes
-documents that stopped qualifying.
+final state does not depend on batch order or repeats.
+
+Layout under one folder:
+
+* ``versions/`` -- append-only, one partition per merge that changed anything:
+  full silver rows (with their XML) of the winners that merge produced.  Only
+  changed winners are parsed and written.
+* ``index/`` -- the current winner of every filename (delivery, path, XML digest
+  and the version holding its row), bucketed by filename.  A merge rewrites the
+  index buckets it touches; index rows are small, so this costs a fraction of
+  rewriting silver.
+* ``export_log/`` -- per merge, one action per changed document: ``index`` (insert
+  or replace) for a qualified winner, ``delete`` for one that stopped qualifying,
+  the bulk-action form a search engine consumes incrementally.
+
+Readers join a table with the index on ``(filename, version)``.  The index is the
+commit point: rows written by a merge that stopped before rewriting the index are
+never referenced, and running the merge again redoes it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,13 +34,25 @@ from pyspark.sql import types as T
 from doclake.operators import documents as D
 from doclake.operators import quality as Q
 from doclake.operators.versions import delivery_rank, readable_members
-from doclake.plans import merge
-from doclake.plans.export import export_rows
+from doclake.plans import merge, storage
+from doclake.plans.export import export_documents
+from doclake.sources.tables import materialize
 
-KEY = ("filename",)
 ORDER = ("delivery", "file_path", "xml_value")
+VERSION = "version"
+
+INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("filename", T.StringType()),
+        T.StructField("delivery", T.IntegerType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("digest", T.StringType()),
+        T.StructField(VERSION, T.StringType()),
+        T.StructField(merge.BUCKET, T.IntegerType()),
+    ]
+)
 
-SILVER_SCHEMA = T.StructType(
+VERSIONS_SCHEMA = T.StructType(
     [
         T.StructField("filename", T.StringType()),
         T.StructField("delivery", T.IntegerType()),
@@ -35,22 +63,24 @@ SILVER_SCHEMA = T.StructType(
         T.StructField("publication_year", T.IntegerType()),
         T.StructField("is_qualified", T.BooleanType()),
         T.StructField("reject_reason", T.StringType()),
-        T.StructField(merge.BUCKET, T.IntegerType()),
+        T.StructField(VERSION, T.StringType()),
     ]
 )
 
-EXPORT_SCHEMA = T.StructType(
+EXPORT_LOG_SCHEMA = T.StructType(
     [
         T.StructField("doc_id", T.StringType()),
+        T.StructField("action", T.StringType()),
         T.StructField("title", T.StringType()),
         T.StructField("abstract", T.StringType()),
         T.StructField("publication_year", T.IntegerType()),
         T.StructField("json", T.StringType()),
-        T.StructField(merge.BUCKET, T.IntegerType()),
+        T.StructField(VERSION, T.StringType()),
     ]
 )
 
 SILVER_OUTPUT = ("filename", "file_path", "title", "abstract", "publication_year", "is_qualified", "reject_reason")
+EXPORT_OUTPUT = ("doc_id", "title", "abstract", "publication_year", "json")
 
 
 def batch_candidates(bronze_batch: DataFrame) -> DataFrame:
@@ -65,40 +95,104 @@ def batch_candidates(bronze_batch: DataFrame) -> DataFrame:
     return best.select("filename", *[F.col(f"w.{c}").alias(c) for c in ORDER])
 
 
-def _qualify_winners(changed: DataFrame) -> DataFrame:
-    parsed = D.parse(changed.select("file_path", "filename", "xml_value", "delivery", merge.BUCKET))
-    return Q.qualify(parsed, keep=("xml_value", "delivery", merge.BUCKET))
+def _paths(location: str) -> tuple[str, str, str]:
+    return f"{location}/index", f"{location}/versions", f"{location}/export_log"
+
+
+def _changed_winners(spark: SparkSession, candidates: DataFrame, index: DataFrame, versions_path: str) -> DataFrame:
+    """Candidates that beat the current winner of their filename (or have none).
 
+    Ordering on (delivery, path) needs only the index; an equal (delivery, path)
+    with a different digest -- the same archive path seen again with other
+    content -- is settled on the XML itself, fetched from the stored version.
+    """
+    c, i = candidates.alias("c"), index.alias("i")
+    joined = c.join(i, F.col("c.filename") == F.col("i.filename"), "left")
+    cand = F.struct(F.col("c.delivery"), F.col("c.file_path"))
+    cur = F.struct(F.col("i.delivery"), F.col("i.file_path"))
+    newer = joined.where(F.col("i.filename").isNull() | (cand > cur)).select("c.*")
+    ties = joined.where((cand == cur) & (F.col("c.digest") != F.col("i.digest"))).select(
+        "c.*", F.col(f"i.{VERSION}").alias("_held")
+    )
+    held = [r["_held"] for r in ties.select("_held").distinct().collect()]
+    if not held:
+        return newer
+    # Only the versions holding tied winners are read (partition pruning); there
+    # is at most one version per earlier merge.
+    stored = (
+        storage.read_or_empty(spark, versions_path, VERSIONS_SCHEMA)
+        .where(F.col(VERSION).isin(held))
+        .select("filename", F.col(VERSION).alias("_held"), F.col("xml_value").alias("_held_xml"))
+    )
+    tie_wins = ties.join(stored, ["filename", "_held"]).where(F.col("xml_value") > F.col("_held_xml"))
+    return newer.unionByName(tie_wins.select(*candidates.columns))
 
-def merge_silver_batch(spark: SparkSession, bronze_batch: DataFrame, silver_path: str, buckets: int = 64) -> list[int]:
-    """Merge one bronze batch into the silver table; returns the touched buckets."""
-    return merge.upsert(
-        spark, silver_path, SILVER_SCHEMA, batch_candidates(bronze_batch), KEY, ORDER, buckets, _qualify_winners
+
+def merge_silver_batch(spark: SparkSession, bronze_batch: DataFrame, location: str, buckets: int = 64) -> str | None:
+    """Merge one bronze batch; returns the version written, or None when nothing changed."""
+    index_path, versions_path, log_path = _paths(location)
+    candidates = materialize(
+        merge.with_bucket(batch_candidates(bronze_batch), ("filename",), buckets).withColumn(
+            "digest", F.sha2("xml_value", 256)
+        )
+    )
+    touched = merge.touched_buckets(candidates)
+    if not touched:
+        return None
+    index = merge.live_rows(merge.read_buckets(spark, index_path, INDEX_SCHEMA, touched), ("filename",))
+    winners = materialize(_changed_winners(spark, candidates, index, versions_path))
+    if winners.isEmpty():
+        return None
+    version = uuid.uuid4().hex
+    parsed = D.parse(winners.select("file_path", "filename", "xml_value", "delivery"))
+    rows = Q.qualify(parsed, keep=("xml_value", "delivery")).withColumn(VERSION, F.lit(version))
+    rows = materialize(rows.select(*VERSIONS_SCHEMA.fieldNames()))
+    storage.append(rows, versions_path, (VERSION,))
+    actions = export_documents(rows, F.col("filename"), keep=("is_qualified",))
+    log = actions.select(
+        "doc_id",
+        F.when(F.col("is_qualified"), F.lit("index")).otherwise(F.lit("delete")).alias("action"),
+        "title",
+        "abstract",
+        "publication_year",
+        "json",
+        F.lit(version).alias(VERSION),
     )
+    storage.append(log, log_path, (VERSION,))
+    fresh = winners.select("filename", "delivery", "file_path", "digest", F.lit(version).alias(VERSION), merge.BUCKET)
+    kept = index.join(winners.select("filename"), "filename", "left_anti")
+    merge.rewrite_buckets(spark, index_path, kept.unionByName(fresh).select(*INDEX_SCHEMA.fieldNames()), touched)
+    return version
 
 
-def refresh_export(spark: SparkSession, silver_path: str, export_path: str, buckets: list[int]) -> None:
-    """Rewrite the export buckets that a silver merge touched (upserts and deletes)."""
-    if not buckets:
-        return
-    silver = merge.live_rows(merge.read_buckets(spark, silver_path, SILVER_SCHEMA, buckets), KEY)
-    rows = export_rows(silver, F.col("filename")).join(
-        silver.select(F.col("filename").alias("doc_id"), merge.BUCKET), "doc_id"
+def _current(spark: SparkSession, location: str) -> DataFrame:
+    index_path, _, _ = _paths(location)
+    return merge.live_rows(storage.read_or_empty(spark, index_path, INDEX_SCHEMA), ("filename",)).select(
+        "filename", VERSION
     )
-    merge.rewrite_buckets(spark, export_path, rows.select(*EXPORT_SCHEMA.fieldNames()), buckets)
 
 
-def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    from doclake.plans.storage import read_or_empty
+def read_silver(spark: SparkSession, location: str) -> DataFrame:
+    """The current silver row of every filename."""
+    _, versions_path, _ = _paths(location)
+    versions = storage.read_or_empty(spark, versions_path, VERSIONS_SCHEMA)
+    return versions.join(_current(spark, location), ["filename", VERSION]).select(*SILVER_OUTPUT)
 
-    return merge.live_rows(read_or_empty(spark, silver_path, SILVER_SCHEMA), KEY).select(*SILVER_OUTPUT)
 
+def read_export(spark: SparkSession, location: str) -> DataFrame:
+    """The export after replaying the action log: the latest action of each document
+    is the one written with its current winner; ``delete`` actions leave nothing."""
+    _, _, log_path = _paths(location)
+    log = storage.read_or_empty(spark, log_path, EXPORT_LOG_SCHEMA)
+    current = _current(spark, location).withColumnRenamed("filename", "doc_id")
+    return log.join(current, ["doc_id", VERSION]).where(F.col("action") == "index").select(*EXPORT_OUTPUT)
 
-def read_export(spark: SparkSession, export_path: str) -> DataFrame:
-    from doclake.plans.storage import read_or_empty
 
-    table = read_or_empty(spark, export_path, EXPORT_SCHEMA)
-    return merge.live_rows(table, ("doc_id",)).drop(merge.BUCKET)
+def read_export_actions(spark: SparkSession, location: str, version: str) -> DataFrame:
+    """The bulk actions one merge produced, to send to a search engine."""
+    _, _, log_path = _paths(location)
+    log = storage.read_or_empty(spark, log_path, EXPORT_LOG_SCHEMA)
+    return log.where(F.col(VERSION) == version).drop(VERSION)
 
 
 def archive_batches(bronze: DataFrame, n_batches: int) -> list[DataFrame]:

@@ -72,11 +72,10 @@ def test_incremental_merge_is_order_free_and_idempotent(spark, sf_dir, workdir):
     for name, order in (("forward", [0, 1, 2]), ("backward_with_repeats", [2, 1, 2, 0, 1])):
         location = f"{workdir}/{name}"
         for i in order:
-            touched = INC.merge_silver_batch(spark, batches[i], f"{location}/silver", buckets=4)
-            INC.refresh_export(spark, f"{location}/silver", f"{location}/export", touched)
-        got = {tuple(r) for r in INC.read_silver(spark, f"{location}/silver").collect()}
+            INC.merge_silver_batch(spark, batches[i], location, buckets=4)
+        got = {tuple(r) for r in INC.read_silver(spark, location).collect()}
         assert got == want
-        export = {r.doc_id for r in INC.read_export(spark, f"{location}/export").collect()}
+        export = {r.doc_id for r in INC.read_export(spark, location).collect()}
         assert export == {r[0] for r in want if r[5]}
 
 
@@ -86,11 +85,22 @@ def test_export_deletes_documents_that_stop_qualifying(spark, workdir):
     schema = "file_path string, filename string, xml_value string"
     first = spark.createDataFrame([("/dbfs/epapat_2019wk01_a.tgz", "b/m.xml", en)], schema)
     later = spark.createDataFrame([("/dbfs/epapat_2019wk09_a.tgz", "b/m.xml", de)], schema)
-    for batch in (first, later):
-        touched = INC.merge_silver_batch(spark, batch, f"{workdir}/silver", buckets=2)
-        INC.refresh_export(spark, f"{workdir}/silver", f"{workdir}/export", touched)
-    assert INC.read_export(spark, f"{workdir}/export").count() == 0
-    assert INC.read_silver(spark, f"{workdir}/silver").collect()[0].reject_reason == "no_english_abstract"
+    versions = [INC.merge_silver_batch(spark, batch, workdir, buckets=2) for batch in (first, later)]
+    assert INC.read_export(spark, workdir).count() == 0
+    assert INC.read_silver(spark, workdir).collect()[0].reject_reason == "no_english_abstract"
+    actions = [[tuple(r)[:2] for r in INC.read_export_actions(spark, workdir, v).collect()] for v in versions]
+    assert actions == [[("b/m.xml", "index")], [("b/m.xml", "delete")]]
+    # The same batch again changes nothing.
+    assert INC.merge_silver_batch(spark, later, workdir, buckets=2) is None
+
+
+def test_same_archive_path_seen_again_with_other_content(spark, workdir):
+    schema = "file_path string, filename string, xml_value string"
+    doc = '<questel-patent-document><bibliographic-data><invention-title lang="en">{}</invention-title></bibliographic-data><abstract lang="en"><p>x</p></abstract></questel-patent-document>'
+    path = "/dbfs/epapat_2019wk01_a.tgz"
+    for value in ("B", "A", "C", "B"):
+        INC.merge_silver_batch(spark, spark.createDataFrame([(path, "b/m.xml", doc.format(value))], schema), workdir, 2)
+    assert [r.title for r in INC.read_silver(spark, workdir).collect()] == ["C"]
 
 
 def test_path_profile_matches_element_tree(spark, sf_dir):
