@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doclake.functions.dates import delivery_week, iso_week_monday
@@ -84,11 +84,14 @@ def pending_archives(inventory: DataFrame, bronze: DataFrame) -> DataFrame:
 def latest_deliveries(inventory: DataFrame) -> DataFrame:
     """Per archive name (last path segment): the delivery with the latest landing time.
 
-    Ties go to the greatest path.  The window runs over file listings only.
+    Ties go to the greatest path.  A grouped ``max`` over (time, path), combined
+    map-side, so a name delivered very many times is still one small group.
     """
-    named = inventory.select("path", "modification_time", F.substring_index("path", "/", -1).alias("archive_name"))
-    w = Window.partitionBy("archive_name").orderBy(F.col("modification_time").desc(), F.col("path").desc())
-    return named.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("archive_name", "path")
+    named = inventory.select(
+        F.substring_index("path", "/", -1).alias("archive_name"), F.struct("modification_time", "path").alias("d")
+    )
+    best = named.groupBy("archive_name").agg(F.max("d").alias("d"))
+    return best.select("archive_name", F.col("d.path").alias("path"))
 
 
 # -- DuckDB SQL stating the expected result, over ``patent_archives`` and ``bronze_documents``.
