@@ -95,3 +95,13 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
 def read_word_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     table = merge.live_rows(storage.read_or_empty(spark, counts_path, COUNTS_SCHEMA), ("word",))
     return table.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+
+
+def read_qualified(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Qualified rows of the streamed silver table."""
+    return read_silver(spark, silver_path).where("is_qualified")
+
+
+def read_rejected(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Rejected rows of the streamed silver table, with their reason."""
+    return read_silver(spark, silver_path).where(~F.col("is_qualified")).select("file_path", "filename", "reject_reason")

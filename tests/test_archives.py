@@ -181,3 +181,28 @@ def test_delivery_upsert_keeps_newest_in_any_order(spark, workdir):
             B.upsert_deliveries(spark, df.where(df.path == rows[i][0]), location)
         got = sorted((r.filename, r.xml_value) for r in B.delivered_bronze(spark, location).collect())
         assert got == [("batch0/a.xml", "<a>new</a>"), ("batch0/added.xml", "<b/>")]
+
+
+def test_pack_then_expand_round_trip(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    names = st.text(alphabet="abcdefgh0123456789_-", min_size=1, max_size=12).map(lambda s: f"batch0/{s}.xml")
+    member = st.tuples(names, st.binary(max_size=300))
+    codecs = st.sampled_from(["", "gz", "bz2", "xz"])
+
+    @settings(max_examples=12, deadline=None)
+    @given(st.lists(member, max_size=6, unique_by=lambda m: m[0]), codecs)
+    def check(members, codec):
+        content = make_tar(members, codec)
+        df = spark.createDataFrame([("dbfs:/p/a.tar", content)], "path string, content binary")
+        got = [(r.filename, r.xml_value, r.error) for r in A.expand_archives(df).collect()]
+        expected = []
+        for name, data in members:
+            try:
+                expected.append((name, data.decode("utf-8"), None))
+            except UnicodeDecodeError:
+                expected.append((name, None, "undecodable"))
+        assert sorted(got, key=str) == sorted(expected, key=str)
+
+    check()
