@@ -39,16 +39,30 @@ LOG_SCHEMA = T.StructType(
 
 
 def ingest(spark: SparkSession, archives: DataFrame, table: str = BRONZE_TABLE, fmt: str = "parquet",
-           load_id: str | None = None) -> DataFrame:
+           load_id: str | None = None, buckets: int | None = None) -> DataFrame:
     """Expand all archives and append them to ``table``; returns this load's rows.
 
     The table is partitioned by ``load_id``, so reading one load back (or
-    dropping a bad one) touches only that load's files.
+    dropping a bad one) touches only that load's files.  With ``buckets`` the
+    rows are also bucketed by ``(file_path, filename)``: the load pays one
+    shuffle, and every later silver build groups by that key without one.  A
+    table keeps the bucketing it was created with.
     """
     load_id = load_id or uuid.uuid4().hex
     tables.ensure_namespaces(spark, table.split(".")[0])
     rows = expand_archives(archives).withColumn("load_id", F.lit(load_id))
-    tables.append_table(rows, table, fmt, partition_by=("load_id",))
+    if buckets:
+        key = ("file_path", "filename")
+        (
+            rows.repartition(buckets, *key)
+            .write.mode("append")
+            .format(fmt)
+            .partitionBy("load_id")
+            .bucketBy(buckets, *key)
+            .saveAsTable(table)
+        )
+    else:
+        tables.append_table(rows, table, fmt, partition_by=("load_id",))
     return spark.table(table).where(F.col("load_id") == load_id).select(*BRONZE_COLUMNS)
 
 

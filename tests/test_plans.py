@@ -38,3 +38,18 @@ def test_command_line_writes_a_job_result(spark, sf_dir, workdir):
     out = os.path.join(workdir, "inventory")
     main(["file_inventory", sf_dir, "--output", out])
     assert spark.read.parquet(out).count() == jobs.file_inventory(spark, sf_dir).count()
+
+
+def test_bucketed_bronze_needs_no_shuffle_for_silver(spark, sf_dir):
+    from doclake.plans import bronze as B
+    from doclake.plans.silver import silver_rows
+    from doclake.sources.archives import expand_archives
+
+    spark.sql("DROP TABLE IF EXISTS l_bronze.bucketed_check")
+    loaded = B.ingest(spark, jobs.archives(spark, sf_dir), table="l_bronze.bucketed_check", buckets=4)
+    plan = executed(silver_rows(loaded))
+    assert "Exchange" not in plan, plan
+    unbucketed = executed(silver_rows(jobs.bronze_ingest(spark, sf_dir)))
+    assert "Exchange hashpartitioning(file_path" in unbucketed
+    direct = silver_rows(expand_archives(jobs.archives(spark, sf_dir)))
+    assert sorted(map(tuple, silver_rows(loaded).collect())) == sorted(map(tuple, direct.collect()))
