@@ -39,7 +39,7 @@ LOG_SCHEMA = T.StructType(
 
 
 def ingest(spark: SparkSession, archives: DataFrame, table: str = BRONZE_TABLE, fmt: str = "parquet",
-           load_id: str | None = None, buckets: int | None = None) -> DataFrame:
+           load_id: str | None = None, buckets: int | None = None, spread: int = 8) -> DataFrame:
     """Expand all archives and append them to ``table``; returns this load's rows.
 
     The table is partitioned by ``load_id``, so reading one load back (or
@@ -53,8 +53,11 @@ def ingest(spark: SparkSession, archives: DataFrame, table: str = BRONZE_TABLE,
     rows = expand_archives(archives).withColumn("load_id", F.lit(load_id))
     if buckets:
         key = ("file_path", "filename")
+        # Same hash as the bucketed writer (Murmur3, as ``hash``), plus the salt.
+        bucket = F.pmod(F.hash(*key), F.lit(buckets))
+        salt = F.pmod(F.monotonically_increasing_id(), F.lit(spread))
         (
-            rows.repartition(buckets, *key)
+            rows.repartition(buckets * spread, bucket, salt)
             .write.mode("append")
             .format(fmt)
             .partitionBy("load_id")
