@@ -172,22 +172,59 @@ def _current(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _live_versions(current: DataFrame) -> list[str]:
+    """Versions the index still points at: one per merge since the last compaction."""
+    return [r[VERSION] for r in current.select(VERSION).distinct().collect()]
+
+
 def read_silver(spark: SparkSession, location: str) -> DataFrame:
-    """The current silver row of every filename."""
+    """The current silver row of every filename.
+
+    Only version partitions the index points at are scanned (partition pruning),
+    so superseded versions cost nothing once compacted away.
+    """
     _, versions_path, _ = _paths(location)
+    current = _current(spark, location)
     versions = storage.read_or_empty(spark, versions_path, VERSIONS_SCHEMA)
-    return versions.join(_current(spark, location), ["filename", VERSION]).select(*SILVER_OUTPUT)
+    versions = versions.where(F.col(VERSION).isin(_live_versions(current)))
+    return versions.join(current, ["filename", VERSION]).select(*SILVER_OUTPUT)
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
     """The export after replaying the action log: the latest action of each document
     is the one written with its current winner; ``delete`` actions leave nothing."""
     _, _, log_path = _paths(location)
+    current = _current(spark, location)
     log = storage.read_or_empty(spark, log_path, EXPORT_LOG_SCHEMA)
-    current = _current(spark, location).withColumnRenamed("filename", "doc_id")
+    log = log.where(F.col(VERSION).isin(_live_versions(current)))
+    current = current.withColumnRenamed("filename", "doc_id")
     return log.join(current, ["doc_id", VERSION]).where(F.col("action") == "index").select(*EXPORT_OUTPUT)
 
 
+def compact(spark: SparkSession, location: str, buckets: int = 64) -> str | None:
+    """Copy every current row into one new version and point the whole index at it.
+
+    Afterwards readers scan a single version partition.  Superseded partitions
+    stay on storage for the owner of the folder to expire.
+    """
+    index_path, versions_path, log_path = _paths(location)
+    index = merge.live_rows(storage.read_or_empty(spark, index_path, INDEX_SCHEMA), ("filename",))
+    held = _live_versions(index)
+    if not held:
+        return None
+    version = f"compact-{uuid.uuid4().hex}"
+    versions = storage.read_or_empty(spark, versions_path, VERSIONS_SCHEMA).where(F.col(VERSION).isin(held))
+    rows = versions.join(index.select("filename", VERSION), ["filename", VERSION])
+    storage.append(rows.select(*VERSIONS_SCHEMA.fieldNames()[:-1]).withColumn(VERSION, F.lit(version)), versions_path,
+                   (VERSION,))
+    log = storage.read_or_empty(spark, log_path, EXPORT_LOG_SCHEMA).where(F.col(VERSION).isin(held))
+    log = log.join(index.select(F.col("filename").alias("doc_id"), VERSION), ["doc_id", VERSION])
+    storage.append(log.drop(VERSION).withColumn(VERSION, F.lit(version)), log_path, (VERSION,))
+    repointed = index.withColumn(VERSION, F.lit(version))
+    merge.rewrite_buckets(spark, index_path, repointed.select(*INDEX_SCHEMA.fieldNames()), list(range(buckets)))
+    return version
+
+
 def read_export_actions(spark: SparkSession, location: str, version: str) -> DataFrame:
     """The bulk actions one merge produced, to send to a search engine."""
     _, _, log_path = _paths(location)

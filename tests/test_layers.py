@@ -129,3 +129,19 @@ def test_schema_discovery_finds_nested_arrays(spark, sf_dir):
     paths = dict(tuple(r) for r in jobs.xml_schema_discovery(spark, sf_dir).collect())
     assert paths["bibliographic-data/invention-title"] == "array<struct>"
     assert "description/heading" in paths
+
+
+def test_compaction_keeps_the_current_state(spark, sf_dir, workdir):
+    bronze = jobs.bronze(spark, sf_dir)
+    batches = INC.archive_batches(bronze, 3)
+    for batch in batches:
+        INC.merge_silver_batch(spark, batch, workdir, buckets=4)
+    before_silver = {tuple(r) for r in INC.read_silver(spark, workdir).collect()}
+    before_export = {tuple(r) for r in INC.read_export(spark, workdir).collect()}
+    version = INC.compact(spark, workdir, buckets=4)
+    assert version is not None
+    assert {tuple(r) for r in INC.read_silver(spark, workdir).collect()} == before_silver
+    assert {tuple(r) for r in INC.read_export(spark, workdir).collect()} == before_export
+    # Merging after compaction still converges to the batch result.
+    INC.merge_silver_batch(spark, batches[0], workdir, buckets=4)
+    assert {tuple(r) for r in INC.read_silver(spark, workdir).collect()} == expected_incremental(spark, bronze)
