@@ -23,12 +23,15 @@ def write_silver(spark: SparkSession, bronze: DataFrame, qualified_table: str =
     """Parse once, write the qualified and the rejected table, return all silver rows.
 
     The parsed rows are checkpointed to the shared working folder so both writes
-    read them instead of parsing the XML twice.
+    read them instead of parsing the XML twice.  The qualified table is
+    partitioned by publication year, so jobs over some years read only those.
     """
     tables.work_root(spark)
     for table in (qualified_table, rejected_table):
         tables.ensure_namespaces(spark, table.split(".")[0])
     rows = silver_rows(bronze).checkpoint(eager=True)
-    tables.overwrite_table(rows.where("is_qualified"), qualified_table, fmt)
+    qualified = rows.where("is_qualified")
+    qualified.write.mode("overwrite").format(fmt).partitionBy("publication_year").saveAsTable(qualified_table)
     tables.overwrite_table(rows.where(~F.col("is_qualified")), rejected_table, fmt)
-    return spark.table(qualified_table).unionByName(spark.table(rejected_table))
+    columns = rows.columns
+    return spark.table(qualified_table).select(*columns).unionByName(spark.table(rejected_table).select(*columns))
