@@ -242,6 +242,11 @@ def latest_document_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.latest_document_version(bronze(spark, tables_dir))
 
 
+def member_name_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member names that break the ``batch<k>/<CC><yyyy><MM><7 digits>.xml`` scheme."""
+    return V.member_name_audit(bronze(spark, tables_dir))
+
+
 def duplicate_member_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member names that occur with different XML, to audit reissues and bad loads."""
     return V.duplicate_member_conflicts(bronze(spark, tables_dir))

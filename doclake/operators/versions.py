@@ -111,3 +111,29 @@ FROM bronze_documents
 WHERE xml_value IS NOT NULL AND filename <> 'Error'
 GROUP BY filename HAVING count(DISTINCT xml_value) >= 2
 """
+
+
+# Parts of a member name ``batch<k>/<CC><yyyy><MM><7 digits>.xml``, checked in
+# order; the first part that does not match is reported.
+NAME_PARTS = (
+    ("folder", r"^batch[0-9]+/"),
+    ("region", r"^batch[0-9]+/[A-Z]{2}"),
+    ("year", r"^batch[0-9]+/[A-Z]{2}[0-9]{4}"),
+    ("month", r"^batch[0-9]+/[A-Z]{2}[0-9]{4}(0[1-9]|1[0-2])"),
+    ("number", r"^batch[0-9]+/[A-Z]{2}[0-9]{4}(0[1-9]|1[0-2])[0-9]{7}"),
+    ("extension", r"^batch[0-9]+/[A-Z]{2}[0-9]{4}(0[1-9]|1[0-2])[0-9]{7}\.xml$"),
+)
+
+
+def member_name_audit(bronze: DataFrame) -> DataFrame:
+    """Distinct member names that break the naming scheme, with the first failing part.
+
+    Archive error rows are not members and are skipped.
+    """
+    names = bronze.where(~is_archive_error(F.col("filename"), F.col("xml_value"))).select(
+        "file_path", "filename"
+    ).distinct()
+    problem = F.lit(None).cast("string")
+    for part, pattern in reversed(NAME_PARTS):
+        problem = F.when(~F.col("filename").rlike(pattern), F.lit(part)).otherwise(problem)
+    return names.select("file_path", "filename", problem.alias("problem")).where(F.col("problem").isNotNull())

@@ -276,3 +276,29 @@ def test_approximate_jobs_within_bounds(spark, case):
     for r in jobs.approx_documents_per_region(spark, path).collect():
         exact = len(per_region[r.region])
         assert abs(r.est_documents - exact) <= 0.05 * exact and r.rows == region_rows[r.region]
+
+
+def test_member_name_audit(spark, case):
+    import re
+
+    path, rows, _, _ = case
+    parts = [
+        ("folder", r"batch[0-9]+/"),
+        ("region", r"[A-Z]{2}"),
+        ("year", r"[0-9]{4}"),
+        ("month", r"(0[1-9]|1[0-2])"),
+        ("number", r"[0-9]{7}"),
+        ("extension", r"\.xml$"),
+    ]
+    expected = {}
+    for fp, fn, x in set(rows):
+        if fn == "Error" and x == "":
+            continue
+        prefix = "^"
+        for part, pattern in parts:
+            prefix += pattern
+            if not re.search(prefix, fn):
+                expected[(fp, fn)] = part
+                break
+    got = {(r.file_path, r.filename): r.problem for r in jobs.member_name_audit(spark, path).collect()}
+    assert got == expected
