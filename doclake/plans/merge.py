@@ -26,8 +26,19 @@ from doclake.sources.tables import materialize
 BUCKET = "bucket"
 
 
-def with_bucket(df: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, storage.bucket_of(*key, buckets=buckets))
+def with_bucket(df: DataFrame, key: Sequence[str], buckets: int, shard_by: Sequence[str] = (),
+                shards: int = 1) -> DataFrame:
+    """Add the bucket of ``key``.
+
+    With ``shards`` > 1 the rows of one ``key`` value are split over up to that
+    many buckets by a hash of ``shard_by``, so a very large group (one archive
+    holding a large share of all rows) never makes one bucket, and every rewrite
+    of it, huge.  Rows with equal ``key`` and ``shard_by`` always share a bucket.
+    """
+    if shards <= 1 or not shard_by:
+        return df.withColumn(BUCKET, storage.bucket_of(*key, buckets=buckets))
+    shard = F.pmod(F.xxhash64(*shard_by), F.lit(shards))
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*key, shard), F.lit(buckets)).cast("int"))
 
 
 def touched_buckets(batch: DataFrame) -> list[int]:
@@ -77,7 +88,7 @@ def pick_winners(existing: DataFrame, batch: DataFrame, key: Sequence[str], orde
 
 def upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame, key: Sequence[str],
            order: Sequence[str], buckets: int, derive: Callable[[DataFrame], DataFrame] | None = None,
-           bucket_by: Sequence[str] | None = None) -> list[int]:
+           bucket_by: Sequence[str] | None = None, shard_by: Sequence[str] = (), shards: int = 1) -> list[int]:
     """Merge ``batch`` into the keyed table at ``path``; returns the touched buckets.
 
     ``batch`` holds the key, the ``order`` columns and the other stored source
@@ -85,10 +96,12 @@ def upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFram
     whose winner changed (existing winners keep their stored values).
     ``bucket_by`` (a subset of the key, default the whole key) chooses the
     bucketing: keys that arrive together should share buckets, so that a batch
-    rewrites few of them.
+    rewrites few of them; ``shard_by``/``shards`` split a large group over
+    several buckets (see ``with_bucket``).  ``bucket_by`` and ``shard_by``
+    together must be a subset of the key.
     """
     # The batch is read twice (bucket list, merge): materialise it once.
-    batch = materialize(with_bucket(batch, bucket_by or key, buckets))
+    batch = materialize(with_bucket(batch, bucket_by or key, buckets, shard_by, shards))
     touched = touched_buckets(batch)
     if not touched:
         return []

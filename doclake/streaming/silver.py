@@ -25,6 +25,7 @@ from doclake.plans import merge, storage
 
 KEY = ("file_path", "filename")
 ORDER = ("xml_value",)
+SHARDS = 4
 
 BRONZE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("file_path", "filename", "xml_value")])
 
@@ -57,9 +58,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, silver_path: str, buckets
     """Upsert one batch of bronze rows; refresh word counts of the touched buckets."""
     candidates = batch.groupBy(*KEY).agg(F.max("xml_value").alias("xml_value"))
     # Bucketed by archive path: rows of one archive arrive together, so a batch
-    # of a few archives rewrites a few buckets, not the whole table.
+    # of a few archives rewrites a few buckets, not the whole table.  Each
+    # archive is split over SHARDS buckets by member name, so one archive that
+    # holds a large share of all rows does not make one giant bucket.
     touched = merge.upsert(
-        spark, silver_path, SILVER_SCHEMA, candidates, KEY, ORDER, buckets, _qualify, bucket_by=("file_path",)
+        spark, silver_path, SILVER_SCHEMA, candidates, KEY, ORDER, buckets, _qualify,
+        bucket_by=("file_path",), shard_by=("filename",), shards=SHARDS,
     )
     if counts_path and touched:
         silver = merge.live_rows(merge.read_buckets(spark, silver_path, SILVER_SCHEMA, touched), KEY)
