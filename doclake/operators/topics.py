@@ -87,7 +87,8 @@ def score(models: DataFrame, documents: DataFrame) -> DataFrame:
     ``models`` is the output of ``train``; ``documents`` has ``file_path,
     filename, title, abstract``.
     """
-    featured = featurize(documents)
+    # Every topic scores the same feature vectors: compute them once.
+    featured = materialize(featurize(documents).select("file_path", "filename", "features"))
     out = None
     for row in models.where(F.col("model_path").isNotNull()).collect():
         model = NaiveBayesModel.load(row["model_path"])
