@@ -19,7 +19,8 @@ def bronze_dedupe(bronze: DataFrame) -> DataFrame:
 
 
 def is_archive_error(filename: Column, xml_value: Column) -> Column:
-    return (filename == "Error") & (xml_value == "")
+    """The marker row of a damaged archive: member ``Error`` with empty text (never null)."""
+    return F.coalesce((filename == "Error") & (xml_value == ""), F.lit(False))
 
 
 def delivery_rank(file_path: Column) -> Column:
@@ -137,3 +138,17 @@ def member_name_audit(bronze: DataFrame) -> DataFrame:
     for part, pattern in reversed(NAME_PARTS):
         problem = F.when(~F.col("filename").rlike(pattern), F.lit(part)).otherwise(problem)
     return names.select("file_path", "filename", problem.alias("problem")).where(F.col("problem").isNotNull())
+
+MEMBER_NAME_AUDIT_SQL = r"""
+SELECT file_path, filename,
+       CASE WHEN NOT regexp_matches(filename, '^batch[0-9]+/') THEN 'folder'
+            WHEN NOT regexp_matches(filename, '^batch[0-9]+/[A-Z]{2}') THEN 'region'
+            WHEN NOT regexp_matches(filename, '^batch[0-9]+/[A-Z]{2}[0-9]{4}') THEN 'year'
+            WHEN NOT regexp_matches(filename, '^batch[0-9]+/[A-Z]{2}[0-9]{4}(0[1-9]|1[0-2])') THEN 'month'
+            WHEN NOT regexp_matches(filename, '^batch[0-9]+/[A-Z]{2}[0-9]{4}(0[1-9]|1[0-2])[0-9]{7}') THEN 'number'
+            WHEN NOT regexp_matches(filename, '^batch[0-9]+/[A-Z]{2}[0-9]{4}(0[1-9]|1[0-2])[0-9]{7}\.xml$') THEN 'extension'
+       END AS problem
+FROM (SELECT DISTINCT file_path, filename FROM bronze_documents
+      WHERE NOT (filename = 'Error' AND coalesce(xml_value = '', false)))
+WHERE problem IS NOT NULL
+"""
