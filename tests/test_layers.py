@@ -145,3 +145,16 @@ def test_compaction_keeps_the_current_state(spark, sf_dir, workdir):
     # Merging after compaction still converges to the batch result.
     INC.merge_silver_batch(spark, batches[0], workdir, buckets=4)
     assert {tuple(r) for r in INC.read_silver(spark, workdir).collect()} == expected_incremental(spark, bronze)
+
+
+def test_empty_inputs_give_empty_outputs(spark, workdir):
+    from doclake.plans.silver import silver_rows
+    from doclake.sources.archives import expand_archives
+
+    archives = spark.createDataFrame([], "path string, content binary")
+    assert expand_archives(archives).count() == 0
+    bronze = spark.createDataFrame([], "file_path string, filename string, xml_value string")
+    silver = silver_rows(bronze)
+    assert silver.count() == 0
+    E.write_export(E.export_rows(silver), f"{workdir}/export")
+    assert E.read_export(spark, f"{workdir}/export").count() == 0
