@@ -152,6 +152,11 @@ def qualified_rate_by_region_year(spark: SparkSession, tables_dir: str) -> DataF
     return Q.qualified_rate_by_region_year(silver(spark, tables_dir))
 
 
+def title_language_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery week: documents whose English titles are all empty, and their share."""
+    return Q.empty_english_titles_by_week(parsed(spark, tables_dir))
+
+
 def qualify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality flag for each (abstract language, title language) pair, by tag membership."""
     return Q.qualify_languages(parsed(spark, tables_dir))

@@ -132,3 +132,23 @@ def qualified_rate_by_region_year(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("documents"), F.count_if("is_qualified").alias("qualified")
     )
     return out.withColumn("rate", F.col("qualified").cast("double") / F.col("documents"))
+
+
+def empty_english_titles_by_week(parsed: DataFrame, lang: str = "en") -> DataFrame:
+    """Per delivery week of the archive: documents, and those whose titles tagged
+    ``lang`` are all empty, with their share -- a feed-quality signal.
+
+    The week is the ``<yyyy>wk<ww>`` part of the archive name (null without one).
+    """
+    from doclake.functions.dates import delivery_week
+
+    year, week = delivery_week(F.substring_index(F.col("file_path"), "/", -1))
+    tagged = L.texts_of_language(D.titles(), lang)
+    all_empty = (F.size(tagged) > 0) & F.forall(tagged, lambda t: t.isNull())
+    docs = parsed.where("is_document").select(
+        year.alias("delivery_year"), week.alias("delivery_week"), all_empty.alias("empty")
+    )
+    out = docs.groupBy("delivery_year", "delivery_week").agg(
+        F.count(F.lit(1)).alias("documents"), F.count_if("empty").alias("empty_english_title")
+    )
+    return out.withColumn("share", F.col("empty_english_title").cast("double") / F.col("documents"))

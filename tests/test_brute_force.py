@@ -302,3 +302,21 @@ def test_member_name_audit(spark, case):
                 break
     got = {(r.file_path, r.filename): r.problem for r in jobs.member_name_audit(spark, path).collect()}
     assert got == expected
+
+
+def test_title_language_quality(spark, case):
+    import re
+
+    path, _, docs, _ = case
+    expected = collections.defaultdict(lambda: [0, 0])
+    for (fp, fn), (root, _) in docs.items():
+        if root is None:
+            continue
+        m = re.search(r"epapat_([0-9]{4})wk([0-9]{2})", fp.split("/")[-1])
+        key = (int(m.group(1)), int(m.group(2))) if m else (None, None)
+        en = [R.text(t) for t in R.titles_of(root) if t.get("lang") == "en"]
+        expected[key][0] += 1
+        expected[key][1] += bool(en) and all(t is None for t in en)
+    got = {(r.delivery_year, r.delivery_week): (r.documents, r.empty_english_title, r.share)
+           for r in jobs.title_language_quality(spark, path).collect()}
+    assert got == {k: (d, e, e / d) for k, (d, e) in expected.items()}
