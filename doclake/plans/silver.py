@@ -31,4 +31,6 @@ def write_silver(spark: SparkSession, bronze: DataFrame, qualified_table: str =
     rows = silver_rows(bronze).checkpoint(eager=True)
     tables.overwrite_table(rows.where("is_qualified"), qualified_table, fmt)
     tables.overwrite_table(rows.where(~F.col("is_qualified")), rejected_table, fmt)
+    for table in (qualified_table, rejected_table):
+        tables.record_size(spark, table)
     return spark.table(qualified_table).unionByName(spark.table(rejected_table))

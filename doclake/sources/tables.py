@@ -40,6 +40,15 @@ def overwrite_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).saveAsTable(table)
 
 
+def record_size(spark: SparkSession, table: str) -> None:
+    """Store the table's size in the catalog (file sizes only, no scan).
+
+    Join planning then sees the real size of the table when deciding whether a
+    side is small enough to broadcast.
+    """
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS NOSCAN")
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Share a DataFrame across sessions of the application as ``global_temp.<name>``."""
     df.createOrReplaceGlobalTempView(name)

@@ -38,3 +38,12 @@ def test_work_folders_are_fresh_and_under_the_checkpoint_folder(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = tables.new_work_dir(spark, "job"), tables.new_work_dir(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_recorded_size_reaches_the_catalog(spark):
+    tables.ensure_namespaces(spark, "l_silver")
+    spark.sql("DROP TABLE IF EXISTS l_silver.size_check")
+    tables.overwrite_table(spark.range(100), "l_silver.size_check")
+    tables.record_size(spark, "l_silver.size_check")
+    detail = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED l_silver.size_check").collect()}
+    assert "bytes" in detail.get("Statistics", "")
