@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import exp
 
 import numpy as np
 import pandas as pd
@@ -65,12 +66,18 @@ def size_class(number: int, percent: int) -> tuple[int, int, int]:
     low = 1 if number == 0 else next_size(size_class(number - 1, percent)[0], percent)
     largest = next_size(low, percent) - 1
     differing = 2 * largest * (100 - percent) // (100 + percent)
-    empty = (differing + 1) // 25
-    return low, differing + 1 + empty if differing else 0, empty
+    if not differing:
+        return low, 0, 0
+    # The smallest sets have the most empty parts; more than three deviations above their mean are rare.
+    empty = 0
+    for _ in range(4):
+        expected = (differing + 1 + empty) * exp(-(low * percent / 100) / (differing + 1 + empty))
+        empty = round(expected + 3 * expected**0.5)
+    return low, differing + 1 + empty, empty
 
 
 def next_size(low: int, percent: int) -> int:
-    return low * 125 // percent + 1
+    return low * 110 // percent + 1
 
 
 def keys(hashes: np.ndarray, percent: int) -> np.ndarray:
@@ -172,8 +179,8 @@ def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part, rows = batch.iloc[at : at + 1000], []
+            for at in range(0, len(batch), 200):
+                part, rows = batch.iloc[at : at + 200], []
                 for text in part["text"]:
                     hashes = shingles(text, width)
                     known = xxh3_64_intdigest(hashes.tobytes()) - 2**63 if len(hashes) else None
