@@ -15,25 +15,35 @@ from doclake.sources.tables import new_work_dir
 _stored: list[tuple[SparkSession, str]] = []
 
 
+def store(df: DataFrame, name: str) -> str:
+    """Write ``df`` as Parquet to a new folder under ``spark.checkpoint.dir``; returns the folder."""
+    path = new_work_dir(df.sparkSession, name)
+    _stored.append((df.sparkSession, path))
+    df.write.parquet(path)
+    return path
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
+    """``df``, written and read back.
 
     Later branches read the files instead of recomputing them, also after the loss
     of an executor.  The files are removed when the Python process ends.
     """
-    spark = df.sparkSession
-    path = new_work_dir(spark, name)
-    _stored.append((spark, path))
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(store(df, name))
+
+
+def remove_stored(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``store`` made, once nothing will read it again."""
+    _stored.remove((spark, path))
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 @atexit.register
-def _remove_stored() -> None:
-    for spark, path in _stored:
+def _remove_all() -> None:
+    for spark, path in [*_stored]:
         try:
-            target = spark._jvm.org.apache.hadoop.fs.Path(path)
-            target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+            remove_stored(spark, path)
         except Exception:  # the session has already ended
             return
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from xxhash import xxh3_64_intdigest
 
-from doclake.llm.common import stored, texts
+from doclake.llm.common import remove_stored, store, stored, texts
 from doclake.llm.components import connected_components
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -203,16 +203,20 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_set
     more than ``block_sets`` different sets is cut into tiles: any two of its sets meet in
     one of them.
     """
-    known = stored(describe(docs, width, percent), "shingle-sets")
+    spark = docs.sparkSession
+    described = store(describe(docs, width, percent), "shingle-keys")
+    announced = spark.read.parquet(described)
+    known = stored(announced.drop("keys"), "shingle-sets")
     filled = known.where("n_shingles > 0")
     shared = Window.partitionBy("key")
     edges = (
-        filled.where(F.col("keys").isNotNull())
+        announced.where(F.col("keys").isNotNull())
         .select("set_id", F.explode("keys").alias("key"))
         .select("set_id", F.min("set_id").over(shared).alias("least"))
         .where("set_id != least")
     )
     blocks = stored(connected_components(edges), "blocks")
+    remove_stored(spark, described)
     chunks = F.when(F.col("n") > block_sets, F.ceil(2 * F.col("n") / block_sets)).otherwise(1).cast("int")
     sizes = blocks.groupBy("component").agg(F.count(F.lit(1)).alias("n")).select("component", chunks.alias("chunks"))
     first = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
@@ -223,17 +227,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_set
         .select("component", F.col("node").alias("set_id"), chunk.alias("chunk"), F.explode(others).alias("other"))
         .select("component", "set_id", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"))
     )
-    asked = blocks.select(F.col("node").alias("set_id")).join(first, "set_id")
-    wanted = texts(docs).join(asked, "doc_id").dropDuplicates(["set_id"]).select("set_id", "text")
+    # Ids and tiles meet first, so that texts move twice only: to their ids, and to their tiles.
+    asked = texts(docs).join(tiles.join(first, "set_id"), "doc_id").select("component", "one", "two", "set_id", "text")
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("set_id", ignore_index=True)
+        rows = rows.drop_duplicates("set_id").sort_values("set_id", ignore_index=True)
         roots = link([shingles(text, width) for text in rows["text"]], percent)
         return pd.DataFrame({"a": rows["set_id"], "b": rows["set_id"].to_numpy()[roots]})
 
-    links = (
-        tiles.join(wanted, "set_id").groupBy("component", "one", "two").applyInPandas(match, "a long, b long").where("a != b")
-    )
+    links = asked.groupBy("component", "one", "two").applyInPandas(match, "a long, b long").where("a != b")
     groups = connected_components(links)
     grouped = first.join(groups, first["set_id"] == groups["node"], "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("component")
