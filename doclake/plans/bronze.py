@@ -55,11 +55,13 @@ def ingest(spark: SparkSession, archives: DataFrame, table: str = BRONZE_TABLE,
         key = ("file_path", "filename")
         # Same hash as the bucketed writer (Murmur3, as ``hash``), plus the salt.
         bucket = F.pmod(F.hash(*key), F.lit(buckets))
+        location = tables.adopt_table(rows, table, fmt, ("load_id",), (buckets, key))
         salt = F.pmod(F.monotonically_increasing_id(), F.lit(spread))
         (
             rows.repartition(buckets * spread, bucket, salt)
             .write.mode("append")
             .format(fmt)
+            .option("path", location)
             .partitionBy("load_id")
             .bucketBy(buckets, *key)
             .saveAsTable(table)

@@ -28,16 +28,48 @@ def ensure_namespaces(spark: SparkSession, *names: str) -> DataFrame:
     return spark.sql("SHOW DATABASES").where(F.col("namespace").isin(list(names)))
 
 
+def location_of(spark: SparkSession, table: str) -> str:
+    """Folder of a layer table: under its database's folder, named like the table."""
+    database, name = table.split(".")
+    described = spark.sql(f"DESCRIBE DATABASE `{database}`").where("info_name = 'Location'")
+    return f"{described.first()['info_value'].rstrip('/')}/{name}"
+
+
+def adopt_table(df: DataFrame, table: str, fmt: str = "parquet", partition_by: tuple[str, ...] = (),
+                buckets: tuple[int, tuple[str, ...]] | None = None) -> str:
+    """Register the folder of ``table`` if an earlier process wrote it; returns the folder.
+
+    A session catalog may not outlive its process while the table's files do.  ``df``
+    gives the columns.  Nothing is written or removed.
+    """
+    spark = df.sparkSession
+    location = location_of(spark, table)
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    written = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    if written and not spark.catalog.tableExists(table):
+        kinds = {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema}
+        columns = [kinds[c] for c in df.columns if c not in partition_by] + [kinds[c] for c in partition_by]
+        ddl = f"CREATE TABLE {table} ({', '.join(columns)}) USING {fmt}"
+        if partition_by:
+            ddl += f" PARTITIONED BY ({', '.join(partition_by)})"
+        if buckets:
+            ddl += f" CLUSTERED BY ({', '.join(buckets[1])}) INTO {buckets[0]} BUCKETS"
+        spark.sql(f"{ddl} LOCATION '{location}'")
+        if partition_by:
+            spark.catalog.recoverPartitions(table)
+    return location
+
+
 def append_table(df: DataFrame, table: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
-    """Append rows to a managed table (a rerun appends again)."""
-    writer = df.write.mode("append").format(fmt)
+    """Append rows to a layer table (a rerun appends again), also to one of an earlier process."""
+    writer = df.write.mode("append").format(fmt).option("path", adopt_table(df, table, fmt, partition_by))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
 
 
 def overwrite_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
-    df.write.mode("overwrite").format(fmt).saveAsTable(table)
+    df.write.mode("overwrite").format(fmt).option("path", location_of(df.sparkSession, table)).saveAsTable(table)
 
 
 def record_size(spark: SparkSession, table: str) -> None:

@@ -8,6 +8,8 @@ the JVM on the rows this module yields.
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import io
 import lzma
 import tarfile
@@ -32,23 +34,60 @@ def compression_of(content: bytes) -> str:
     return "none"
 
 
+class StrictInfo(tarfile.TarInfo):
+    """Member headers where only the end-of-archive block ends an archive.
+
+    ``tarfile`` takes a damaged, cut or missing header for the end and drops what follows.
+    """
+
+    @classmethod
+    def fromtarfile(cls, archive):
+        try:
+            return super().fromtarfile(archive)
+        except tarfile.EOFHeaderError:
+            raise
+        except tarfile.HeaderError as error:
+            raise tarfile.ReadError(f"damaged header: {error}") from error
+
+
+def decompressed(content: bytes) -> io.BufferedIOBase:
+    """The tar stream.  Joined streams are read as one, and checksums are verified at their end."""
+    readers = {"gzip": gzip.GzipFile, "bzip2": bz2.BZ2File, "xz": lzma.LZMAFile}
+    codec, raw = compression_of(content), io.BytesIO(content)
+    if codec == "none":
+        return raw
+    return readers[codec](fileobj=raw) if codec == "gzip" else readers[codec](raw)
+
+
+def open_tar(stream: io.BufferedIOBase) -> tarfile.TarFile:
+    return tarfile.open(fileobj=stream, mode="r|", tarinfo=StrictInfo)
+
+
+def printable(name: str) -> str:
+    """A member name whose bytes aren't UTF-8 has them written as ``\\xNN``."""
+    return name.encode("utf-8", "surrogateescape").decode("utf-8", "backslashreplace")
+
+
 def iter_members(content: bytes, with_data: bool = True) -> Iterator[tuple[str | None, bytes | None, int]]:
     """Yield ``(name, data, size)`` for each regular file member, in archive order.
 
     Directories, links and other entry types are skipped; names are not filtered.
-    If the archive cannot be opened or breaks part way, the members read completely
-    so far have been yielded and one final ``(None, None, -1)`` marks the failure.
-    With ``with_data=False`` the bytes are still read (a member only counts when
-    it is complete) but not returned.
+    If the archive cannot be opened, breaks part way, lacks its end block or has a wrong
+    checksum, the members read completely so far have been yielded and one final
+    ``(None, None, -1)`` marks the failure.  With ``with_data=False`` the bytes are still
+    read (a member only counts when it is complete) but not returned.
     """
     try:
-        with tarfile.open(fileobj=io.BytesIO(content), mode="r|*") as archive:
-            for info in archive:
-                if not info.isfile():
-                    continue
-                handle = archive.extractfile(info)
-                data = handle.read() if handle is not None else b""
-                yield info.name, (data if with_data else None), len(data)
+        with decompressed(content) as stream:
+            with open_tar(stream) as archive:
+                for info in archive:
+                    if not info.isfile():
+                        continue
+                    handle = archive.extractfile(info)
+                    data = handle.read() if handle is not None else b""
+                    yield printable(info.name), (data if with_data else None), len(data)
+            while stream.read(1 << 20):  # to the end, where the checksum is
+                pass
     except READ_ERRORS:
         yield None, None, -1
 
@@ -56,7 +95,7 @@ def iter_members(content: bytes, with_data: bool = True) -> Iterator[tuple[str |
 def is_tar(content: bytes) -> bool:
     """True when the (possibly compressed) stream starts with a valid tar header."""
     try:
-        with tarfile.open(fileobj=io.BytesIO(content), mode="r|*"):
+        with decompressed(content) as stream, open_tar(stream):
             return True
     except READ_ERRORS:
         return False
