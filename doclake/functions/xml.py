@@ -4,8 +4,8 @@ Spark's ``from_xml`` is used for parsing.  Two of its behaviours need help:
 
 * it does not check the name of the root element, so ``is_document`` tests it
   with a regular expression over the prologue;
-* mixed content such as ``CO<sub>2</sub> trap`` comes back as raw markup, so the
-  formatting tags are removed from the text before parsing (their text is kept).
+* mixed content such as ``CO<sub>2</sub> trap`` comes back as raw markup or in part, so
+  titles and paragraphs are reduced to their plain text before parsing.
 """
 
 from __future__ import annotations
@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 
 ROOT_TAG = "questel-patent-document"
 
-# Inline formatting elements of patent full text whose text belongs to the
-# surrounding element.
-INLINE_TAGS = ("sub", "sup", "b", "i", "u", "br", "smallcaps")
+# Elements whose text is read; any markup inside them belongs to that text.
+TEXT_ELEMENTS = ("invention-title", "p", "title")
 
 CORRUPT_FIELD = "_corrupt_record"
 
@@ -85,37 +84,51 @@ def root_pattern(root_tag: str = ROOT_TAG) -> str:
     return PROLOGUE_PATTERN + "<" + root_tag.replace("-", r"\-") + r"[\s/>]"
 
 
-def end_pattern(root_tag: str = ROOT_TAG) -> str:
-    """Regex: the root closes (or is self-closing) with only comments, processing
-    instructions and white space after it."""
+def has_root(xml: Column, root_tag: str = ROOT_TAG) -> Column:
+    """The text is one root element, with only comments and white space around it.
+
+    ``from_xml`` stops reading at the end of the root element, so content after it, which
+    makes the text not well-formed, is caught here: the root's end tag must be the only one
+    and the last tag, or the root is empty and all there is.
+    """
     name = root_tag.replace("-", r"\-")
-    return r"(?s)(?:</" + name + r"\s*>|/>)\s*(?:<!--.*?-->\s*|<\?.*?\?>\s*)*\z"
+    after = r"\s*(?:<!--(?:(?!-->).)*-->\s*|<\?(?:(?!\?>).)*\?>\s*)*\z"
+    end = F.substring_index(xml, f"</{root_tag}", -1)
+    closed = end.rlike(r"(?s)^\s*>" + after) & (F.size(F.split(xml, f"</{name}\\s*>", 3)) == 2)
+    empty = xml.rlike(PROLOGUE_PATTERN + "<" + name + r"(?:\s[^<>]*)?/>" + after)
+    return xml.rlike(root_pattern(root_tag)) & F.when(F.contains(xml, F.lit(f"</{root_tag}")), closed).otherwise(empty)
 
 
-def has_root(xml: Column, root_tag: str = ROOT_TAG) -> Column:
-    """The document starts with the root element and ends right after it closes.
+def plain_text(xml: Column, elements: tuple[str, ...] = TEXT_ELEMENTS) -> Column:
+    """The document with the content of ``elements`` reduced to its text.
 
-    ``from_xml`` stops reading at the end of the root element, so content after
-    it (which makes the text not well-formed) is caught here.  The end test looks
-    at the last characters first and scans the whole text only when they do not
-    settle it (long trailing white space, comments or processing instructions).
+    Tags and comments inside them go, whatever their names; CDATA sections become
+    ordinary escaped text.  Everything else stays as it is.
     """
-    name = root_tag.replace("-", r"\-")
-    tail = F.substring(xml, -64, 64)
-    quick = tail.rlike(r"(?:</" + name + r"\s*>|/>)\s*\z")
-    ends = quick | xml.rlike(end_pattern(root_tag))
-    return xml.rlike(root_pattern(root_tag)) & ends
+    names = "|".join(e.replace("-", r"\-") for e in elements)
+    whole = rf"(?s)^(<[^<>]*[^<>/]>)(.*?)(</(?:{names})\s*>.*)$"
+    tokens = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<[^<>]*>|[^<]+"
+
+    def text_of(token: Column) -> Column:
+        data = F.regexp_replace(token, r"(?s)^<!\[CDATA\[|\]\]>$", "")
+        escaped = F.replace(F.replace(data, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+        return F.when(token.startswith("<![CDATA["), escaped).when(token.startswith("<"), "").otherwise(token)
+
+    def reduced(part: Column) -> Column:
+        inner = F.regexp_extract(part, whole, 2)
+        text = F.array_join(F.transform(F.regexp_extract_all(inner, F.lit(tokens), F.lit(0)), text_of), "")
+        joined = F.concat(F.regexp_extract(part, whole, 1), text, F.regexp_extract(part, whole, 3))
+        return F.when(F.contains(inner, F.lit("<")), joined).otherwise(part)
+
+    return F.array_join(F.transform(F.split(xml, rf"(?=<(?:{names})[\s>])"), reduced), "")
 
 
-def strip_inline_tags(xml: Column, tags: tuple[str, ...] = INLINE_TAGS) -> Column:
-    """Remove start, end and empty tags of inline elements, keeping their text."""
-    if not tags:
-        return xml
-    names = "|".join(tags)
-    return F.regexp_replace(xml, r"</?(?:" + names + r")(?:\s[^<>]*)?/?>", "")
+def parse_document(xml: Column, schema: T.StructType = DOCUMENT_SCHEMA) -> Column:
+    """``from_xml`` in permissive mode with the declared schema, over the plain text."""
+    return F.from_xml(plain_text(xml), schema, XML_OPTIONS)
 
 
-def parse_document(xml: Column, schema: T.StructType = DOCUMENT_SCHEMA,
-                   inline_tags: tuple[str, ...] = INLINE_TAGS) -> Column:
-    """``from_xml`` in permissive mode with the declared schema."""
-    return F.from_xml(strip_inline_tags(xml, inline_tags), schema, XML_OPTIONS)
+def is_well_formed(xml: Column) -> Column:
+    """Whether the untouched text parses up to the end of its root element (true for null)."""
+    parsed = F.from_xml(xml, T.StructType([T.StructField(CORRUPT_FIELD, T.StringType())]), XML_OPTIONS)
+    return parsed[CORRUPT_FIELD].isNull()

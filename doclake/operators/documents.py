@@ -29,8 +29,7 @@ def distinct_documents(bronze: DataFrame, key: tuple[str, ...] = KEY) -> DataFra
     return bronze.groupBy(*key).agg(F.max("xml_value").alias("xml_value"))
 
 
-def parse(rows: DataFrame, root_tag: str = X.ROOT_TAG, schema=X.DOCUMENT_SCHEMA,
-          inline_tags: tuple[str, ...] = X.INLINE_TAGS) -> DataFrame:
+def parse(rows: DataFrame, root_tag: str = X.ROOT_TAG, schema=X.DOCUMENT_SCHEMA) -> DataFrame:
     """Add ``is_document`` and ``doc`` (the parsed struct, null for non-documents).
 
     The parse is produced by a one-row ``inline`` generator.  Filters written
@@ -40,9 +39,9 @@ def parse(rows: DataFrame, root_tag: str = X.ROOT_TAG, schema=X.DOCUMENT_SCHEMA,
     narrow operator: no shuffle, no materialisation.
     """
     keep = [F.col(c) for c in rows.columns]
-    parsed_struct = X.parse_document(F.col("xml_value"), schema, inline_tags).alias("_parsed")
-    rooted = X.has_root(F.col("xml_value"), root_tag).alias("_rooted")
-    parsed = rows.select(F.inline(F.array(F.struct(*keep, parsed_struct, rooted))))
+    parsed_struct = X.parse_document(F.col("xml_value"), schema).alias("_parsed")
+    sound = X.has_root(F.col("xml_value"), root_tag) & X.is_well_formed(F.col("xml_value"))
+    parsed = rows.select(F.inline(F.array(F.struct(*keep, parsed_struct, sound.alias("_rooted")))))
     ok = (
         F.col("_rooted")
         & F.col("_parsed").isNotNull()

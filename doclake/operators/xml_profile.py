@@ -17,10 +17,10 @@ def path_profile(parsed: DataFrame) -> DataFrame:
     """Documents containing each element/attribute path, and its total occurrences.
 
     ``parsed`` is the output of ``documents.documents``; only documents count.
-    Inline formatting tags are removed first, as for all text.  Python yields one
+    Inline elements are listed like all others.  Python yields one
     row per (document, path); the sum and count run as a grouped aggregate.
     """
-    docs = parsed.where("is_document").select(X.strip_inline_tags(F.col("xml_value")).alias("xml"))
+    docs = parsed.where("is_document").select(F.col("xml_value").alias("xml"))
     per_doc = docs.mapInArrow(xml_paths.path_batches, xml_paths.PATHS_SCHEMA)
     return per_doc.groupBy("path").agg(
         F.count(F.lit(1)).alias("docs"), F.sum("occurrences").cast("bigint").alias("occurrences")
@@ -38,7 +38,7 @@ def infer_schema(spark: SparkSession, parsed: DataFrame, folder: str, row_tag: s
     """
     # One document per line (``multiLine=false``): line breaks become spaces and
     # each prologue (XML declaration, DOCTYPE) is dropped.  Types are unaffected.
-    text = F.regexp_replace(X.strip_inline_tags(F.col("xml_value")), X.PROLOGUE_PATTERN, "")
+    text = F.regexp_replace(X.plain_text(F.col("xml_value")), X.PROLOGUE_PATTERN, "")
     text = F.regexp_replace(text, r"[\r\n]+", " ")
     docs = parsed.where("is_document").select(text.alias("value"))
     docs.write.text(folder)

@@ -98,7 +98,8 @@ def resumable_ingest(spark: SparkSession, archives: DataFrame, location: str, ch
         if stop_after_chunks is not None and chunk >= stop_after_chunks:
             break
         members = numbered.where(F.col("chunk") == chunk).select("path")
-        batch = archives.join(members, "path", "left_semi")
+        # About ``chunk_archives`` paths, as a filter that the scan can use to skip the others' bytes.
+        batch = archives.where(F.col("path").isin([row["path"] for row in members.collect()]))
         rows = expand_archives(batch).withColumn("archive", F.col("file_path"))
         storage.replace_partitions(rows, table, "archive")
         log = members.select("path", F.lit(uuid.uuid4().hex).alias("load_id"), F.current_timestamp().alias("completed_at"))
@@ -150,10 +151,14 @@ def upsert_deliveries(spark: SparkSession, archives: DataFrame, location: str) -
     rows = expand_archives(batch.select("path", "content")).join(
         winners.select(rewrite_path(F.col("path")).alias("file_path"), "archive_name"), "file_path"
     )
-    storage.replace_partitions(rows.select("archive_name", *BRONZE_COLUMNS), table, "archive_name")
+    # A row without values for every name, so that an archive without members replaces the one before.
+    nothing = [F.lit(None).cast("string").alias(c) for c in BRONZE_COLUMNS]
+    rows = rows.select("archive_name", *BRONZE_COLUMNS).union(winners.select("archive_name", *nothing))
+    storage.replace_partitions(rows, table, "archive_name")
     storage.append(newer, log_path)
 
 
 def delivered_bronze(spark: SparkSession, location: str) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ("archive_name", *BRONZE_COLUMNS)])
-    return storage.read_or_empty(spark, f"{location}/bronze", schema).select("archive_name", *BRONZE_COLUMNS)
+    rows = storage.read_or_empty(spark, f"{location}/bronze", schema).select("archive_name", *BRONZE_COLUMNS)
+    return rows.where(F.col("filename").isNotNull())

@@ -1,8 +1,8 @@
-"""XML files read directly with Spark's XML data source.
+"""XML files of one document each, read whole.
 
-One row per row element (``rowTag``) found in the files; files that are not
-well-formed give no row (``DROPMALFORMED``).  Partition folders of the form
-``name=value`` become columns, as for any file source.
+One row per file that is a well-formed document with the expected root element;
+other files give no row.  Partition folders of the form ``name=value`` become columns,
+as for any file source.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doclake.functions import xml as X
+from doclake.operators.documents import parse
 
 SCAN_SCHEMA = T.StructType(
     [
@@ -20,21 +21,17 @@ SCAN_SCHEMA = T.StructType(
             "bibliographic-data",
             T.StructType([T.StructField("invention-title", T.ArrayType(X.TITLE_TYPE))]),
         ),
+        T.StructField(X.CORRUPT_FIELD, T.StringType()),
     ]
 )
 
 
 def read_xml_files(spark: SparkSession, folder: str, row_tag: str = X.ROOT_TAG,
                    schema: T.StructType = SCAN_SCHEMA) -> DataFrame:
-    """Row elements of every file under ``folder`` plus the ``source_file`` path."""
-    df = (
-        spark.read.format("xml")
-        .option("rowTag", row_tag)
-        .option("mode", "DROPMALFORMED")
-        .schema(schema)
-        .load(folder)
-    )
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+    """Root elements of every file under ``folder`` plus the ``source_file`` path."""
+    files = spark.read.option("wholetext", "true").text(folder).withColumnRenamed("value", "xml_value")
+    found = parse(files.withColumn("source_file", F.col("_metadata.file_path")), row_tag, schema)
+    return found.where("is_document").select("doc.*", *[c for c in files.columns if c != "xml_value"], "source_file")
 
 
 def document_ids(files: DataFrame) -> DataFrame:

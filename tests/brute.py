@@ -91,10 +91,6 @@ def documents(rows):
     return {k: (parse(x), x) for k, x in distinct(rows).items()}
 
 
-def strip_inline(x):
-    return re.sub(r"</?(?:sub|sup|b|i|u|br|smallcaps)(?:\s[^<>]*)?/?>", "", x)
-
-
 def titles_of(root):
     return root.findall("bibliographic-data/invention-title")
 

@@ -206,3 +206,58 @@ def test_pack_then_expand_round_trip(spark):
         assert sorted(got, key=str) == sorted(expected, key=str)
 
     check()
+
+
+def tar_of(names, codec=""):
+    """A made-up archive with one small member for each name."""
+    import io
+    import tarfile
+
+    out = io.BytesIO()
+    with tarfile.open(fileobj=out, mode=f"w:{codec}", encoding="utf-8", errors="surrogateescape", format=tarfile.GNU_FORMAT) as tar:
+        for i, name in enumerate(names):
+            info = tarfile.TarInfo(name)
+            info.size = 600
+            tar.addfile(info, io.BytesIO(bytes([65 + i]) * 600))
+    return out.getvalue()
+
+
+def test_every_cut_or_damaged_archive_reports_an_error():
+    import gzip
+
+    from doclake.sources.tar_reader import iter_members
+
+    plain = tar_of(["a", "b", "c"])
+    members = 3 * (512 + 1024)
+    for cut in range(1, members + 1, 97):
+        got = list(iter_members(plain[:cut]))
+        assert [x[0] for x in got[:-1]] == ["a", "b", "c"][: len(got) - 1] and got[-1] == (None, None, -1), cut
+    damaged = bytearray(plain)
+    damaged[1536 + 10] ^= 255
+    assert [x[0] for x in iter_members(bytes(damaged))] == ["a", None]
+    for codec in ("gz", "bz2", "xz"):
+        packed = tar_of(["a", "b"], codec)
+        assert [x[0] for x in iter_members(packed)] == ["a", "b"]
+        assert list(iter_members(packed[: len(packed) // 2]))[-1][0] is None
+    wrong = bytearray(gzip.compress(plain))
+    wrong[-6] ^= 1
+    assert [x[0] for x in iter_members(bytes(wrong))] == ["a", "b", "c", None]
+    joined = gzip.compress(plain[:2000]) + gzip.compress(plain[2000:])
+    assert [x[0] for x in iter_members(joined)] == ["a", "b", "c"]
+    assert [x[0] for x in iter_members(tar_of(["b\udcff", "c"]))] == ["b\\xff", "c"]
+
+
+def test_a_newer_delivery_without_members_removes_the_older_rows(spark, workdir):
+    import datetime
+
+    from doclake.plans.bronze import delivered_bronze, upsert_deliveries
+
+    def delivery(day, names):
+        at = datetime.datetime(2024, 1, day)
+        row = (f"dbfs:/in{day}/x.tar", at, bytearray(tar_of(names)))
+        return spark.createDataFrame([row], "path string, modification_time timestamp, content binary")
+
+    upsert_deliveries(spark, delivery(1, ["a", "b"]), f"{workdir}/t")
+    assert delivered_bronze(spark, f"{workdir}/t").count() == 2
+    upsert_deliveries(spark, delivery(2, []), f"{workdir}/t")
+    assert delivered_bronze(spark, f"{workdir}/t").count() == 0

@@ -163,7 +163,7 @@ def test_parse_runs_once_per_document(bronze):
     ]
     for df in queries:
         plan = df._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("from_xml(") == 1, plan
+        assert plan.count("from_xml(") == 2, plan
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -206,3 +206,29 @@ def test_rules_hold_without_ansi_mode(spark, bronze):
         assert summary["batch0/self_closing.xml"] == (False, 0, 0, False)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_markup_of_any_name_keeps_its_text_and_broken_documents_fail(spark):
+    def made(title, tail=""):
+        return (
+            f'<questel-patent-document><bibliographic-data><invention-title lang="en">{title}</invention-title>'
+            f"</bibliographic-data></questel-patent-document>{tail}"
+        )
+
+    # Made-up documents and the title each should give; None for text that isn't well-formed.
+    cases = {
+        made("T <em>x</em> y"): "T x y",
+        made("T <!-- note -->y"): "T y",
+        made("a <![CDATA[b <c> & d]]>"): "a b <c> & d",
+        made("a &lt;b&gt; &amp; c"): "a <b> & c",
+        made("a <x><y z='1'>b</y></x>c<br/>d"): "a bcd",
+        made("a", "<!-- end -->\n"): "a",
+        made("a <sub>b"): None,
+        made("a", made("b")): None,
+        made("a", "<x/>"): None,
+        made("a", "junk"): None,
+    }
+    rows = spark.createDataFrame([("f", str(i), x) for i, x in enumerate(cases)], "file_path string, filename string, xml_value string")
+    got = {r.filename: r for r in D.parse(rows).selectExpr("filename", "is_document", "doc.`bibliographic-data`.`invention-title`[0]._VALUE AS title").collect()}
+    assert [got[str(i)].title for i in range(len(cases))] == list(cases.values())
+    assert [got[str(i)].is_document for i in range(len(cases))] == [t is not None for t in cases.values()]

@@ -3,7 +3,6 @@
 import collections
 import json
 import os
-import re
 import xml.etree.ElementTree as ET
 
 import duckdb
@@ -109,7 +108,7 @@ def test_path_profile_matches_element_tree(spark, sf_dir):
     for value in brute.distinct(bronze_tuples(sf_dir)).values():
         if brute.parse(value) is None:
             continue
-        root = ET.fromstring(re.sub(r"</?(?:sub|sup|b|i|u|br|smallcaps)(?:\s[^<>]*)?/?>", "", value))
+        root = ET.fromstring(value)
         seen = collections.Counter()
         stack = [(root, root.tag)]
         while stack:
@@ -158,3 +157,17 @@ def test_empty_inputs_give_empty_outputs(spark, workdir):
     assert silver.count() == 0
     E.write_export(E.export_rows(silver), f"{workdir}/export")
     assert E.read_export(spark, f"{workdir}/export").count() == 0
+
+
+def test_tables_of_an_earlier_process_are_taken_over(spark):
+    from doclake.sources import tables
+
+    tables.ensure_namespaces(spark, "l_again")
+    rows = spark.createDataFrame([(1, "a")], "n int, part string")
+    for turn in range(2):
+        tables.append_table(rows, "l_again.loads", partition_by=("part",))
+        tables.overwrite_table(rows, "l_again.latest")
+        assert (spark.table("l_again.loads").count(), spark.table("l_again.latest").count()) == (turn + 1, 1)
+        # As at the end of a process: the catalog forgets the tables, their files stay.
+        spark.sql("DROP TABLE l_again.loads")
+        spark.sql("DROP TABLE l_again.latest")

@@ -19,7 +19,7 @@ def test_inventory_jobs_do_not_read_archive_bytes(spark, sf_dir):
 def test_silver_reads_three_columns_and_runs_in_the_jvm(spark, sf_dir):
     plan = executed(jobs.silver(spark, sf_dir))
     assert "ReadSchema: struct<file_path:string,filename:string,xml_value:string>" in plan
-    assert plan.count("from_xml(") == 1
+    assert plan.count("from_xml(") == 2
     for python_node in ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "PythonUDF"):
         assert python_node not in plan
 
