@@ -12,7 +12,7 @@ longest entry that starts at each place.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from hashlib import sha256
 from unicodedata import normalize
 
@@ -26,10 +26,9 @@ from doclake.llm.common import map_texts
 
 #: Words of the split pattern.
 SPLIT = regex.compile(r"\p{L}+|'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\s\p{L}\p{N}]+")
-#: Characters that Python and the split pattern don't both take for white space.
-CONTROL = regex.compile(r"[\x1c-\x1f]")
-#: Those, and characters from U+0500 on: tables of letters differ between Unicode versions there.
-RARE = regex.compile(r"[^\x00-\x1b\x20-ӿ]")
+#: UTF-8 bytes of texts without rare characters.  Rare are U+001C to U+001F, which Python alone takes
+#: for white space, and all from U+0500 on, where tables of letters differ between Unicode versions.
+COMMON = bytes([*range(0x1C), *range(0x20, 0xD4)])
 CACHED = 500_000
 
 
@@ -60,10 +59,11 @@ class Filled(dict):
 class Encoder:
     """Encodes and decodes as the tokenizer file ``spec`` (its JSON text) says.
 
-    For byte-level BPE with a marked end of word, lower-cased and without white space.
+    For byte-level BPE with a marked end of word, lower-cased and without white space.  With
+    ``by_library``, words not met before go to the tokenizers library instead of ``backtrack``.
     """
 
-    def __init__(self, spec: str) -> None:
+    def __init__(self, spec: str, by_library: bool = False) -> None:
         described = json.loads(spec)
         model = described["model"]
         self.end = model["end_of_word_suffix"] or ""
@@ -72,13 +72,14 @@ class Encoder:
         self.special = {x["content"]: x["id"] for x in described["added_tokens"]}
         self.special_split = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         library = Tokenizer.from_str(spec)
+        self.model = library.model
         self.normalize, self.pre_tokenize = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.letters = {byte: ord(char) for byte, char in byte_alphabet().items()}
         self._build_matches()
         self._build_offsets()
         #: The pair-compatibility table, filled as pairs occur.
         self.pairs = Filled(lambda pair: self.merge("".join(pair)) == [token for token in pair if token])
-        self.words = Filled(self.encode_word)
+        self.words = Filled(self.library_word if by_library else self.encode_word)
         self.runs = Filled(self.encode_run)
 
     # Symbols: one character each; the last of a word is moved up by 0x1000, as it is another symbol than inside.
@@ -96,7 +97,8 @@ class Encoder:
             (self._symbols(a), self._symbols(b)): rank for (a, b), rank in self.ranks.items() if a + b in self.vocab
         }
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for token in self.ids:
+        # A node's branches are searched in the order they came in, and merged tokens come by frequency.
+        for token in sorted(self.ids, key=lambda token: len(token) == 1):
             self.automaton.add_word(token[::-1])
         self.automaton.make_automaton()
 
@@ -108,12 +110,16 @@ class Encoder:
 
     def merge(self, symbols: str) -> list[str]:
         """Plain merging, lowest rank first; only ever asked about two tokens side by side."""
-        parts = list(symbols)
-        while len(parts) > 1:
-            rank, i = min((self.joined.get(pair, 1 << 60), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 60:
-                break
+        parts, joined, never = list(symbols), self.joined, 1 << 60
+        ranks = [joined.get(pair, never) for pair in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < never:
+            i = ranks.index(least)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = joined.get((parts[i - 1], parts[i]), never)
+            if i < len(ranks):
+                ranks[i] = joined.get((parts[i], parts[i + 1]), never)
         return parts
 
     def backtrack(self, symbols: str) -> list[str]:
@@ -150,6 +156,11 @@ class Encoder:
             symbols = symbols[:-1] + chr(ord(symbols[-1]) + 0x1000)
         return b"".join([self.ids.get(token, b"") for token in self.backtrack(symbols)])
 
+    def library_word(self, word: str) -> bytes:
+        """The same from the library, which takes a third of the time for words not met before."""
+        letters = word.encode().decode("latin-1").translate(self.letters)
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(letters)])
+
     def encode_run(self, run: str) -> bytes:
         """Ids of a lower-cased run without white space."""
         return b"".join(map(self.words.__getitem__, SPLIT.findall(run)))
@@ -160,13 +171,10 @@ class Encoder:
         White space always parts words, so runs between it can be looked up whole.  A
         capital sigma is lowered alike at the end of a word.
         """
-        if text.isascii() and not CONTROL.search(text):
-            text = text.lower()
-        elif not RARE.search(text):
-            text = normalize("NFC", text).replace("Σ", "σ").lower()
-        else:
+        if text.encode().translate(None, COMMON):
             text = self.normalize(text)
             return b"".join([self.words[text[a:b]] for _, (a, b) in self.pre_tokenize(text)])
+        text = normalize("NFC", text).replace("Σ", "σ").lower()
         return b"".join(map(self.runs.__getitem__, text.split()))
 
     def encode(self, text: str) -> bytes:
@@ -191,9 +199,20 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(spec: str) -> Encoder:
+def encoder(spec: str, by_library: bool = False) -> Encoder:
     """One encoder for each worker process and tokenizer."""
-    return Encoder(spec)
+    return Encoder(spec, by_library)
+
+
+class TaskEncoder:
+    """Finds the encoder once in each task: comparing whole tokenizer files for each text is slow."""
+
+    def __init__(self, spec: str, by_library: bool = False) -> None:
+        self.spec, self.by_library = spec, by_library
+
+    @cached_property
+    def found(self) -> Encoder:
+        return encoder(self.spec, self.by_library)
 
 
 def read_spec(path: str) -> str:
@@ -202,14 +221,15 @@ def read_spec(path: str) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, spec: str) -> DataFrame:
+def encode(docs: DataFrame, spec: str, by_library: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit) of every text.
 
     Null and empty texts have no tokens.  Rows that repeat are encoded each.
     """
+    coder = TaskEncoder(spec, by_library)
 
     def of_text(text: str) -> tuple:
-        ids = encoder(spec).encode(text)
+        ids = coder.found.encode(text)
         return len(ids) // 4, ids
 
     return map_texts(docs, of_text, "n_tokens long, ids binary")
@@ -217,10 +237,10 @@ def encode(docs: DataFrame, spec: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, spec: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, and SHA-256 of every text's ids and of what they decode to."""
+    coder = TaskEncoder(spec)
 
     def of_text(text: str) -> tuple:
-        coder = encoder(spec)
-        ids = coder.encode(text)
-        return len(ids) // 4, sha256(ids).hexdigest(), sha256(coder.decode(ids)).hexdigest()
+        ids = coder.found.encode(text)
+        return len(ids) // 4, sha256(ids).hexdigest(), sha256(coder.found.decode(ids)).hexdigest()
 
     return map_texts(docs, of_text, "n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -136,4 +136,4 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 20_000, rounds: int
 
 def pack_documents(docs: DataFrame, spec: str, capacity: int, end_id: int) -> DataFrame:
     """Encode, cut and pack every text; null and empty ones consist of their end token."""
-    return pack(stored(cut(encode(docs, spec), capacity, end_id), "pieces"), capacity)
+    return pack(stored(cut(encode(docs, spec, by_library=True), capacity, end_id), "pieces"), capacity)

@@ -191,10 +191,11 @@ def test_encoding_and_decoding_equal_the_tokenizer(spark, odd, spec):
     rng = random.Random(3)
     texts = ["".join(rng.choice("abcdeé's 1!Σİ\n\x1c<|") for _ in range(60)) for _ in range(300)]
     texts += ["a<|endoftext|>b", "x" * 5000, *[r[1] or "" for r in ODD[:7]]]
-    coder = bpe.Encoder(spec)
+    coder, quick = bpe.Encoder(spec), bpe.Encoder(spec, by_library=True)
     for text in texts:
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(coder.encode(text), "<u4").tolist() == ids, text
+        assert quick.encode(text) == coder.encode(text), text
         assert coder.decode(coder.encode(text)).decode() == library.decode(ids, skip_special_tokens=False)
     assert bpe.round_trip(odd, spec).where("doc_id < 3").select("n_tokens").distinct().collect() == [(0,)]
 
