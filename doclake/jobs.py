@@ -52,6 +52,11 @@ def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.documents(bronze(spark, tables_dir))
 
 
+def shared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed documents as the view ``global_temp.documents``, for every session of the application."""
+    return tables.publish_view(parsed(spark, tables_dir), "documents")
+
+
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows of the bronze table, computed without writing."""
     return S.silver_rows(bronze(spark, tables_dir))
@@ -64,6 +69,11 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.ingest(spark, archives(spark, tables_dir))
 
 
+def archive_folder_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expand the archive files that lie in a folder and append their members to ``l_bronze.raw_data``."""
+    return B.ingest(spark, A.read_archive_files(spark, tables_dir), rebalance=True)
+
+
 def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive files with path, size and landing time; the bytes are not read."""
     return A.file_inventory(archives(spark, tables_dir))
@@ -265,10 +275,11 @@ def approx_documents_per_region(spark: SparkSession, tables_dir: str) -> DataFra
 # -- words -------------------------------------------------------------------------------
 
 def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts of qualified English abstracts, written as a gold table."""
-    location = tables.new_work_dir(spark, "word_frequencies")
-    W.word_frequencies(silver(spark, tables_dir)).write.parquet(location)
-    return spark.read.parquet(location)
+    """Word counts of qualified English abstracts, written as ``l_gold.word_frequencies``."""
+    table = f"{tables.GOLD_DB}.word_frequencies"
+    tables.ensure_namespaces(spark, tables.GOLD_DB)
+    tables.overwrite_table(W.word_frequencies(silver(spark, tables_dir)), table)
+    return spark.table(table)
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
@@ -398,9 +409,10 @@ def manifest_unmatched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def manifest_document_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows: list lines matched to the current version of each document."""
     lines = M.labelled(manifest(spark, tables_dir)).distinct()
-    latest = V.latest_document_version(bronze(spark, tables_dir))
-    wanted = latest.join(lines.select(F.col("line").alias("filename")).distinct(), "filename", "left_semi")
-    docs = Q.qualify(D.parse(wanted.select("file_path", "filename", "xml_value")))
+    listed = lines.select(F.col("line").alias("filename")).distinct()
+    # Only listed names enter the search for the current version, which moves whole documents.
+    latest = V.latest_document_version(bronze(spark, tables_dir).join(listed, "filename", "left_semi"))
+    docs = Q.qualify(D.parse(latest.select("file_path", "filename", "xml_value")))
     return lines.join(docs, lines["line"] == docs["filename"]).select(
         "topic", "label", "filename", "title", "abstract", "is_qualified"
     )

@@ -14,8 +14,13 @@ from doclake.operators.quality import region_of
 
 
 def bronze_dedupe(bronze: DataFrame) -> DataFrame:
-    """One row per distinct ``(file_path, filename, xml_value)`` with its copy count."""
-    return bronze.groupBy("file_path", "filename", "xml_value").agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct ``(file_path, filename, xml_value)`` with its copy count.
+
+    Values are told apart by digest, so that no whole document is a sort or shuffle key.
+    """
+    copies = bronze.groupBy("file_path", "filename", F.sha2("xml_value", 256).alias("digest"))
+    found = copies.agg(F.any_value("xml_value").alias("xml_value"), F.count(F.lit(1)).alias("copies"))
+    return found.drop("digest")
 
 
 def is_archive_error(filename: Column, xml_value: Column) -> Column:

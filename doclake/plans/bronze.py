@@ -39,14 +39,16 @@ LOG_SCHEMA = T.StructType(
 
 
 def ingest(spark: SparkSession, archives: DataFrame, table: str = BRONZE_TABLE, fmt: str = "parquet",
-           load_id: str | None = None, buckets: int | None = None, spread: int = 8) -> DataFrame:
+           load_id: str | None = None, buckets: int | None = None, spread: int = 8,
+           rebalance: bool = False) -> DataFrame:
     """Expand all archives and append them to ``table``; returns this load's rows.
 
     The table is partitioned by ``load_id``, so reading one load back (or
     dropping a bad one) touches only that load's files.  With ``buckets`` the
     rows are also bucketed by ``(file_path, filename)``: the load pays one
     shuffle, and every later silver build groups by that key without one.  A
-    table keeps the bucketing it was created with.
+    table keeps the bucketing it was created with.  ``rebalance`` spreads the
+    members over files of even size, for loads with a few very large archives.
     """
     load_id = load_id or uuid.uuid4().hex
     tables.ensure_namespaces(spark, table.split(".")[0])
@@ -67,6 +69,7 @@ def ingest(spark: SparkSession, archives: DataFrame, table: str = BRONZE_TABLE,
             .saveAsTable(table)
         )
     else:
+        rows = rows.hint("rebalance") if rebalance else rows
         tables.append_table(rows, table, fmt, partition_by=("load_id",))
     return spark.table(table).where(F.col("load_id") == load_id).select(*BRONZE_COLUMNS)
 

@@ -47,6 +47,8 @@ def touched_buckets(batch: DataFrame) -> list[int]:
 
 
 def read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
+    """The given buckets, to be changed and rewritten; first finishes a rewrite that was stopped."""
+    storage.finish_replacements(spark, path, BUCKET)
     table = storage.read_or_empty(spark, path, schema)
     return table.where(F.col(BUCKET).isin(buckets))
 

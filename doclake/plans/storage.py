@@ -55,7 +55,9 @@ def replace_partitions_from(df: DataFrame, table_path: str, partition_by: str) -
     cuts the lineage to the table: Spark refuses to overwrite a path it reads in
     the same plan), then copied in with dynamic partition overwrite, and the
     staging folder -- created here, in this call -- is removed.  The
-    ``_``-prefixed folder is invisible to readers of the table meanwhile.
+    ``_``-prefixed folder is invisible to readers of the table meanwhile.  If the
+    job stops while old partitions are already gone, the staged rows remain, and
+    ``finish_replacements`` puts them in place.
     """
     spark = df.sparkSession
     stage = f"{table_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
@@ -64,6 +66,22 @@ def replace_partitions_from(df: DataFrame, table_path: str, partition_by: str) -
     remove_path(spark, stage)
 
 
+def finish_replacements(spark: SparkSession, table_path: str, partition_by: str) -> None:
+    """Redo every replacement that an earlier job staged completely but did not finish.
+
+    Call it before the table is read for its next change.  Spark's ``_SUCCESS`` file
+    tells a complete staging folder.  The folder of the other job stays, marked as done.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    staging = path(f"{table_path.rstrip('/')}/_staging")
+    fs = staging.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(staging) if fs.exists(staging) else []:
+        stage = status.getPath().toString()
+        if fs.exists(path(f"{stage}/_SUCCESS")) and not fs.exists(path(f"{stage}/_REPLACED")):
+            replace_partitions(spark.read.parquet(stage), table_path, partition_by)
+            fs.create(path(f"{stage}/_REPLACED")).close()
+
+
 def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     writer = df.write.mode("append")
     if partition_by:

@@ -7,6 +7,7 @@ installed.  Working data goes under the folder the cluster names in
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 BRONZE_DB = "l_bronze"
 SILVER_DB = "l_silver"
+GOLD_DB = "l_gold"
+
+_materialized: list[tuple[SparkSession, str]] = []
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -138,11 +142,27 @@ UNION ALL SELECT 'manifest_lines', count(*), CAST(3 AS INTEGER) FROM manifest_li
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet to the shared working folder and continue from the written copy.
 
     Used where one intermediate result feeds several branches of a plan: each
     branch then reads the files instead of recomputing (re-parsing) the input, and
-    a lost executor costs a re-read, not a recomputation of the whole lineage.
+    a lost executor costs a re-read, not a recomputation of the whole lineage.  The
+    files are removed when the Python process ends.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "step")
+    _materialized.append((spark, path))
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@atexit.register
+def remove_materialized() -> None:
+    """Remove what ``materialize`` wrote in this process."""
+    while _materialized:
+        spark, path = _materialized.pop()
+        try:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        except Exception:  # the session has already ended
+            return
