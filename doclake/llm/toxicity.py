@@ -7,9 +7,11 @@ that copies of one text don't make all its words look toxic.
 
 Scoring finds every maximal segment of positive total score in one linear scan.
 The score that such a segment reaches by chance in a clean text of n words follows
-an extreme-value distribution, P(S >= x) = 1 - exp(-n exp(-lambda x)).  The
-evidence of a text is the sum of ``lambda S - log n`` over its significant segments, which a
-logistic curve fitted to the labels turns into a probability.
+an extreme-value distribution, P(S >= x) = 1 - exp(-n exp(-lambda x)).  Segments count
+alone, by how far ``lambda S`` exceeds ``log n``, and together: n words give
+``n exp(-lambda x)`` segments of score x or more by chance, and many more of them are
+evidence even if each could occur by chance, as in long texts.  A logistic curve fitted to
+the labels turns the evidence into a probability.
 """
 
 from __future__ import annotations
@@ -63,15 +65,25 @@ def maximal_segments(hits: Iterable[tuple[int, float]], ordinary: float = ORDINA
 
 
 def evidence(text: str, model: ToxicityModel) -> tuple[float, list[tuple[int, int, float]]]:
-    """Summed significance of the text's passages, and the significant ones as word positions."""
+    """Significance of the text's passages, and the significant ones as word positions.
+
+    It is the sum of what passages show alone, or, if larger, what the ``k`` highest show
+    together: the Chernoff bound on the chance of ``k`` passages that high, as -log.
+    """
     get = model.weights.get
     words = WORD.findall(text.lower())
     hits = [(i, w) for i, w in enumerate(map(get, words)) if w]
     if not hits:
         return 0.0, []
     chance = math.log(len(words))
-    passages = [(a, b, s) for a, b, s in maximal_segments(hits) if model.scale * s > chance]
-    return sum(model.scale * s - chance for _, _, s in passages), passages
+    ranked = sorted(maximal_segments(hits), key=lambda x: -x[2])
+    alone = [model.scale * s - chance for _, _, s in ranked if model.scale * s > chance]
+    strength, count = sum(alone), len(alone)
+    for k, (_, _, s) in enumerate(ranked, 1):
+        excess = model.scale * s - chance + math.log(k)  # log of k over the number that chance gives
+        if excess > 0 and (together := k * (excess - 1 + math.exp(-excess))) > strength:
+            strength, count = together, max(count, k)
+    return strength, sorted(ranked[:count])
 
 
 def chance_scale(score: float, rate: float, ordinary: float = ORDINARY) -> float:

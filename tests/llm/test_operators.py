@@ -75,6 +75,15 @@ def test_segments_match_brute_force():
         assert {(a, b) for a, b, _ in toxicity.maximal_segments(hits)} == best
 
 
+def test_scattered_insults_count_in_long_texts():
+    """In 100,000 words chance gives 4.5 passages like these, so each one alone shows nothing."""
+    model = toxicity.ToxicityModel({"insult": 5.0}, scale=2.0)
+    for insults, toxic in ((4, False), (1000, True)):
+        text = ("insult" + " word" * (100_000 // insults - 1) + " ") * insults
+        strength, passages = toxicity.evidence(text, model)
+        assert (strength > 20, len(passages)) == (toxic, insults if toxic else 0)
+
+
 def accuracy(scored, labels, label):
     rows = scored.where("held_out").join(labels, "doc_id").select("predicted", label).collect()
     return sum(a == b for a, b in rows) / len(rows)
