@@ -23,7 +23,7 @@ from math import exp
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from xxhash import xxh3_64_intdigest
@@ -170,10 +170,15 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
+def row_hash() -> Column:
+    """64 bits that rows share only if both id and text are equal; ids can repeat or be null."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
+
+
 def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` and ``keys``; a task gives the keys of equal sets once.
+    """``doc_id``, ``row_id``, ``n_shingles``, ``set_id`` and ``keys``; a task gives the keys of equal sets once.
 
-    ``set_id`` is a 64-bit hash of the set, null for an empty one.
+    ``row_id`` is the ``row_hash``, and ``set_id`` a 64-bit hash of the set, null for an empty one.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,17 +194,20 @@ def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     rows.append((len(hashes), known, keys(hashes, percent).view(np.int64) if new else None))
                 out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "keys"], dtype=object)
                 out.insert(0, "doc_id", part["doc_id"].astype("Int64").array)
+                out.insert(1, "row_id", part["row_id"].array)
                 yield out
 
-    return texts(docs).mapInPandas(run, "doc_id long, n_shingles long, set_id long, keys array<long>")
+    rows = texts(docs).withColumn("row_id", row_hash())
+    return rows.mapInPandas(run, "doc_id long, row_id long, n_shingles long, set_id long, keys array<long>")
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_sets: int = 4096) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every text.
+def similar_rows(docs: DataFrame, width: int = 5, percent: int = 80, block_sets: int = 4096) -> DataFrame:
+    """``doc_id``, ``row_id``, ``n_shingles``, ``component_id`` and ``chosen`` of every text.
 
     Two texts link if their shingles overlap by at least ``percent`` of their union;
-    ``component_id`` is the smallest ``doc_id`` that links lead to.  Null and blank texts
-    link with nothing.  Rows that repeat, also with one id, are equal texts.  A block of
+    ``component_id`` is the smallest ``doc_id`` that links lead to, and ``chosen`` the
+    ``row_id`` of a row with it, or of any if all ids are null.  Null and blank texts link
+    with nothing.  Rows that repeat, also with one id, are equal texts.  A block of
     more than ``block_sets`` different sets is cut into tiles: any two of its sets meet in
     one of them.
     """
@@ -219,7 +227,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_set
     remove_stored(spark, described)
     chunks = F.when(F.col("n") > block_sets, F.ceil(2 * F.col("n") / block_sets)).otherwise(1).cast("int")
     sizes = blocks.groupBy("component").agg(F.count(F.lit(1)).alias("n")).select("component", chunks.alias("chunks"))
-    first = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    # Of the row with the smallest id; the ids of a group can all be null.
+    row = F.coalesce(F.min_by("row_id", "doc_id"), F.min("row_id"))
+    first = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), row.alias("row_id"))
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda i: (i != chunk) | (F.col("chunks") == 1))
     tiles = (
@@ -227,22 +237,43 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_set
         .select("component", F.col("node").alias("set_id"), chunk.alias("chunk"), F.explode(others).alias("other"))
         .select("component", "set_id", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"))
     )
-    # Ids and tiles meet first, so that texts move twice only: to their ids, and to their tiles.
-    asked = texts(docs).join(tiles.join(first, "set_id"), "doc_id").select("component", "one", "two", "set_id", "text")
+    # Rows and tiles meet first, so that texts move twice only: to their rows, and to their tiles.
+    tile = ["component", "one", "two"]
+    asked = texts(docs).withColumn("row_id", row_hash()).join(tiles.join(first.drop("doc_id"), "set_id"), "row_id")
+    asked = asked.select(*tile, "set_id", "text").repartition(*tile).dropDuplicates([*tile, "set_id"])
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("set_id").sort_values("set_id", ignore_index=True)
+        rows = rows.sort_values("set_id", ignore_index=True)
         roots = link([shingles(text, width) for text in rows["text"]], percent)
         return pd.DataFrame({"a": rows["set_id"], "b": rows["set_id"].to_numpy()[roots]})
 
-    links = asked.groupBy("component", "one", "two").applyInPandas(match, "a long, b long").where("a != b")
+    links = asked.groupBy(*tile).applyInPandas(match, "a long, b long").where("a != b")
     groups = connected_components(links)
     grouped = first.join(groups, first["set_id"] == groups["node"], "left").select(
-        "set_id", "doc_id", F.coalesce("component", "set_id").alias("component")
+        "set_id", "doc_id", "row_id", F.coalesce("component", "set_id").alias("component")
     )
     grouped = stored(grouped, "sets")
-    least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(least, "component").select("set_id", "component_id")
-    columns = ["doc_id", "n_shingles", "component_id"]
-    alone = known.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"), row.alias("chosen"))
+    named = grouped.join(least, "component").select("set_id", "component_id", "chosen")
+    columns = ["doc_id", "row_id", "n_shingles", "component_id", "chosen"]
+    alone = known.where("n_shingles = 0").withColumns({"component_id": F.col("doc_id"), "chosen": F.col("row_id")})
     return filled.join(named, "set_id").select(columns).union(alone.select(columns))
+
+
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_sets: int = 4096) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every text, as in ``similar_rows``."""
+    return similar_rows(docs, width, percent, block_sets).select("doc_id", "n_shingles", "component_id")
+
+
+def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs``, with all columns, of each group of similar texts: one with the smallest id.
+
+    Of rows with equal id and text one stays, also if the text is blank.
+    """
+    rows = similar_rows(docs, width, percent).groupBy("row_id").agg(F.min("chosen").alias("chosen"), F.count("*").alias("n"))
+    repeated = (F.col("row_id") == F.col("chosen")).alias("repeated")
+    # Written once, as both joins must see the same choice.
+    away = stored(rows.where("row_id != chosen or n > 1").select("row_id", repeated), "copies")
+    single = docs.join(away, row_hash() == away["row_id"], "left_anti")
+    again = docs.join(away.where("repeated"), row_hash() == away["row_id"], "left_semi")
+    return single.union(again.dropDuplicates(["doc_id", "text"]))

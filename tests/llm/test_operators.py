@@ -172,6 +172,16 @@ def test_similarity_join_takes_odd_rows_and_empty_tables(odd, none):
     assert similarity_join.similar_groups(none).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    """Ids that repeat, are null, or stand for two texts."""
+    near, far, lone = (" ".join(f"{x}{i}" for i in range(60)) for x in "nfl")
+    rows = [(1, near), (1, near), (2, near + " end"), (2, far), (None, far + " end"), (None, far), (None, lone), (None, lone), (None, lone + " end")]
+    docs = spark.createDataFrame([(*row, "kept") for row in [*rows, (3, ""), (4, None)]], "doc_id long, text string, row_id string")
+    kept = similarity_join.one_of_each(docs)
+    found = sorted((r.doc_id or 0, (r.text or "")[:2], r.row_id) for r in kept.collect())
+    assert found == [(0, "l0", "kept"), (1, "n0", "kept"), (2, "f0", "kept"), (3, "", "kept"), (4, "", "kept")]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 99)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
