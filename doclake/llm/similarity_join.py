@@ -176,7 +176,7 @@ def row_hash() -> Column:
 
 
 def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``row_id``, ``n_shingles``, ``set_id`` and ``keys``; a task gives the keys of equal sets once.
+    """``doc_id``, ``row_id``, ``n_chars``, ``n_shingles``, ``set_id`` and ``keys``; a task gives the keys of equal sets once.
 
     ``row_id`` is the ``row_hash``, and ``set_id`` a 64-bit hash of the set, null for an empty one.
     """
@@ -191,25 +191,49 @@ def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     known = xxh3_64_intdigest(hashes.tobytes()) - 2**63 if len(hashes) else None
                     new = known is not None and known not in seen
                     seen.add(known)
-                    rows.append((len(hashes), known, keys(hashes, percent).view(np.int64) if new else None))
-                out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "keys"], dtype=object)
+                    rows.append((len(text), len(hashes), known, keys(hashes, percent).view(np.int64) if new else None))
+                out = pd.DataFrame(rows, columns=["n_chars", "n_shingles", "set_id", "keys"], dtype=object)
                 out.insert(0, "doc_id", part["doc_id"].astype("Int64").array)
                 out.insert(1, "row_id", part["row_id"].array)
                 yield out
 
     rows = texts(docs).withColumn("row_id", row_hash())
-    return rows.mapInPandas(run, "doc_id long, row_id long, n_shingles long, set_id long, keys array<long>")
+    schema = "doc_id long, row_id long, n_chars long, n_shingles long, set_id long, keys array<long>"
+    return rows.mapInPandas(run, schema)
 
 
-def similar_rows(docs: DataFrame, width: int = 5, percent: int = 80, block_sets: int = 4096) -> DataFrame:
+def cut(blocks: DataFrame, block_sets: int, block_chars: int) -> DataFrame:
+    """The tiles ``component``, ``one``, ``two`` of every row of ``blocks``; any two rows of a block share one.
+
+    A block over ``block_sets`` rows or ``block_chars`` characters (``n_chars``) is dealt into
+    chunks of half that on average, and each two chunks make a tile.
+    """
+    chunks = [
+        F.when(F.col(size) > most, F.ceil(2 * F.col(size) / most)).otherwise(1)
+        for size, most in (("n", block_sets), ("chars", block_chars))
+    ]
+    sizes = blocks.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_chars").alias("chars"))
+    sizes = sizes.select("component", F.least("n", F.greatest(*chunks)).cast("int").alias("chunks"))
+    chunk = F.pmod(F.xxhash64("set_id"), F.col("chunks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda i: (i != chunk) | (F.col("chunks") == 1))
+    return (
+        blocks.join(sizes, "component")
+        .select(*blocks.columns, chunk.alias("chunk"), F.explode(others).alias("other"))
+        .select(*blocks.columns, F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"))
+    )
+
+
+def similar_rows(
+    docs: DataFrame, width: int = 5, percent: int = 80, block_sets: int = 4096, block_chars: int = 1 << 26
+) -> DataFrame:
     """``doc_id``, ``row_id``, ``n_shingles``, ``component_id`` and ``chosen`` of every text.
 
     Two texts link if their shingles overlap by at least ``percent`` of their union;
     ``component_id`` is the smallest ``doc_id`` that links lead to, and ``chosen`` the
     ``row_id`` of a row with it, or of any if all ids are null.  Null and blank texts link
     with nothing.  Rows that repeat, also with one id, are equal texts.  A block of
-    more than ``block_sets`` different sets is cut into tiles: any two of its sets meet in
-    one of them.
+    more than ``block_sets`` different sets, or with texts of more than ``block_chars``
+    characters, is cut into tiles: any two of its sets meet in one of them.
     """
     spark = docs.sparkSession
     described = store(describe(docs, width, percent), "shingle-keys")
@@ -223,23 +247,15 @@ def similar_rows(docs: DataFrame, width: int = 5, percent: int = 80, block_sets:
         .select("set_id", F.min("set_id").over(shared).alias("least"))
         .where("set_id != least")
     )
-    blocks = stored(connected_components(edges), "blocks")
-    remove_stored(spark, described)
-    chunks = F.when(F.col("n") > block_sets, F.ceil(2 * F.col("n") / block_sets)).otherwise(1).cast("int")
-    sizes = blocks.groupBy("component").agg(F.count(F.lit(1)).alias("n")).select("component", chunks.alias("chunks"))
     # Of the row with the smallest id; the ids of a group can all be null.
     row = F.coalesce(F.min_by("row_id", "doc_id"), F.min("row_id"))
-    first = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), row.alias("row_id"))
-    chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda i: (i != chunk) | (F.col("chunks") == 1))
-    tiles = (
-        blocks.join(sizes, "component")
-        .select("component", F.col("node").alias("set_id"), chunk.alias("chunk"), F.explode(others).alias("other"))
-        .select("component", "set_id", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"))
-    )
+    first = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), row.alias("row_id"), F.max("n_chars").alias("n_chars"))
+    blocks = connected_components(edges).withColumnRenamed("node", "set_id").join(first.drop("doc_id"), "set_id")
+    blocks = stored(blocks, "blocks")
+    remove_stored(spark, described)
     # Rows and tiles meet first, so that texts move twice only: to their rows, and to their tiles.
     tile = ["component", "one", "two"]
-    asked = texts(docs).withColumn("row_id", row_hash()).join(tiles.join(first.drop("doc_id"), "set_id"), "row_id")
+    asked = texts(docs).withColumn("row_id", row_hash()).join(cut(blocks, block_sets, block_chars), "row_id")
     asked = asked.select(*tile, "set_id", "text").repartition(*tile).dropDuplicates([*tile, "set_id"])
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:

@@ -172,6 +172,15 @@ def test_similarity_join_takes_odd_rows_and_empty_tables(odd, none):
     assert similarity_join.similar_groups(none).count() == 0
 
 
+def test_blocks_of_long_texts_are_cut(spark):
+    blocks = spark.createDataFrame([(7, i, 1000) for i in range(60)] + [(8, i, 10) for i in range(60, 64)], "component long, set_id long, n_chars long")
+    tiles = {}
+    for r in similarity_join.cut(blocks, 4096, 20_000).collect():
+        tiles.setdefault((r.component, r.one, r.two), set()).add(r.set_id)
+    assert max(map(len, tiles.values())) <= 40 and tiles[8, 0, 0] == {60, 61, 62, 63}
+    assert {p for t in tiles.values() for p in itertools.combinations(sorted(t), 2)} >= set(itertools.combinations(range(60), 2))
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     """Ids that repeat, are null, or stand for two texts."""
     near, far, lone = (" ".join(f"{x}{i}" for i in range(60)) for x in "nfl")
