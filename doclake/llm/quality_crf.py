@@ -8,13 +8,15 @@ by line length, is the document's quality, calibrated against the labels.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from doclake.llm.common import fit_logistic, keep_texts, labelled, logistic, map_texts
+from doclake.llm.common import fit_logistic, keep_texts, labelled, logistic, map_texts, stored
 
 LETTER, CAPITAL, DIGIT, SPACE, MARK, OTHER = range(6)
 
@@ -133,24 +135,42 @@ def expected_moves(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
     return (pairs / pairs.sum((1, 2), keepdims=True)).sum(0)
 
 
-def fit_chain(chains: list[tuple[np.ndarray, int]], rounds: int = 30, decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and moves that maximise the likelihood of the lines' labels.
+def chain_slope(text: str, label: int, w: np.ndarray) -> np.ndarray:
+    """How the likelihood of one text's lines grows with the weights: observed minus expected counts.
 
-    All lines of a document carry its label.  Documents weigh alike whatever their
-    number of lines.  Adam on the full gradient: observed minus expected counts.
+    All lines carry the text's label, and texts weigh alike whatever their number of lines.
     """
-    size = N_FEATURES + 4
-    w, mean, spread = np.zeros(size), np.zeros(size), np.zeros(size)
+    x, _ = features(text)
+    slope = np.zeros(N_FEATURES + 4)
+    if len(x):
+        scores, moves = x @ w[:N_FEATURES], w[N_FEATURES:].reshape(2, 2)
+        slope[:N_FEATURES] = (label - marginals(scores, moves)) @ x / len(x)
+    if len(x) > 1:
+        seen = np.zeros((2, 2))
+        seen[label, label] = len(x) - 1
+        slope[N_FEATURES:] = (seen - expected_moves(scores, moves)).ravel() / len(x)
+    return slope
+
+
+def total_slope(sample: DataFrame, w: np.ndarray) -> np.ndarray:
+    """The sum of all texts' ``chain_slope``; every task adds up its own."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(len(w))
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"], strict=True):
+                total += chain_slope(text, label, w)
+        yield pd.DataFrame({"slope": [total]})
+
+    rows = sample.select("text", "label").mapInPandas(run, "slope array<double>").collect()
+    return np.sum([row["slope"] for row in rows], axis=0)
+
+
+def fit_chain(sample: DataFrame, texts: int, rounds: int = 30, decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and moves that maximise the likelihood of the lines' labels, by Adam on the full gradient."""
+    w, mean, spread = np.zeros((3, N_FEATURES + 4))
     for turn in range(1, rounds + 1):
-        slope = np.zeros(size)
-        for x, label in chains:
-            scores, moves = x @ w[:N_FEATURES], w[N_FEATURES:].reshape(2, 2)
-            slope[:N_FEATURES] += (label - marginals(scores, moves)) @ x / len(x)
-            if len(x) > 1:
-                seen = np.zeros((2, 2))
-                seen[label, label] = len(x) - 1
-                slope[N_FEATURES:] += (seen - expected_moves(scores, moves)).ravel() / len(x)
-        slope = slope / len(chains) - decay * w
+        slope = total_slope(sample, w) / texts - decay * w
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         w = w + 0.3 * (mean / (1 - 0.9**turn)) / (np.sqrt(spread / (1 - 0.99**turn)) + 1e-6)
     return w[:N_FEATURES], w[N_FEATURES:].reshape(2, 2)
@@ -165,41 +185,34 @@ def line_quality(text: str, model: QualityModel) -> tuple[np.ndarray, np.ndarray
 def train(docs: DataFrame, labels: DataFrame, usable, max_labelled: int = 1_500) -> QualityModel:
     """Learn from at most ``max_labelled`` labelled texts; ``usable`` is a condition on ``labels``.
 
-    Only the lines' features reach the driver: a few hundred bytes a line.
+    Tasks read the texts anew in every round, so the driver sees sums only, however many
+    lines a text has.
     """
-    sample = labelled(docs, labels, "quality", usable, max_labelled)
-
-    def rows(batches):
+    sample = stored(labelled(docs, labels, "quality", usable, max_labelled), "quality-sample")
+    sample = sample.where(F.col("text").rlike(r"\S"))
+    known = [row["label"] for row in sample.select("label").collect()]
+    if len(set(known)) < 2:
+        return QualityModel(np.zeros(N_FEATURES), np.zeros((2, 2)), *fit_logistic([], known))
+    weights, moves = fit_chain(sample, len(known))
+    model = QualityModel(weights, moves, 1.0, 0.0)
+
+    def means(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            made = [features(text) for text in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "label": batch["label"],
-                    "x": [x.astype(np.float32).tobytes() for x, _ in made],
-                    "sizes": [sizes.tobytes() for _, sizes in made],
-                }
-            )
-
-    seen = sample.mapInPandas(rows, "doc_id long, label int, x binary, sizes binary").toPandas()
-    seen = seen.sort_values(["doc_id", "label", "x"])
-    chains = [
-        (np.frombuffer(x, np.float32).reshape(-1, N_FEATURES).astype(float), int(label), np.frombuffer(sizes))
-        for x, label, sizes in zip(seen["x"], seen["label"], seen["sizes"], strict=True)
-        if x
-    ]
-    if len({label for _, label, _ in chains}) < 2:
-        return QualityModel(np.zeros(N_FEATURES), np.zeros((2, 2)), *fit_logistic([], [y for _, y, _ in chains]))
-    weights, moves = fit_chain([(x, label) for x, label, _ in chains])
-    means = [marginals(x @ weights, moves) @ sizes / sizes.sum() for x, _, sizes in chains]
-    return QualityModel(weights, moves, *fit_logistic(means, [label for _, label, _ in chains]))
+            yield pd.DataFrame({"mean": [mean_quality(*line_quality(x, model)) for x in batch["text"]], "label": batch["label"]})
+
+    seen = sample.select("text", "label").mapInPandas(means, "mean double, label int").toPandas()
+    return QualityModel(weights, moves, *fit_logistic(seen["mean"], seen["label"]))
+
+
+def mean_quality(p: np.ndarray, sizes: np.ndarray) -> float:
+    """Mean of the lines' probabilities, weighted by line length; 0 without lines."""
+    return float(p @ sizes / sizes.sum()) if len(p) else 0.0
 
 
 def quality(text: str, model: QualityModel) -> tuple[float, np.ndarray]:
     """Calibrated quality of one text, and each line's probability of being good."""
     p, sizes = line_quality(text, model)
-    mean = float(p @ sizes / sizes.sum()) if len(p) else 0.0
-    return logistic(model.slope * mean + model.intercept), p
+    return logistic(model.slope * mean_quality(p, sizes) + model.intercept), p
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -130,6 +130,16 @@ def test_forward_backward_matches_all_label_sequences():
     assert np.allclose(quality_crf.expected_moves(scores, moves), moved / total)
 
 
+def test_lines_are_learnt_from_in_tasks(spark, monkeypatch):
+    """The driver walks no lines, so their number doesn't matter to it."""
+    monkeypatch.setattr(quality_crf, "messages", None)
+    rows = [(i, "A good line of text.\nAnother one.\n" * 9 if i % 2 else "## 00 ##\n$$ 11\n" * 9) for i in range(20)]
+    marks = labels(spark, [(i, i % 2, 0, "") for i in range(20)])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = quality_crf.score(docs, quality_crf.train(docs, marks, F.lit(True))).collect()
+    assert all((r.score > 0.5) == bool(r.doc_id % 2) for r in scored)
+
+
 def test_basic_counts():
     text = "a b c a b c\n# x\n# x\n\n  \n"
     words, chars, symbols, lines, repeated = quality_rules.basic_counts(text)
