@@ -81,13 +81,12 @@ def class_shares(text: str) -> np.ndarray:
     return counts / max(counts.sum(), 1)
 
 
-def references(docs: DataFrame, common: float = 3e-3, slack: float = 1e-4) -> References:
+def references(docs: DataFrame, common: float = 3e-3) -> References:
     """Norms of every language in ``lang``, from all its texts.
 
     A word is common if it makes up at least ``common`` of the language's words, so
-    a language has at most ``1 / common`` of them.  Every task counts all its words and
-    passes on those that make up at least ``slack`` of them: a total can fall short by
-    that share at most.
+    a language has at most ``1 / common`` of them.  Tasks pass on all their counts, so the
+    totals don't depend on how the table is partitioned.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,9 +96,8 @@ def references(docs: DataFrame, common: float = 3e-3, slack: float = 1e-4) -> Re
         def rows() -> pd.DataFrame:
             made = [(lang, b"", kind, int(n)) for lang, x in classes.items() for kind, n in enumerate(x)]
             for lang, own in words.items():
-                total = sum(own.values())
-                made.append((lang, b"", ALL_WORDS, total))
-                made += [(lang, word, WORD, n) for word, n in own.items() if n >= slack * total]
+                made.append((lang, b"", ALL_WORDS, sum(own.values())))
+                made += [(lang, word, WORD, n) for word, n in own.items()]
             words.clear()
             classes.clear()
             return pd.DataFrame(made, columns=["lang", "word", "kind", "n"])

@@ -147,6 +147,14 @@ def test_basic_counts():
     assert quality_rules.divergence(np.array([1.0, 0]), np.array([0, 1.0])) == 1
 
 
+def test_common_words_are_counted_over_all_partitions(spark):
+    """One partition has the word too rarely to matter there."""
+    rows = [("en", "word " * 49_998 + "rare " * 2), ("en", "word " * 900 + "rare " * 100 + "rare " * 100)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "lang string, text string")
+    norms = quality_rules.references(docs)
+    assert norms.words[0][norms.common[0][b"rare"]] == 202 / 51_100
+
+
 def joined_by_brute_force(rows, width, percent):
     sets = []
     for _, text in rows:
