@@ -5,7 +5,7 @@ a 64-bit word and added to three cells, which keep only the number and the XOR o
 words.  Subtracting two fingerprints cell by cell cancels all common paragraphs.  A cell
 with one word left gives it away; taking that word out of its other cells uncovers
 more, until none is left.  If the cells are too few for the differences, peeling gets
-stuck and is tried again with twice as many.
+stuck and is tried again with twice as many; what resists all sizes is compared word by word.
 
 Long texts are spread over several tables by their words' hash, so the work grows with
 the length of a text.  Everything is made of column functions.
@@ -136,11 +136,12 @@ def fingerprint(words: Column) -> Column:
 
 
 def differences(first: Column, second: Column) -> Column:
-    """For each table of two texts' ``paragraphs``, the words that only one of them has.
+    """For each table of two texts' ``paragraphs``, the words that only one of them has."""
+
+    def tries(a: Column, b: Column) -> Column:
+        exact = F.struct(F.array_except(a, b).alias("first"), F.array_except(b, a).alias("second"))
+        return F.coalesce(*[peel(F.zip_with(sketch(a, *n), sketch(b, *n), less)) for n in TRIES], exact)
 
-    Null for a table that resists even the largest size.
-    """
-    tries = lambda a, b: F.coalesce(*[peel(F.zip_with(sketch(a, *n), sketch(b, *n), less)) for n in TRIES])
     return let(
         table_count(first, second), lambda count: F.zip_with(tables(first, count), tables(second, count), tries)
     )
@@ -149,14 +150,13 @@ def differences(first: Column, second: Column) -> Column:
 def likeness(first: Column, second: Column) -> Column:
     """Common share of two texts' distinct paragraphs, 0 to 1, from their fingerprints' difference.
 
-    1 if neither has any.  A table that can't be peeled counts as wholly different.
+    1 if neither has any.
     """
 
     def share(found: Column) -> Column:
         total = lambda side: F.aggregate(found, F.lit(0), lambda n, t: n + F.size(t[side]))
         common = F.size(first) - total("first")
         union = F.size(first) + total("second")
-        stuck = F.exists(found, lambda t: t.isNull())
-        return F.when(stuck, 0.0).when(union == 0, 1.0).otherwise(common / union)
+        return F.when(union == 0, 1.0).otherwise(common / union)
 
     return let(differences(first, second), share)

@@ -230,6 +230,13 @@ def test_fingerprints_recover_the_differing_paragraphs(spark):
     assert got[1].f == got[1].g and got[0].f != got[0].g
 
 
+def test_likeness_is_exact_where_no_table_can_be_peeled(spark, monkeypatch):
+    monkeypatch.setattr(fingerprint, "TRIES", ((1, 32),))
+    rows = spark.createDataFrame([("a\nb\nc\nd", "a\nb\nx\ny")], "a string, b string")
+    near = fingerprint.likeness(fingerprint.paragraphs("a"), fingerprint.paragraphs("b"))
+    assert rows.select(near).first()[0] == 2 / 6
+
+
 def test_encoding_and_decoding_equal_the_tokenizer(spark, odd, spec):
     from tokenizers import Tokenizer
 
