@@ -3,7 +3,8 @@
 Labelled pages say how often a host's pages are bad, but most hosts have few of them.
 Each host's rate is therefore shrunk towards that of its registered domain, the
 domain's towards that of its suffix, and the suffix's towards that of all pages: every
-level is a beta-binomial prior for the next.  A host is blocked when even the lower
+level is a beta-binomial prior for the next, without the pages of the name it is a prior
+for, so that no page counts twice.  A host is blocked when even the lower
 posterior bound of its rate of bad pages is too high.
 """
 
@@ -17,6 +18,13 @@ from pyspark.sql import functions as F
 
 from doclake.llm.common import stored
 
+#: Suffixes of two labels under which names are registered; all others have one label.
+LONG_SUFFIXES = (
+    *("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.za", "co.in", "co.id", "co.il"),
+    *("co.jp", "ne.jp", "or.jp", "ac.jp", "co.kr", "or.kr", "com.cn", "com.hk", "com.tw", "com.sg", "com.my", "co.th"),
+    *("com.br", "org.br", "com.ar", "com.mx", "com.co", "com.pe", "com.tr", "com.ua", "com.pl", "com.vn", "com.sa"),
+)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -67,44 +75,55 @@ def spread() -> Column:
 
 
 def shrink(children: DataFrame) -> DataFrame:
-    """Posterior mean ``rate`` and weight of each child, given its parent's rate as ``prior``."""
+    """Posterior mean ``rate``, ``weight`` and ``strength`` of each child, given its parent's rate as ``prior``."""
     strength = children.where("pages > 0").agg(spread())  # one row
     weight = F.col("pages") + F.col("strength")
     return children.crossJoin(F.broadcast(strength)).select(
         *children.columns,
         ((F.col("bad") + F.col("strength") * F.col("prior")) / weight).alias("rate"),
         weight.alias("weight"),
+        "strength",
     )
 
 
-def host_reputation(pages: DataFrame, suffix_labels: int = 2, bound: float = 1.0) -> DataFrame:
+def with_prior(children: DataFrame, parents: DataFrame, name: str) -> DataFrame:
+    """Adds ``prior``: the rate of the parent called ``name``, without the child's own pages."""
+    above = parents.select(name, *[F.col(x).alias(f"parent_{x}") for x in ("bad", "pages", "prior", "strength")])
+    others = F.col("parent_bad") - F.col("bad") + F.col("parent_strength") * F.col("parent_prior")
+    prior = others / (F.col("parent_pages") - F.col("pages") + F.col("parent_strength"))
+    return children.join(above, name).select(*children.columns, prior.alias("prior"))
+
+
+def host_reputation(pages: DataFrame, long_suffixes: Sequence[str] = LONG_SUFFIXES, bound: float = 1.0) -> DataFrame:
     """``host``, its posterior ``rate`` of bad pages and the lower bound ``surely_bad``.
 
     ``pages`` has ``host`` and ``bad``: 1 or 0 for labelled pages, null for the others.  Names
-    under a suffix of ``suffix_labels`` labels are registered ones.  ``surely_bad`` lies
-    ``bound`` standard deviations below the rate.
+    are registered under their last label, or the last two if ``long_suffixes`` has them.
+    ``surely_bad`` lies ``bound`` standard deviations below the rate.
     """
     counts = {"bad": F.coalesce(F.sum("bad"), F.lit(0)), "pages": F.count("bad")}
     counts = [c.alias(name) for name, c in counts.items()]
     sums = [F.sum(name).alias(name) for name in ("bad", "pages")]
     hosts = stored(pages.groupBy("host").agg(*counts), "hosts")
+    one, two, three = (F.substring_index("host", ".", -labels) for labels in (1, 2, 3))
+    long = two.isin(*long_suffixes)
     hosts = hosts.withColumns(
-        {
-            "domain": F.substring_index("host", ".", -(suffix_labels + 1)),
-            "suffix": F.substring_index("host", ".", -suffix_labels),
-        }
+        {"domain": F.when(long, three).otherwise(two), "suffix": F.when(long, two).otherwise(one)}
     )
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
-    everything = hosts.agg(((F.sum("bad") + 0.5) / (F.sum("pages") + 1)).alias("prior"))  # one row
-    suffixes = shrink(suffixes.crossJoin(F.broadcast(everything)))
-    domains = shrink(domains.join(suffixes.select("suffix", F.col("rate").alias("prior")), "suffix"))
-    rated = shrink(hosts.join(domains.select("domain", F.col("rate").alias("prior")), "domain"))
+    everything = hosts.agg(F.sum("bad").alias("all_bad"), F.sum("pages").alias("all_pages"))  # one row
+    others = (F.col("all_bad") - F.col("bad") + 0.5) / (F.col("all_pages") - F.col("pages") + 1)
+    suffixes = shrink(suffixes.crossJoin(F.broadcast(everything)).select("suffix", "bad", "pages", others.alias("prior")))
+    domains = shrink(with_prior(domains, F.broadcast(suffixes), "suffix"))
+    rated = shrink(with_prior(hosts, domains, "domain"))
     deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("weight") + 1))
     return rated.select("host", "rate", (F.col("rate") - bound * deviation).alias("surely_bad"))
 
 
-def judge(pages: DataFrame, rules: Sequence[Rule], limit: float = 0.35, suffix_labels: int = 2) -> DataFrame:
+def judge(
+    pages: DataFrame, rules: Sequence[Rule], limit: float = 0.35, long_suffixes: Sequence[str] = LONG_SUFFIXES
+) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``bad_rate`` of every page.
 
     ``pages`` has ``page_id``, ``url`` and ``bad`` (1, 0 or null).  The longest fitting rule
@@ -113,7 +132,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule], limit: float = 0.35, suffix_l
     host, which has no reputation and is allowed.
     """
     split = pages.select("page_id", "bad", host_of("url").alias("host"), path_of("url").alias("path"))
-    rated = host_reputation(split.where("host != ''").select("host", "bad"), suffix_labels)
+    rated = host_reputation(split.where("host != ''").select("host", "bad"), long_suffixes)
     found = split.join(rated, "host", "left").withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
     blocked = F.coalesce(F.col("surely_bad") > limit, F.lit(False))
     return found.select(

@@ -284,6 +284,15 @@ def test_url_rules_and_reputation(spark):
     assert url_reputation.judge(pages.limit(0), rules).count() == 0
 
 
+def test_names_share_the_reputation_of_their_suffix(spark):
+    rows = [(f"h{i}.{x}", int(x == "zip")) for i in range(50) for x in ("zip", "com", "co.uk") for _ in range(5)]
+    rows += [("new.zip", None), ("new.com", None), ("new.co.uk", None)]
+    found = url_reputation.host_reputation(spark.createDataFrame(rows, "host string, bad int"))
+    rates = {r.host: r.rate for r in found.collect()}
+    assert len(rates) == 153
+    assert rates["new.zip"] > 0.9 and rates["new.com"] < 0.1 and rates["new.co.uk"] < 0.1
+
+
 def test_archives_come_back_and_records_can_be_read_alone(spark, workdir):
     big = "0123456789abcdef" * (1 << 20) + "x"
     html = [None, "", "é" * 600, "é" * 600, "short", "short", "\r\n\r\nWARC/1.1\r\n" * 99, big, "\x00ÿ"]
