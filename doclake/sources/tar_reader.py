@@ -50,17 +50,32 @@ class StrictInfo(tarfile.TarInfo):
             raise tarfile.ReadError(f"damaged header: {error}") from error
 
 
-def decompressed(content: bytes) -> io.BufferedIOBase:
+class Salvaged(io.RawIOBase):
+    """A decompressed stream that hands over everything in front of a damaged place.
+
+    A decompressor's own ``read`` collects several blocks and drops them if a later one is
+    damaged or missing.  Here every call gives one block, so the error comes with the next.
+    """
+
+    def __init__(self, stream: io.BufferedIOBase) -> None:
+        self.stream = stream
+
+    def read(self, size: int = -1) -> bytes:
+        return self.stream.read1(size)
+
+
+def decompressed(content: bytes) -> io.IOBase:
     """The tar stream.  Joined streams are read as one, and checksums are verified at their end."""
-    readers = {"gzip": gzip.GzipFile, "bzip2": bz2.BZ2File, "xz": lzma.LZMAFile}
     codec, raw = compression_of(content), io.BytesIO(content)
+    if codec == "gzip":
+        return Salvaged(gzip.GzipFile(fileobj=raw))
     if codec == "none":
         return raw
-    return readers[codec](fileobj=raw) if codec == "gzip" else readers[codec](raw)
+    return Salvaged({"bzip2": bz2.BZ2File, "xz": lzma.LZMAFile}[codec](raw))
 
 
-def open_tar(stream: io.BufferedIOBase) -> tarfile.TarFile:
-    return tarfile.open(fileobj=stream, mode="r|", tarinfo=StrictInfo)
+def open_tar(stream: io.IOBase) -> tarfile.TarFile:
+    return tarfile.open(fileobj=stream, mode="r|", tarinfo=StrictInfo, bufsize=1 << 17)
 
 
 def printable(name: str) -> str:

@@ -261,3 +261,34 @@ def test_a_newer_delivery_without_members_removes_the_older_rows(spark, workdir)
     assert delivered_bronze(spark, f"{workdir}/t").count() == 2
     upsert_deliveries(spark, delivery(2, []), f"{workdir}/t")
     assert delivered_bronze(spark, f"{workdir}/t").count() == 0
+
+
+def read_with_tarfile(content):
+    """Names of the members that ``tarfile`` reads completely, one after the other."""
+    names = []
+    try:
+        with tarfile.open(fileobj=io.BytesIO(content), mode="r:*") as tar:
+            for info in tar:
+                if len(tar.extractfile(info).read()) == info.size:
+                    names.append(info.name)
+    except (tarfile.TarError, EOFError, OSError, lzma.LZMAError):
+        pass
+    return names
+
+
+@pytest.mark.parametrize("codec", ["gz", "bz2", "xz"])
+def test_cut_archives_keep_every_complete_member(codec):
+    import random
+
+    from doclake.sources.tar_reader import iter_members
+
+    chance = random.Random(7)
+    sizes = [chance.choice([0, 700, 9_000, 150_000, 400_000]) for _ in range(12)]
+    content = make_tar([(f"m{i}.xml", chance.randbytes(size)) for i, size in enumerate(sizes)], codec)
+    most = 0
+    for cut in range(0, len(content), len(content) // 40):
+        got = [x[0] for x in iter_members(content[:cut], with_data=False)]
+        assert got[-1] is None
+        assert got[:-1] == read_with_tarfile(content[:cut]), cut
+        most = max(most, len(got) - 1)
+    assert most >= 6
