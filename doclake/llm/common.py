@@ -15,10 +15,16 @@ from doclake.sources.tables import new_work_dir
 _stored: list[tuple[SparkSession, str]] = []
 
 
+def reserve(spark: SparkSession, name: str) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that is removed when the Python process ends."""
+    path = new_work_dir(spark, name)
+    _stored.append((spark, path))
+    return path
+
+
 def store(df: DataFrame, name: str) -> str:
     """Write ``df`` as Parquet to a new folder under ``spark.checkpoint.dir``; returns the folder."""
-    path = new_work_dir(df.sparkSession, name)
-    _stored.append((df.sparkSession, path))
+    path = reserve(df.sparkSession, name)
     df.write.parquet(path)
     return path
 

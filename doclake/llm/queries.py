@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doclake.llm import bpe, language_id, packing, quality_crf, quality_rules, similarity_join, toxicity, url_reputation, warc
+from doclake.llm import bpe, language_id, length_buckets, packing, quality_crf, quality_rules, similarity_join, toxicity, url_reputation, warc
 from doclake.llm.common import held_out
 from doclake.llm.url_reputation import Rule
 from doclake.sources.tables import new_work_dir, read_table
@@ -20,6 +20,7 @@ THRESHOLD = 0.3
 TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 4096
 END_ID = 1
+BUCKET_END_ID = 2
 URL_RULES = (
     Rule("allow", "org"),
     Rule("block", "example.org", "/es/"),
@@ -96,6 +97,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     )
 
 
+def length_bucketed(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents, each with an end token, as sequences of power-of-two lengths up to 4096."""
+    docs, spec = read_table(spark, tables_dir, "documents"), tokenizer_spec(tokenizer_dir)
+    cut = length_buckets.sequences(docs, spec, CAPACITY, BUCKET_END_ID)
+    return cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on every page's URL.
 
