@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 ROOT_TAG = "questel-patent-document"
 
 # Elements whose text is read; any markup inside them belongs to that text.
-TEXT_ELEMENTS = ("invention-title", "p", "title")
+TEXT_ELEMENTS = ("invention-title", "p", "title", "name")
 
 CORRUPT_FIELD = "_corrupt_record"
 
@@ -47,6 +47,15 @@ GRANT_DATE_TYPE = T.StructType(
     ]
 )
 
+
+def _repeated(*path: str) -> T.StructType:
+    """Elements below one another, each of which may repeat; the last one is text."""
+    inner = T.StringType() if len(path) == 1 else _repeated(*path[1:])
+    return T.StructType([T.StructField(path[0], T.ArrayType(inner))])
+
+
+PARTIES_TYPE = _repeated("applicants", "applicant", "name")
+
 # Only the paths the jobs read are declared: from_xml keeps its whole schema, so a
 # narrow schema is what prunes parsing work.  Repeated elements are always arrays
 # (a single element then parses as a one-item array); dates and ids stay strings.
@@ -60,6 +69,7 @@ DOCUMENT_SCHEMA = T.StructType(
                 [
                     T.StructField("invention-title", T.ArrayType(TITLE_TYPE)),
                     T.StructField("dates-of-public-availability", GRANT_DATE_TYPE),
+                    T.StructField("parties", T.ArrayType(PARTIES_TYPE)),
                 ]
             ),
         ),

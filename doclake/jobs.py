@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doclake.operators import applicants as AP
 from doclake.operators import archives as AR
 from doclake.operators import documents as D
 from doclake.operators import manifest as M
@@ -25,6 +26,7 @@ from doclake.operators import words as W
 from doclake.plans import bronze as B
 from doclake.plans import export as E
 from doclake.plans import incremental as INC
+from doclake.plans import redelivery as R
 from doclake.plans import silver as S
 from doclake.sources import archives as A
 from doclake.sources import tables
@@ -57,6 +59,22 @@ def shared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.publish_view(parsed(spark, tables_dir), "documents")
 
 
+def publish_current_documents(spark: SparkSession, tables_dir: str) -> str:
+    """Parse the current version of every document once and share the result; returns the view's name.
+
+    Every session of the application reads it by that name, without parsing again.
+    """
+    latest = D.parse(V.latest_document_version(bronze(spark, tables_dir)).drop("versions"))
+    found = latest.where("is_document").withColumn("applicants", D.applicants())
+    tables.publish_view(tables.materialize(Q.qualify(found, keep=("applicants",))), "current_documents")
+    return "global_temp.current_documents"
+
+
+def current_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows of the current version of every document."""
+    return Q.qualify(D.parse(V.latest_document_version(bronze(spark, tables_dir)).drop("versions")))
+
+
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows of the bronze table, computed without writing."""
     return S.silver_rows(bronze(spark, tables_dir))
@@ -69,9 +87,9 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.ingest(spark, archives(spark, tables_dir))
 
 
-def archive_folder_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Expand the archive files that lie in a folder and append their members to ``l_bronze.raw_data``."""
-    return B.ingest(spark, A.read_archive_files(spark, tables_dir), rebalance=True)
+    return B.ingest_folder(spark, folder)
 
 
 def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,6 +137,28 @@ def redelivered_archive_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     return B.delivered_bronze(spark, location)
 
 
+def redelivery_to_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carry every archive, one after the other as they landed, through bronze, silver and the search export."""
+    location = tables.new_work_dir(spark, "carried")
+    files = archives(spark, tables_dir)
+    landed = files.select("path", "modification_time").orderBy("modification_time", "path")
+    for row in landed.toLocalIterator():
+        R.carry_deliveries(spark, files.where(F.col("path") == row["path"]), location)
+    return R.read_export(spark, location).select("doc_id", "title", "abstract", "publication_year", "json")
+
+
+def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill all layers from the archives, then count every archive's members in each stored layer."""
+    files = archives(spark, tables_dir)
+    loaded = B.ingest(spark, files)
+    S.write_silver(spark, loaded)
+    folder = tables.warehouse_path(spark, "exports", "search")
+    E.write_export(E.export_rows(spark.table(S.QUALIFIED_TABLE)), folder)
+    return AR.reconcile(
+        files, loaded, spark.table(S.QUALIFIED_TABLE), spark.table(S.REJECTED_TABLE), E.read_export(spark, folder)
+    )
+
+
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column counts of the three input tables."""
     names = ("patent_archives", "bronze_documents", "manifest_lines")
@@ -257,6 +297,18 @@ def latest_document_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.latest_document_version(bronze(spark, tables_dir))
 
 
+def document_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each document with the deliveries between which it was current."""
+    rows = V.delivered_versions(bronze(spark, tables_dir))
+    parsed_rows = D.parse(rows.withColumn("digest", F.sha2("xml_value", 256)))
+    return V.version_history(Q.qualify(parsed_rows, keep=("delivery", "digest")))
+
+
+def applicant_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patent portfolio of each applicant, built from the shared view of the current documents."""
+    return AP.portfolios(spark.newSession().table(publish_current_documents(spark, tables_dir)))
+
+
 def member_name_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member names that break the ``batch<k>/<CC><yyyy><MM><7 digits>.xml`` scheme."""
     return V.member_name_audit(bronze(spark, tables_dir))
@@ -307,6 +359,11 @@ def top_words_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.top_words_by_region(silver(spark, tables_dir))
 
 
+def word_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share, growth and first appearance of each abstract word by publication year."""
+    return W.word_trends(current_silver(spark, tables_dir))
+
+
 def title_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts of the selected titles of qualified documents."""
     return W.title_word_frequencies(silver(spark, tables_dir))

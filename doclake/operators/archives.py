@@ -94,6 +94,35 @@ def latest_deliveries(inventory: DataFrame) -> DataFrame:
     return best.select("archive_name", F.col("d.path").alias("path"))
 
 
+def reconcile(archives: DataFrame, bronze: DataFrame, qualified: DataFrame, rejected: DataFrame,
+              exported: DataFrame) -> DataFrame:
+    """Every archive's members counted in each layer on its own, to show where a load lost or doubled some.
+
+    ``members`` and ``errors`` come from the archive files, all else from what the layers hold.
+    ``exported`` has ``doc_id``, which starts with the archive's path and ``#``.  An archive without members
+    has zeros; rows of archives that aren't in ``archives`` show up too, without members.  Counts
+    are summed before they are shuffled, so an archive with very many members does no harm.
+    """
+    files = expand_raw(archives, with_data=False).groupBy(rewrite_path(F.col("path")).alias("file_path")).agg(
+        F.count_if(F.col("record") == "member").alias("members"), F.count_if(F.col("record") == "error").alias("errors")
+    )
+    names = bronze.groupBy("file_path", "filename").agg(F.count(F.lit(1)).alias("rows"))
+    counted = [
+        names.groupBy("file_path").agg(F.sum("rows").alias("bronze_rows"), F.count(F.lit(1)).alias("distinct_names")),
+        qualified.groupBy("file_path").agg(F.count(F.lit(1)).alias("qualified")),
+        rejected.groupBy("file_path").agg(F.count(F.lit(1)).alias("rejected")),
+        exported.groupBy(F.regexp_extract("doc_id", "(?s)^(.*?)#", 1).alias("file_path")).agg(F.count(F.lit(1)).alias("exported")),
+    ]
+    for layer in counted:
+        files = files.join(layer, "file_path", "full")
+    balanced = (
+        (F.col("bronze_rows") == F.col("members") + F.col("errors"))
+        & (F.col("distinct_names") == F.col("qualified") + F.col("rejected"))
+        & (F.col("exported") == F.col("qualified"))
+    )
+    return files.na.fill(0).withColumn("balanced", balanced)
+
+
 # -- DuckDB SQL stating the expected result, over ``patent_archives`` and ``bronze_documents``.
 
 DELIVERY_LAG_SQL = r"""

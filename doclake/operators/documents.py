@@ -79,6 +79,14 @@ def grant_date(doc: Column | None = None) -> Column:
     return clean_text(date)
 
 
+def applicants(doc: Column | None = None) -> Column:
+    """Texts of all applicant names in document order; an empty array without any."""
+    parties = _doc(doc)["bibliographic-data"]["parties"]
+    applicant = F.flatten(F.flatten(parties["applicants"])["applicant"])
+    names = F.transform(F.flatten(applicant["name"]), clean_text)
+    return F.coalesce(F.filter(names, lambda name: name.isNotNull()), F.array().cast("array<string>"))
+
+
 def headings(doc: Column | None = None) -> Column:
     return _doc(doc)["description"]["heading"]
 

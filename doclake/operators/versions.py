@@ -6,7 +6,7 @@ Each aggregate first collapses exact copies with a grouped partial aggregation
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doclake.functions.dates import delivery_week
@@ -59,6 +59,37 @@ def latest_document_version(bronze: DataFrame) -> DataFrame:
     return winners.select("filename", "w.file_path", "w.xml_value", "versions")
 
 
+def delivered_versions(bronze: DataFrame) -> DataFrame:
+    """The member that counts for each ``filename`` and ``delivery``: greatest path, then greatest value."""
+    members = readable_members(bronze).withColumn("delivery", delivery_rank(F.col("file_path")))
+    best = members.groupBy("filename", "delivery").agg(F.max(F.struct("file_path", "xml_value")).alias("w"))
+    return best.select("filename", "delivery", "w.file_path", "w.xml_value")
+
+
+def version_history(silver: DataFrame) -> DataFrame:
+    """Versions of each ``filename`` with the deliveries between which they were current.
+
+    ``silver`` has a row for each ``filename`` and ``delivery`` with the ``digest`` of its content.  A delivery
+    whose content equals the one before adds nothing; any other starts a version, also
+    when it goes back to older content.  Documents themselves aren't sorted, only their digests.
+    """
+    by_delivery = Window.partitionBy("filename").orderBy("delivery")
+    starts = silver.withColumn("before", F.lag("digest").over(by_delivery)).where(~F.col("before").eqNullSafe(F.col("digest")))
+    week = F.format_string("%04dwk%02d", F.floor(F.col("delivery") / 100), F.col("delivery") % 100)
+    versions = starts.withColumn("from_delivery", F.when(F.col("delivery") >= 0, week))
+    return versions.select(
+        "filename",
+        F.row_number().over(by_delivery).cast("int").alias("version"),
+        "from_delivery",
+        F.lead("from_delivery").over(by_delivery).alias("to_delivery"),
+        F.lead("delivery").over(by_delivery).isNull().alias("is_current"),
+        "file_path",
+        "title",
+        "publication_year",
+        "is_qualified",
+    )
+
+
 def duplicate_member_conflicts(bronze: DataFrame) -> DataFrame:
     """Filenames that occur with two or more distinct XML values."""
     rows = bronze.where(F.col("xml_value").isNotNull() & (F.col("filename") != "Error"))

@@ -82,6 +82,35 @@ def word_frequencies_by_language(abstracts: DataFrame) -> DataFrame:
     return count_words(words, by=("lang",))
 
 
+def word_trends(silver: DataFrame, stop_words=None) -> DataFrame:
+    """In what share of each year's qualified abstracts a word occurs, and how that changes.
+
+    ``growth`` compares with the calendar year just before; it is null if the word or any document is missing
+    there.  ``is_new`` marks the first year of a word.  Documents without a publication year don't
+    count; those without words count among their year's documents.
+    """
+    dated = silver.where(F.col("is_qualified") & F.col("publication_year").isNotNull())
+    words = content_words(dated, stop_words=stop_words, keep=("publication_year",))
+    counts = words.select("publication_year", F.explode(F.array_distinct("words")).alias("word"))
+    counts = counts.groupBy("publication_year", "word").agg(F.count(F.lit(1)).alias("docs"))
+    years = words.groupBy("publication_year").agg(F.count(F.lit(1)).alias("year_docs"))
+    shares = materialize(counts.join(years, "publication_year").withColumn("share", F.col("docs") / F.col("year_docs")))
+    before = shares.select((F.col("publication_year") + 1).alias("publication_year"), "word", F.col("share").alias("before"))
+    first = shares.groupBy("word").agg(F.min("publication_year").alias("first_year"))
+    return (
+        shares.join(before, ["publication_year", "word"], "left")
+        .join(first, "word")
+        .select(
+            "publication_year",
+            "word",
+            "docs",
+            "share",
+            (F.col("share") / F.col("before")).alias("growth"),
+            (F.col("publication_year") == F.col("first_year")).alias("is_new"),
+        )
+    )
+
+
 def title_word_frequencies(silver: DataFrame, stop_words=None) -> DataFrame:
     """Word counts over the selected titles of qualified rows, stop words removed."""
     return count_words(content_words(silver, text="title", stop_words=stop_words))

@@ -17,14 +17,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doclake.operators.archives import latest_deliveries
 from doclake.plans import storage
 from doclake.sources import tables
-from doclake.sources.archives import BRONZE_COLUMNS, expand_archives, rewrite_path
+from doclake.sources.archives import BRONZE_COLUMNS, expand_archives, read_archive_files, rewrite_path
 from doclake.sources.tables import materialize
 
 BRONZE_TABLE = f"{tables.BRONZE_DB}.raw_data"
@@ -40,15 +40,16 @@ LOG_SCHEMA = T.StructType(
 
 def ingest(spark: SparkSession, archives: DataFrame, table: str = BRONZE_TABLE, fmt: str = "parquet",
            load_id: str | None = None, buckets: int | None = None, spread: int = 8,
-           rebalance: bool = False) -> DataFrame:
+           parts: int | None = None) -> DataFrame:
     """Expand all archives and append them to ``table``; returns this load's rows.
 
     The table is partitioned by ``load_id``, so reading one load back (or
     dropping a bad one) touches only that load's files.  With ``buckets`` the
     rows are also bucketed by ``(file_path, filename)``: the load pays one
     shuffle, and every later silver build groups by that key without one.  A
-    table keeps the bucketing it was created with.  ``rebalance`` spreads the
-    members over files of even size, for loads with a few very large archives.
+    table keeps the bucketing it was created with.  ``parts`` deals the members of
+    every archive evenly over so many files, so that the steps that follow don't
+    depend on how large the archives were.
     """
     load_id = load_id or uuid.uuid4().hex
     tables.ensure_namespaces(spark, table.split(".")[0])
@@ -69,11 +70,24 @@ def ingest(spark: SparkSession, archives: DataFrame, table: str = BRONZE_TABLE,
             .saveAsTable(table)
         )
     else:
-        rows = rows.hint("rebalance") if rebalance else rows
+        rows = tables.rebalance(rows, parts) if parts else rows
         tables.append_table(rows, table, fmt, partition_by=("load_id",))
     return spark.table(table).where(F.col("load_id") == load_id).select(*BRONZE_COLUMNS)
 
 
+def ingest_folder(spark: SparkSession, folder: str, table: str = BRONZE_TABLE, least_parts: int = 10,
+                  part_bytes: int = 64 << 20) -> DataFrame:
+    """Expand all archive files of a folder and append their members to ``table``.
+
+    A file's bytes tell its compression, whatever its name.  Every file that cannot be read to
+    its end gives an error row, also one without a byte.  Members are written in parts of about
+    ``part_bytes`` of packed archive each, at least ``least_parts``.
+    """
+    files = read_archive_files(spark, folder)
+    packed = files.agg(F.sum("length")).first()[0] or 0
+    return ingest(spark, files, table, parts=max(least_parts, -(-packed // part_bytes)))
+
+
 def _chunked(pending: DataFrame, chunk_archives: int) -> tuple[DataFrame, int]:
     """Spread pending archives over chunks of about ``chunk_archives`` by path hash.
 
@@ -120,48 +134,73 @@ def bronze_of(spark: SparkSession, table: str, archives: DataFrame) -> DataFrame
     return stored.join(wanted, "archive", "left_semi").select(*BRONZE_COLUMNS)
 
 
-DELIVERY_SCHEMA = T.StructType(
-    [
-        T.StructField("archive_name", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("modification_time", T.TimestampType()),
-    ]
-)
+DELIVERY_SCHEMA = "archive_name string, path string, modification_time timestamp"
+
+
+def archive_name(path: Column) -> Column:
+    """Last segment of a path: the name under which an archive is delivered again."""
+    return F.substring_index(path, "/", -1)
+
+
+def newer_deliveries(spark: SparkSession, archives: DataFrame, location: str) -> DataFrame:
+    """The deliveries among ``archives`` that replace what has counted so far: one for each name.
+
+    A delivery counts if none of its name landed later (ties: greater path).
+    """
+    current = current_deliveries(spark, location).select("archive_name", F.struct("modification_time", "path").alias("now"))
+    inventory = archives.select("path", "modification_time")
+    found = latest_deliveries(inventory).join(inventory.distinct(), "path").join(current, "archive_name", "left")
+    newer = F.col("now").isNull() | (F.struct("modification_time", "path") > F.col("now"))
+    return materialize(found.where(newer).select("archive_name", "path", "modification_time"))
+
+
+def current_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    """The delivery that counts for each archive name, of those that were loaded to ``location``."""
+    log = storage.read_or_empty(spark, f"{location}/deliveries", DELIVERY_SCHEMA)
+    best = log.groupBy("archive_name").agg(F.max(F.struct("modification_time", "path")).alias("d"))
+    return best.select("archive_name", "d.path", "d.modification_time")
+
+
+def of_current_deliveries(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
+    """The ``rows`` whose ``file_path`` is the delivery that counts.
+
+    A delivery without any rows replaces no partition, so those of the one before can still lie there.
+    """
+    return of_deliveries(rows, current_deliveries(spark, location))
+
+
+def of_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The ``rows`` that came with one of the ``deliveries``."""
+    paths = deliveries.select("archive_name", rewrite_path(F.col("path")).alias("file_path"))
+    return rows.join(paths, ["archive_name", "file_path"], "left_semi")
+
+
+def load_deliveries(spark: SparkSession, archives: DataFrame, newer: DataFrame, location: str) -> None:
+    """Replace the bronze rows of each archive name in ``newer`` by those of its new delivery."""
+    # The paths of one load, as a filter with which the scan skips the other archives' bytes.
+    paths = [row["path"] for row in newer.select("path").collect()]
+    rows = expand_archives(archives.where(F.col("path").isin(paths)).dropDuplicates(["path"]))
+    storage.replace_partitions(rows.withColumn("archive_name", archive_name(F.col("file_path"))), f"{location}/bronze", "archive_name")
 
 
 def upsert_deliveries(spark: SparkSession, archives: DataFrame, location: str) -> None:
     """Load a batch of deliveries; per archive name the newest delivery wins.
 
-    Newer means later ``modification_time``, then greater path.  Only names whose
-    winner changes are expanded and their partitions replaced, so loading any
-    batch again, or older deliveries later, changes nothing.
+    Only names whose delivery changes are expanded and their partitions replaced, so loading any
+    batch again, or older deliveries later, changes nothing.  A stopped load is repeated.
     """
-    table = f"{location}/bronze"
-    log_path = f"{location}/deliveries"
-    inventory = archives.select("path", "modification_time")
-    best_new = latest_deliveries(inventory).join(inventory, "path")
-    current = storage.read_or_empty(spark, log_path, DELIVERY_SCHEMA)
-    cur = current.groupBy("archive_name").agg(F.max(F.struct("modification_time", "path")).alias("cur"))
-    newer = materialize(
-        best_new.join(cur, "archive_name", "left")
-        .where(F.col("cur").isNull() | (F.struct("modification_time", "path") > F.col("cur")))
-        .select("archive_name", "path", "modification_time")
-    )
-    winners = newer.select("archive_name", "path")
-    if winners.isEmpty():
+    newer = newer_deliveries(spark, archives, location)
+    if newer.isEmpty():
         return
-    batch = archives.join(winners, "path")
-    rows = expand_archives(batch.select("path", "content")).join(
-        winners.select(rewrite_path(F.col("path")).alias("file_path"), "archive_name"), "file_path"
-    )
-    # A row without values for every name, so that an archive without members replaces the one before.
-    nothing = [F.lit(None).cast("string").alias(c) for c in BRONZE_COLUMNS]
-    rows = rows.select("archive_name", *BRONZE_COLUMNS).union(winners.select("archive_name", *nothing))
-    storage.replace_partitions(rows, table, "archive_name")
-    storage.append(newer, log_path)
+    load_deliveries(spark, archives, newer, location)
+    storage.append(newer, f"{location}/deliveries")
+
+
+def stored_bronze(spark: SparkSession, location: str) -> DataFrame:
+    schema = ", ".join(f"{c} string" for c in ("archive_name", *BRONZE_COLUMNS))
+    return storage.read_or_empty(spark, f"{location}/bronze", schema).select("archive_name", *BRONZE_COLUMNS)
 
 
 def delivered_bronze(spark: SparkSession, location: str) -> DataFrame:
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("archive_name", *BRONZE_COLUMNS)])
-    rows = storage.read_or_empty(spark, f"{location}/bronze", schema).select("archive_name", *BRONZE_COLUMNS)
-    return rows.where(F.col("filename").isNotNull())
+    """Bronze rows of the deliveries that count."""
+    return of_current_deliveries(spark, stored_bronze(spark, location), location).select("archive_name", *BRONZE_COLUMNS)

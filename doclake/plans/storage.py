@@ -30,7 +30,7 @@ def remove_path(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of ``schema`` before its first write."""
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)

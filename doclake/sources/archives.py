@@ -31,14 +31,26 @@ UNDECODABLE = "undecodable"
 def read_archive_files(spark: SparkSession, location: str, glob: str | None = None) -> DataFrame:
     """Binary scan of a folder of archives: ``path, modification_time, length, content``.
 
-    ``binaryFile`` skips empty and ``_``-prefixed files and cannot load a single
-    file above 2 GiB; the columns are renamed to the layout of the archive table.
+    ``binaryFile`` skips ``_``-prefixed files and cannot load a single file above 2 GiB.  It
+    also skips files without a byte, so these are taken from Spark's own listing of the
+    folder, without a ``modification_time``.  The columns have the layout of the archive table.
     """
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(location).select(
-        "path", F.col("modificationTime").alias("modification_time"), "length", "content"
+    files = reader.load(location)
+    found = files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    hadoop_path, uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    listed = [(hadoop_path(uri(file)).toString(),) for file in files.inputFiles()]
+    # Path, time and length are read without the bytes.
+    empty = spark.createDataFrame(listed, "path string").join(found.select("path"), "path", "left_anti")
+    return found.unionByName(
+        empty.select(
+            "path",
+            F.lit(None).cast("timestamp").alias("modification_time"),
+            F.lit(0).cast("long").alias("length"),
+            F.lit(b"").alias("content"),
+        )
     )
 
 
