@@ -12,14 +12,18 @@ their smallest hashes, of which linked sets share one.
 *Trees.*  In a block, sets are the leaves of a tree whose nodes hold the OR of their
 token bitmaps and their range of sizes.  Two nodes are descended into together only if the
 overlap that bitmaps and sizes allow could link a pair below them, and only if that
-would join two components.  What is left is compared exactly.
+would join two components.
+
+*Texts.*  Trees are first searched with stored bitmaps alone, which are much smaller than
+texts.  Only texts that may still have a partner are moved, in the smaller blocks that this
+leaves, and compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from math import exp
+from math import ceil, exp, log2
 
 import numpy as np
 import pandas as pd
@@ -33,6 +37,9 @@ from doclake.llm.components import connected_components
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 FAN = 16
+MOST_BITS = 1 << 17
+#: Rows up to which the wanted texts are sent to all tasks, at about 40 bytes each; more are joined by a shuffle.
+SENT_ROWS = 500_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -102,19 +109,28 @@ def keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def bits_for(size: int) -> int:
+    """Length of a set's bitmap, a power of two: at least two bits for each shingle, up to a limit."""
+    return min(max(256, 1 << int(2 * size - 1).bit_length()), MOST_BITS)
+
+
+def bitmap(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """A bit for the last digits of every hash."""
+    row = np.zeros(bits, bool)
+    row[(hashes & np.uint64(bits - 1)).astype(np.int64)] = True
+    return np.packbits(row, bitorder="little").view(np.uint64)
+
+
+def folded(signs: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps as rows, brought to the length of the shortest by laying their parts over one another."""
+    width = min(map(len, signs))
+    return np.stack([np.bitwise_or.reduce(sign.reshape(-1, width), axis=0) for sign in signs])
+
+
 class SignatureTree:
     """Levels of nodes over sets ordered by size; ``levels[0]`` are the sets themselves."""
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
-        sizes = np.array([len(x) for x in sets])
-        bits = 64 << max(0, int(4 * sizes.max() - 1).bit_length() - 6)
-        bits = min(bits, 1 << 14)
-        signs = np.zeros((len(sets), bits // 8), np.uint8)
-        for i, hashes in enumerate(sets):
-            row = np.zeros(bits, bool)
-            row[(hashes & np.uint64(bits - 1)).astype(np.int64)] = True
-            signs[i] = np.packbits(row)
-        signs = signs.view(np.uint64)
+    def __init__(self, signs: np.ndarray, sizes: np.ndarray) -> None:
         # Shingles that share a bit with another one of their set add to the possible overlap.
         shared = sizes - np.bitwise_count(signs).sum(1)
         self.levels = [(signs, sizes, sizes, shared)]
@@ -140,15 +156,15 @@ class SignatureTree:
         return 100 * most >= percent * union
 
 
-def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def components(signs: np.ndarray, sizes: np.ndarray, percent: int, linked: Callable[[int, int], bool]) -> np.ndarray:
     """The component of each set, as the position of one of its sets.
 
-    Links inside a component that is already known aren't looked for.
+    ``linked`` is asked about pairs that bitmaps and sizes allow, but not inside a component that is
+    already known.
     """
-    order = np.array(sorted(range(len(sets)), key=lambda i: (len(sets[i]), sets[i][:1].tolist())))
-    ordered = [sets[i] for i in order]
-    tree = SignatureTree(ordered)
-    root = np.arange(len(sets))
+    order = np.argsort(sizes, kind="stable")
+    tree = SignatureTree(signs[order], sizes[order])
+    root = np.arange(len(sizes))
     todo = [(len(tree.levels) - 1, 0, 0)]
     while todo:
         level, a, b = todo.pop()
@@ -160,23 +176,33 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
             one, other = (slice(x * FAN, min((x + 1) * FAN, len(tree.levels[level - 1][0]))) for x in (a, b))
             found = np.argwhere(tree.possible(level - 1, one, other, percent)) + [one.start, other.start]
             todo += [(level - 1, i, j) for i, j in found.tolist() if i <= j and (level > 1 or i < j)]
-        elif root[a] != root[b]:
-            x, y = ordered[a], ordered[b]
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            if 100 * common >= percent * (len(x) + len(y) - common):
-                root[root == root[b]] = root[a]
-    out = np.empty(len(sets), np.int64)
+        elif root[a] != root[b] and linked(order[a], order[b]):
+            root[root == root[b]] = root[a]
+    out = np.empty(len(sizes), np.int64)
     out[order] = order[root]
     return out
 
 
+def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """The component of each set of hashes, compared exactly."""
+
+    def linked(a: int, b: int) -> bool:
+        common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+        return 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)
+
+    sizes = np.array([len(x) for x in sets])
+    return components(np.stack([bitmap(x, bits_for(sizes.max())) for x in sets]), sizes, percent, linked)
+
+
 def row_hash() -> Column:
     """64 bits that rows share only if both id and text are equal; ids can repeat or be null."""
     return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
 
 
 def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``row_id``, ``n_chars``, ``n_shingles``, ``set_id`` and ``keys``; a task gives the keys of equal sets once.
+    """``doc_id``, ``row_id``, ``n_chars``, ``n_shingles``, ``set_id``, ``signs`` and ``keys``.
+
+    A task gives the bitmap and the keys of equal sets once.
 
     ``row_id`` is the ``row_hash``, and ``set_id`` a 64-bit hash of the set, null for an empty one.
     """
@@ -191,14 +217,15 @@ def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     known = xxh3_64_intdigest(hashes.tobytes()) - 2**63 if len(hashes) else None
                     new = known is not None and known not in seen
                     seen.add(known)
-                    rows.append((len(text), len(hashes), known, keys(hashes, percent).view(np.int64) if new else None))
-                out = pd.DataFrame(rows, columns=["n_chars", "n_shingles", "set_id", "keys"], dtype=object)
+                    own = (bitmap(hashes, bits_for(len(hashes))).tobytes(), keys(hashes, percent).view(np.int64)) if new else (None, None)
+                    rows.append((len(text), len(hashes), known, *own))
+                out = pd.DataFrame(rows, columns=["n_chars", "n_shingles", "set_id", "signs", "keys"], dtype=object)
                 out.insert(0, "doc_id", part["doc_id"].astype("Int64").array)
                 out.insert(1, "row_id", part["row_id"].array)
                 yield out
 
     rows = texts(docs).withColumn("row_id", row_hash())
-    schema = "doc_id long, row_id long, n_chars long, n_shingles long, set_id long, keys array<long>"
+    schema = "doc_id long, row_id long, n_chars long, n_shingles long, set_id long, signs binary, keys array<long>"
     return rows.mapInPandas(run, schema)
 
 
@@ -223,6 +250,28 @@ def cut(blocks: DataFrame, block_sets: int, block_chars: int) -> DataFrame:
     )
 
 
+def possible_links(blocks: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Edges ``a``, ``b`` that connect at least all sets which may be linked by their bitmaps and sizes.
+
+    ``blocks`` has ``component``, ``set_id``, ``n_shingles`` and ``signs``.  Linked sets differ in size by less than
+    ``percent``, and so in the length of their bitmaps by a few halvings (one from 50 on).  Every set is
+    compared at its own length and at these shorter ones.
+    """
+    size, halvings = F.octet_length("signs"), max(1, ceil(log2(100 / percent)))
+    lengths = F.explode(F.array(*[F.shiftright(size, i) for i in range(halvings + 1)]))
+    at_sizes = blocks.select("set_id", "n_shingles", "signs", size.alias("n_chars"), "component", lengths.alias("at"))
+    tile = ["component", "one", "two"]
+    tiles = cut(at_sizes.withColumn("component", F.xxhash64("component", "at")).drop("at"), block_sets, 1 << 26)
+
+    def match(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("set_id", ignore_index=True)
+        signs = folded([np.frombuffer(x, np.uint64) for x in rows["signs"]])
+        roots = components(signs, rows["n_shingles"].to_numpy(np.int64), percent, lambda a, b: True)
+        return pd.DataFrame({"a": rows["set_id"], "b": rows["set_id"].to_numpy()[roots]})
+
+    return tiles.groupBy(*tile).applyInPandas(match, "a long, b long").where("a != b")
+
+
 def similar_rows(
     docs: DataFrame, width: int = 5, percent: int = 80, block_sets: int = 4096, block_chars: int = 1 << 26
 ) -> DataFrame:
@@ -238,7 +287,7 @@ def similar_rows(
     spark = docs.sparkSession
     described = store(describe(docs, width, percent), "shingle-keys")
     announced = spark.read.parquet(described)
-    known = stored(announced.drop("keys"), "shingle-sets")
+    known = stored(announced.drop("keys", "signs"), "shingle-sets")
     filled = known.where("n_shingles > 0")
     shared = Window.partitionBy("key")
     edges = (
@@ -247,15 +296,19 @@ def similar_rows(
         .select("set_id", F.min("set_id").over(shared).alias("least"))
         .where("set_id != least")
     )
+    blocks = connected_components(edges).withColumnRenamed("node", "set_id")
+    signs = announced.where(F.col("signs").isNotNull()).select("set_id", "n_shingles", "signs")
+    blocks = stored(blocks.join(signs, "set_id").dropDuplicates(["set_id"]), "bitmaps")
+    remove_stored(spark, described)
+    blocks = connected_components(possible_links(blocks, percent, block_sets)).withColumnRenamed("node", "set_id")
+
     # Of the row with the smallest id; the ids of a group can all be null.
     row = F.coalesce(F.min_by("row_id", "doc_id"), F.min("row_id"))
     first = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), row.alias("row_id"), F.max("n_chars").alias("n_chars"))
-    blocks = connected_components(edges).withColumnRenamed("node", "set_id").join(first.drop("doc_id"), "set_id")
-    blocks = stored(blocks, "blocks")
-    remove_stored(spark, described)
-    # Rows and tiles meet first, so that texts move twice only: to their rows, and to their tiles.
     tile = ["component", "one", "two"]
-    asked = texts(docs).withColumn("row_id", row_hash()).join(cut(blocks, block_sets, block_chars), "row_id")
+    wanted = stored(cut(blocks.join(first.drop("doc_id"), "set_id"), block_sets, block_chars).select(*tile, "set_id", "row_id"), "tiles")
+    wanted = F.broadcast(wanted) if wanted.count() <= SENT_ROWS else wanted
+    asked = texts(docs).withColumn("row_id", row_hash()).join(wanted, "row_id")
     asked = asked.select(*tile, "set_id", "text").repartition(*tile).dropDuplicates([*tile, "set_id"])
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
