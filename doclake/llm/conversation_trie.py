@@ -94,10 +94,8 @@ def numbered(turns: DataFrame, seed: int) -> DataFrame:
 
 def codes_differ(turns: DataFrame, seed: int) -> bool:
     """True if two stored turns have the same codes but another role or text."""
-    coded, names = turns.select("role", "text", *codes(seed)), [f"code{lane}" for lane in LANES]
-    repeated = coded.groupBy(names).agg(F.count("*").alias("n")).where("n > 1").select(names)
     both = F.struct("role", "text")
-    ends = coded.join(repeated, names, "left_semi").groupBy(names).agg(F.min(both).alias("a"), F.max(both).alias("b"))
+    ends = turns.groupBy(*codes(seed)).agg(F.min(both).alias("a"), F.max(both).alias("b"))  # copies meet before the shuffle
     return not ends.where("a != b").isEmpty()
 
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclake.llm.common import keep_texts, map_texts
+from doclake.llm.common import keep_texts, map_texts, stored
 
 SIZE = 3
 PROBES = 2
@@ -38,7 +38,8 @@ class LanguageModel:
 def letters(text: str) -> str:
     """Lower-cased words with one space around each; empty if the text has no letter."""
     words = NOT_LETTERS.sub(" ", text.lower()).strip()
-    return f" {words} " if words else ""
+    # Word characters include figures such as ² and ½, which alone make no text.
+    return f" {words} " if any(map(str.isalpha, words)) else ""
 
 
 def gram_hashes(text: str) -> np.ndarray:
@@ -95,7 +96,8 @@ def train(docs: DataFrame, usable, per_language: int = 5_000, common: float = 2e
     rows = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     rates = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("rate"))
     place = (F.xxhash64("text").cast("double") / 2.0**64) + 0.5
-    sample = rows.join(rates, "lang").where(place < F.col("rate")).select("lang", "text")
+    # One row a language, so that no text is shuffled by its language.
+    sample = rows.join(F.broadcast(rates), "lang").where(place < F.col("rate")).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows_of(counts: Counter) -> pd.DataFrame:
@@ -112,21 +114,16 @@ def train(docs: DataFrame, usable, per_language: int = 5_000, common: float = 2e
                     counts.clear()
         yield rows_of(counts)
 
-    counts = (
-        sample.mapInPandas(count, "lang string, gram string, n long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
-        .persist()
-    )
+    counted = sample.mapInPandas(count, "lang string, gram string, n long")
+    counts = stored(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "gram-counts")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     kept = (
-        counts.join(totals, "lang")
+        counts.join(F.broadcast(totals), "lang")
         .where(F.col("n") >= common * F.col("total"))
         .groupBy("lang")
         .agg(F.collect_list("gram").alias("grams"))
         .collect()
     )
-    counts.unpersist()
     return build({row["lang"]: row["grams"] for row in kept})
 
 

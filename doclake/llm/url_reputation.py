@@ -115,7 +115,7 @@ def host_reputation(pages: DataFrame, long_suffixes: Sequence[str] = LONG_SUFFIX
     everything = hosts.agg(F.sum("bad").alias("all_bad"), F.sum("pages").alias("all_pages"))  # one row
     others = (F.col("all_bad") - F.col("bad") + 0.5) / (F.col("all_pages") - F.col("pages") + 1)
     suffixes = shrink(suffixes.crossJoin(F.broadcast(everything)).select("suffix", "bad", "pages", others.alias("prior")))
-    domains = shrink(with_prior(domains, F.broadcast(suffixes), "suffix"))
+    domains = shrink(with_prior(domains, suffixes, "suffix"))
     rated = shrink(with_prior(hosts, domains, "domain"))
     deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("weight") + 1))
     return rated.select("host", "rate", (F.col("rate") - bound * deviation).alias("surely_bad"))

@@ -101,6 +101,24 @@ def test_languages_on_held_out_documents(spark, sf_dir):
     assert found.where("lang = lang_pred").count() / found.count() > 0.98
 
 
+@pytest.mark.parametrize("text", ["", " \n", "123 456", "² ½ ①", "_ - _", "🙂"])
+def test_texts_without_a_letter_have_no_language(text):
+    model = language_id.build({"en": [" th", "the"], "de": ["sch"]})
+    assert language_id.predict(text, model) == ("und", 0.0)
+    assert language_id.predict(f"{text} the", model)[0] == "en"
+
+
+def test_languages_equal_a_plain_count(spark):
+    """A made-up table, whose n-grams are counted in Python; the filter's few false positives don't decide."""
+    docs = [(i, text * 20, lang, None, None) for i, (text, lang) in enumerate([("the cat ", "en"), ("die katze ", "de"), ("le chat ", "fr")])]
+    model = language_id.train(spark.createDataFrame(docs, DOCS), F.lit(True))
+    for _, text, lang, *_ in docs:
+        clean = language_id.letters(text)
+        known = {other: {t[i : i + 3] for _, t, o, *_ in [(a, language_id.letters(b), c) for a, b, c, *_ in docs] if o == other for i in range(len(t) - 2)} for *_, other, _, _ in docs}
+        plain = {other: sum(clean[i : i + 3] in grams for i in range(len(clean) - 2)) for other, grams in known.items()}
+        assert language_id.predict(text, model)[0] == lang == max(plain, key=plain.get)
+
+
 def test_classifiers_take_odd_rows_and_empty_tables(spark, odd, none):
     few = labels(spark, [(4, 1, 0, "x"), (6, 0, 1, "x"), (6, 0, 0, "x"), (None, 1, 1, "x"), (9, None, None, "x")])
     for docs in (odd, none):
