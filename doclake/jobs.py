@@ -505,12 +505,25 @@ def xml_path_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def xml_schema_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One nested schema inferred over all bronze documents, as ``(path, type)`` rows."""
+    """One schema that covers every bronze document, as ``(path, type)`` rows."""
     from doclake.operators import xml_profile
 
-    folder = tables.new_work_dir(spark, "xml_schema")
-    schema = xml_profile.infer_schema(spark, parsed(spark, tables_dir), folder)
-    return xml_profile.schema_table(spark, schema)
+    return xml_profile.schema_table(xml_profile.merged_paths(parsed(spark, tables_dir)))
+
+
+def delivery_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New elements, wider types and new repetitions in each delivery's XML."""
+    from doclake.operators import xml_profile
+
+    return xml_profile.delivery_changes(parsed(spark, tables_dir))
+
+
+def bulk_xml_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the documents of bulk XML files to ``l_silver.bulk_data``; returns this load's rows.
+
+    Files that aren't well-formed are listed in ``l_silver.broken_files``.
+    """
+    return S.ingest_xml_files(spark, folder)
 
 
 # -- topic classifiers ---------------------------------------------------------------------

@@ -1,18 +1,22 @@
-"""XML files of one document each, read whole.
+"""XML files that hold documents, alone or wrapped in other elements.
 
-One row per file that is a well-formed document with the expected root element;
-other files give no row.  Partition folders of the form ``name=value`` become columns,
-as for any file source.
+Row elements are found at any depth, and given only if the whole file is well-formed.
+Partition folders of the form ``name=value`` become columns, as for any file source.  A
+file is read whole by one task.
 """
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doclake.functions import xml as X
 from doclake.operators.documents import parse
+from doclake.sources import xml_paths
+
+cloudpickle.register_pickle_by_value(xml_paths)
 
 SCAN_SCHEMA = T.StructType(
     [
@@ -26,12 +30,23 @@ SCAN_SCHEMA = T.StructType(
 )
 
 
+def scan_xml_files(spark: SparkSession, folder: str, row_tag: str = X.ROOT_TAG) -> DataFrame:
+    """``source_file``, ``position`` (from 1) and ``xml_value`` of every row element under ``folder``.
+
+    A file that isn't well-formed has one row, with position 0 and no value.  An element inside another of
+    the same name is part of that one.
+    """
+    files = spark.read.text(folder, wholetext=True).withColumnRenamed("value", "xml")
+    files = files.withColumn("source_file", F.col("_metadata.file_path"))
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.drop("xml").schema)
+    return files.mapInArrow(xml_paths.row_batches(row_tag), f"{kept}, {xml_paths.ROWS_SCHEMA}")
+
+
 def read_xml_files(spark: SparkSession, folder: str, row_tag: str = X.ROOT_TAG,
                    schema: T.StructType = SCAN_SCHEMA) -> DataFrame:
-    """Root elements of every file under ``folder`` plus the ``source_file`` path."""
-    files = spark.read.option("wholetext", "true").text(folder).withColumnRenamed("value", "xml_value")
-    found = parse(files.withColumn("source_file", F.col("_metadata.file_path")), row_tag, schema)
-    return found.where("is_document").select("doc.*", *[c for c in files.columns if c != "xml_value"], "source_file")
+    """The parsed row elements of every well-formed file under ``folder``, with ``source_file`` and ``position``."""
+    rows = scan_xml_files(spark, folder, row_tag).where("position > 0")
+    return parse(rows, row_tag, schema).where("is_document").select("doc.*", *[c for c in rows.columns if c != "xml_value"])
 
 
 def document_ids(files: DataFrame) -> DataFrame:

@@ -1,49 +1,111 @@
-"""Element and attribute paths of one XML document, for ``DataFrame.mapInArrow``.
+"""What one XML document holds, for ``DataFrame.mapInArrow``: its paths, or its row elements.
 
-Used by the path profile, which has to see every element whatever the declared
-schema; the per-document work is a small ElementTree walk and all counting across
+The per-document work is a small ElementTree walk; all counting and merging across
 documents runs in Spark.  Imports only the standard library and pyarrow so it can
 be shipped to executors by value.
 """
 
 from __future__ import annotations
 
+import re
 import xml.etree.ElementTree as ET
 from collections import Counter
 
-PATHS_SCHEMA = "path string, occurrences bigint"
+PATHS_SCHEMA = "path string, occurrences bigint, data_type string, repeated boolean"
+ROWS_SCHEMA = "position bigint, xml_value string"
 
+# A number written plainly: no plus sign, leading zeros or negative zero.
+INTEGER = re.compile(r"0|-?[1-9][0-9]{0,18}")
+
+
+def text_type(text: str) -> str | None:
+    """``bigint`` for a plainly written 64-bit integer, ``string`` for other text, None for blank text."""
+    text = text.strip()
+    if not text:
+        return None
+    return "bigint" if INTEGER.fullmatch(text) and -(2**63) <= int(text) < 2**63 else "string"
+
+
+def document_paths(text: str) -> dict[str, list]:
+    """``[occurrences, type, repeated]`` of each ``a/b/c`` element and ``a/b/@attr`` attribute path.
+
+    The type covers all text that stands directly in the elements; ``string`` covers all types.  A path
+    is repeated if one parent has it more than once.
+    """
+    found: dict[str, list] = {}
+
+    def add(path: str, value: str) -> None:
+        entry, kind = found.setdefault(path, [0, None, False]), text_type(value)
+        entry[0] += 1
+        entry[1] = max(filter(None, (entry[1], kind)), default=None)
 
-def document_paths(text: str) -> Counter:
-    """Counter of ``a/b/c`` element paths and ``a/b/@attr`` attribute paths."""
-    counts: Counter = Counter()
     try:
         root = ET.fromstring(text)
     except ET.ParseError:
-        return counts
+        return found
     stack = [(root, root.tag)]
     while stack:
         elem, path = stack.pop()
-        counts[path] += 1
-        for name in elem.attrib:
-            counts[f"{path}/@{name}"] += 1
-        for child in elem:
-            stack.append((child, f"{path}/{child.tag}"))
-    return counts
+        add(path, "".join([elem.text or "", *[child.tail or "" for child in elem]]))
+        for name, value in elem.attrib.items():
+            add(f"{path}/@{name}", value)
+        stack += [(child, f"{path}/{child.tag}") for child in elem]
+        for tag, n in Counter(child.tag for child in elem).items():
+            if n > 1:
+                found.setdefault(f"{path}/{tag}", [0, None, False])[2] = True
+    return found
 
 
 def path_batches(batches):
-    """mapInArrow body: ``xml`` column -> one row per (document, path) with its count."""
+    """mapInArrow body: column ``xml`` -> one row for each document and path; other columns are repeated."""
     import pyarrow as pa
 
-    schema = pa.schema([("path", pa.string()), ("occurrences", pa.int64())])
     for batch in batches:
-        paths: list[str] = []
-        counts: list[int] = []
-        for text in batch.column("xml").to_pylist():
-            if text is None:
-                continue
-            for path, n in document_paths(text).items():
-                paths.append(path)
-                counts.append(n)
-        yield pa.RecordBatch.from_pydict({"path": paths, "occurrences": counts}, schema=schema)
+        others = [name for name in batch.schema.names if name != "xml"]
+        taken, rows = [], []
+        for i, text in enumerate(batch.column("xml").to_pylist()):
+            for path, entry in document_paths(text).items() if text is not None else ():
+                taken.append(i)
+                rows.append((path, *entry))
+        columns = [batch.column(name).take(pa.array(taken, pa.int64())) for name in others]
+        kinds = (pa.string(), pa.int64(), pa.string(), pa.bool_())
+        columns += [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
+        yield pa.RecordBatch.from_arrays(columns, names=[*others, "path", "occurrences", "data_type", "repeated"])
+
+
+def row_elements(text: str, row_tag: str) -> list[str] | None:
+    """The elements named ``row_tag`` at any depth, each as a document of its own; None if ``text`` isn't well-formed.
+
+    One inside another is part of that one.
+    """
+    try:
+        root = ET.fromstring(text)
+    except ET.ParseError:
+        return None
+    found, stack = [], [root]
+    while stack:
+        elem = stack.pop()
+        if elem.tag == row_tag:
+            elem.tail = None
+            found.append(ET.tostring(elem, encoding="unicode"))
+        else:
+            stack += reversed(elem)
+    return found
+
+
+def row_batches(row_tag: str):
+    """mapInArrow body: column ``xml`` -> its row elements, counted from 1; position 0 marks a broken file."""
+
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            others = [name for name in batch.schema.names if name != "xml"]
+            for i, text in enumerate(batch.column("xml").to_pylist()):
+                rows = row_elements((text or "").removeprefix("\ufeff"), row_tag)
+                rows, first = ([None], 0) if rows is None else (rows, 1)
+                columns = [batch.column(name).take(pa.array([i] * len(rows), pa.int64())) for name in others]
+                columns += [pa.array(range(first, first + len(rows)), pa.int64()), pa.array(rows, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=[*others, "position", "xml_value"])
+
+    return run

@@ -29,3 +29,29 @@ def test_reads_documents_and_skips_bad_files(spark, workdir):
     got = {r.name: (r.doc_id, r.titles) for r in rows.select(
         F.substring_index("source_file", "/", -1).alias("name"), "doc_id", "titles").collect()}
     assert got == {"ok.xml": ("EP1", 2), "no_titles.xml": ("EP2", 0), "doctype.xml": ("EP3", 1)}
+
+
+def test_wrapped_documents_are_found_at_any_depth(spark, workdir):
+    one = '<questel-patent-document id="EP1"><x><questel-patent-document id="inner"/></x></questel-patent-document>'
+    two = '<questel-patent-document id="EP2"/>'
+    os.makedirs(f"{workdir}/xml")
+    for name, text in {"both.xml": f"<all>\n{one}tail\n<a><b>{two}</b></a>\n</all>", "broken.xml": f"<all>{one}", "none.xml": "<all/>"}.items():
+        with open(f"{workdir}/xml/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+    rows = document_ids(read_xml_files(spark, f"{workdir}/xml")).collect()
+    assert [(r.position, r.doc_id) for r in sorted(rows, key=lambda r: r.position)] == [(1, "EP1"), (2, "EP2")]
+
+
+def test_bulk_files_land_in_silver_and_broken_ones_are_listed(spark, workdir):
+    from doclake.plans.silver import ingest_xml_files
+
+    document = '<questel-patent-document><bibliographic-data><invention-title lang="en">CO<sub>2</sub> &amp; air</invention-title></bibliographic-data><abstract lang="en"><p>A</p></abstract></questel-patent-document>'
+    os.makedirs(f"{workdir}/xml")
+    for name, text in {"good.xml": f"<all>{document}<a>{document}</a></all>", "broken.xml": f"<all>{document}"}.items():
+        with open(f"{workdir}/xml/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+    for _ in range(2):
+        rows = ingest_xml_files(spark, f"{workdir}/xml", "l_silver.some_bulk", "l_silver.some_broken").collect()
+        assert sorted((r.position, r.title, r.is_qualified) for r in rows) == [(1, "CO2 & air", True), (2, "CO2 & air", True)]
+    broken = spark.table("l_silver.some_broken").collect()
+    assert len(broken) == 2 and all(r.filename.endswith("broken.xml") for r in broken)
