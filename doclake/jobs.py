@@ -477,21 +477,19 @@ def manifest_document_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- incremental -------------------------------------------------------------------------
 
-def silver_incremental_merge(spark: SparkSession, tables_dir: str, n_batches: int = 4,
-                             buckets: int = 16) -> DataFrame:
+def silver_incremental_merge(spark: SparkSession, tables_dir: str, n_batches: int = 4) -> DataFrame:
     """Merge bronze into a silver state keyed by member name, one archive batch at a time."""
     location = tables.new_work_dir(spark, "silver_merge")
     for batch in INC.archive_batches(bronze(spark, tables_dir), n_batches):
-        INC.merge_silver_batch(spark, batch, location, buckets)
+        INC.merge_silver_batch(spark, batch, location)
     return INC.read_silver(spark, location)
 
 
-def search_export_incremental(spark: SparkSession, tables_dir: str, n_batches: int = 4,
-                              buckets: int = 16) -> DataFrame:
+def search_export_incremental(spark: SparkSession, tables_dir: str, n_batches: int = 4) -> DataFrame:
     """The search export kept current by per-merge upsert and delete actions."""
     location = tables.new_work_dir(spark, "export_merge")
     for batch in INC.archive_batches(bronze(spark, tables_dir), n_batches):
-        INC.merge_silver_batch(spark, batch, location, buckets)
+        INC.merge_silver_batch(spark, batch, location)
     return INC.read_export(spark, location)
 
 

@@ -1,235 +1,128 @@
-"""Incremental silver and search export, keyed by member name.
-
-Bronze arrives in batches of whole archive paths.  Each batch is merged into a
-silver state keyed by ``filename`` where the latest delivery wins (ISO delivery
-week named in the archive path, then greatest path, then greatest XML), so the
-final state does not depend on batch order or repeats.
-
-Layout under one folder:
-
-* ``versions/`` -- append-only, one partition per merge that changed anything:
-  full silver rows (with their XML) of the winners that merge produced.  Only
-  changed winners are parsed and written.
-* ``index/`` -- the current winner of every filename (delivery, path, XML digest
-  and the version holding its row), bucketed by filename.  A merge rewrites the
-  index buckets it touches; index rows are small, so this costs a fraction of
-  rewriting silver.
-* ``export_log/`` -- per merge, one action per changed document: ``index`` (insert
-  or replace) for a qualified winner, ``delete`` for one that stopped qualifying,
-  the bulk-action form a search engine consumes incrementally.
-
-Readers join a table with the index on ``(filename, version)``.  The index is the
-commit point: rows written by a merge that stopped before rewriting the index are
-never referenced, and running the merge again redoes it.
+"""Silver kept up to date as bronze arrives in batches, without rewriting it.
+
+Every batch appends the rows that replace what has counted so far to a Parquet table, as
+one partition with the next version number.  The current row of a key is the one with
+the greatest version.  A row replaces another if its delivery is later, then if its path
+is greater, then if its XML is; so any order and repetition of batches gives one result.
+
+The search export is kept as a log of actions next to it: a document to index, or one
+to delete because it no longer qualifies.  A batch writes its log first and silver last; if it
+stops between, running it again writes the same version.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from doclake.operators import documents as D
 from doclake.operators import quality as Q
 from doclake.operators.versions import delivery_rank, readable_members
-from doclake.plans import merge, storage
+from doclake.plans import storage
 from doclake.plans.export import export_documents
 from doclake.sources.tables import materialize
 
-ORDER = ("delivery", "file_path", "xml_value")
-VERSION = "version"
-
-INDEX_SCHEMA = T.StructType(
-    [
-        T.StructField("filename", T.StringType()),
-        T.StructField("delivery", T.IntegerType()),
-        T.StructField("file_path", T.StringType()),
-        T.StructField("digest", T.StringType()),
-        T.StructField(VERSION, T.StringType()),
-        T.StructField(merge.BUCKET, T.IntegerType()),
-    ]
-)
-
-VERSIONS_SCHEMA = T.StructType(
-    [
-        T.StructField("filename", T.StringType()),
-        T.StructField("delivery", T.IntegerType()),
-        T.StructField("file_path", T.StringType()),
-        T.StructField("xml_value", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("abstract", T.StringType()),
-        T.StructField("publication_year", T.IntegerType()),
-        T.StructField("is_qualified", T.BooleanType()),
-        T.StructField("reject_reason", T.StringType()),
-        T.StructField(VERSION, T.StringType()),
-    ]
-)
+#: One current row for each member name, whichever archive it came in.
+BY_NAME = ("filename",)
+#: One current row for each member of each archive.
+BY_MEMBER = ("file_path", "filename")
+ORDER = ("delivery", "file_path")
 
-EXPORT_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("doc_id", T.StringType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("abstract", T.StringType()),
-        T.StructField("publication_year", T.IntegerType()),
-        T.StructField("json", T.StringType()),
-        T.StructField(VERSION, T.StringType()),
-    ]
+SILVER_SCHEMA = (
+    "file_path string, filename string, title string, abstract string, grant_date string, publication_year int, "
+    "is_qualified boolean, reject_reason string, xml_value string, delivery int, digest string, version long"
 )
+EXPORT_LOG_SCHEMA = "doc_id string, action string, title string, abstract string, publication_year int, json string, version long"
 
 SILVER_OUTPUT = ("filename", "file_path", "title", "abstract", "publication_year", "is_qualified", "reject_reason")
 EXPORT_OUTPUT = ("doc_id", "title", "abstract", "publication_year", "json")
 
 
-def batch_candidates(bronze_batch: DataFrame) -> DataFrame:
-    """Per filename, the batch's own best version (copies collapse map-side)."""
-    members = readable_members(bronze_batch).select(
-        "filename",
-        delivery_rank(F.col("file_path")).cast("int").alias("delivery"),
-        "file_path",
-        "xml_value",
-    )
-    best = members.groupBy("filename").agg(F.max(F.struct(*ORDER)).alias("w"))
-    return best.select("filename", *[F.col(f"w.{c}").alias(c) for c in ORDER])
+def latest(table: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The row with the greatest ``version`` of each key."""
+    rest = [c for c in table.columns if c not in key]
+    best = table.groupBy(*key).agg(F.max_by(F.struct(*rest), "version").alias("w"))
+    return best.select(*key, "w.*").select(table.columns)
+
+
+def stored_silver(spark: SparkSession, location: str) -> DataFrame:
+    return storage.read_or_empty(spark, f"{location}/silver", SILVER_SCHEMA)
 
 
-def _paths(location: str) -> tuple[str, str, str]:
-    return f"{location}/index", f"{location}/versions", f"{location}/export_log"
+def best_of_batch(bronze: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The batch's own best row of each key; copies are combined before the shuffle."""
+    rows = bronze.withColumn("delivery", delivery_rank(F.col("file_path")).cast("int"))
+    best = rows.groupBy(*key).agg(F.max(F.struct(*ORDER, "xml_value", "filename")).alias("w")).select("w.*")
+    return best.withColumn("digest", F.sha2("xml_value", 256))
 
 
-def _changed_winners(spark: SparkSession, candidates: DataFrame, index: DataFrame, versions_path: str) -> DataFrame:
-    """Candidates that beat the current winner of their filename (or have none).
+def replacing(candidates: DataFrame, silver: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The ``candidates`` that replace the current row of their key, or have none.
 
-    Ordering on (delivery, path) needs only the index; an equal (delivery, path)
-    with a different digest -- the same archive path seen again with other
-    content -- is settled on the XML itself, fetched from the stored version.
+    Stored XML is read only where an archive path comes again with other content.
     """
-    c, i = candidates.alias("c"), index.alias("i")
-    joined = c.join(i, F.col("c.filename") == F.col("i.filename"), "left")
-    cand = F.struct(F.col("c.delivery"), F.col("c.file_path"))
-    cur = F.struct(F.col("i.delivery"), F.col("i.file_path"))
-    newer = joined.where(F.col("i.filename").isNull() | (cand > cur)).select("c.*")
-    ties = joined.where((cand == cur) & (F.col("c.digest") != F.col("i.digest"))).select(
-        "c.*", F.col(f"i.{VERSION}").alias("_held")
-    )
-    held = [r["_held"] for r in ties.select("_held").distinct().collect()]
-    if not held:
-        return newer
-    # Only the versions holding tied winners are read (partition pruning); there
-    # is at most one version per earlier merge.
-    stored = (
-        storage.read_or_empty(spark, versions_path, VERSIONS_SCHEMA)
-        .where(F.col(VERSION).isin(held))
-        .select("filename", F.col(VERSION).alias("_held"), F.col("xml_value").alias("_held_xml"))
-    )
-    tie_wins = ties.join(stored, ["filename", "_held"]).where(F.col("xml_value") > F.col("_held_xml"))
-    return newer.unionByName(tie_wins.select(*candidates.columns))
-
-
-def merge_silver_batch(spark: SparkSession, bronze_batch: DataFrame, location: str, buckets: int = 64) -> str | None:
-    """Merge one bronze batch; returns the version written, or None when nothing changed."""
-    index_path, versions_path, log_path = _paths(location)
-    candidates = materialize(
-        merge.with_bucket(batch_candidates(bronze_batch), ("filename",), buckets).withColumn(
-            "digest", F.sha2("xml_value", 256)
-        )
-    )
-    touched = merge.touched_buckets(candidates)
-    if not touched:
-        return None
-    index = merge.live_rows(merge.read_buckets(spark, index_path, INDEX_SCHEMA, touched), ("filename",))
-    winners = materialize(_changed_winners(spark, candidates, index, versions_path))
+    held = latest(silver.select(*dict.fromkeys((*key, *ORDER)), "digest", "version"), key)
+    held = held.select(*key, F.struct(*ORDER).alias("held"), F.col("digest").alias("held_digest"), "version")
+    both = materialize(candidates.withColumn("own", F.struct(*ORDER)).join(held, list(key), "left"))
+    newer = both.where(F.col("version").isNull() | (F.col("own") > F.col("held")))
+    tied = both.where((F.col("own") == F.col("held")) & ~F.col("digest").eqNullSafe(F.col("held_digest")))
+    if not tied.isEmpty():
+        values = silver.select(*key, "version", F.col("xml_value").alias("held_value"))
+        wins = F.col("held_value").isNull() | (F.col("xml_value") > F.col("held_value"))
+        newer = newer.unionByName(tied.join(values, [*key, "version"]).where(F.col("xml_value").isNotNull() & wins).drop("held_value"))
+    return newer.select(candidates.columns)
+
+
+def changed_rows(spark: SparkSession, bronze: DataFrame, location: str, key: tuple[str, ...]) -> DataFrame | None:
+    """Silver rows, with their new ``version``, of what a bronze batch replaces; None if nothing.  Only these are parsed."""
+    silver = stored_silver(spark, location)
+    winners = materialize(replacing(best_of_batch(bronze, key), silver, key))
     if winners.isEmpty():
         return None
-    version = uuid.uuid4().hex
-    parsed = D.parse(winners.select("file_path", "filename", "xml_value", "delivery"))
-    rows = Q.qualify(parsed, keep=("xml_value", "delivery")).withColumn(VERSION, F.lit(version))
-    rows = materialize(rows.select(*VERSIONS_SCHEMA.fieldNames()))
-    storage.append(rows, versions_path, (VERSION,))
-    actions = export_documents(rows, F.col("filename"), keep=("is_qualified",))
-    log = actions.select(
-        "doc_id",
-        F.when(F.col("is_qualified"), F.lit("index")).otherwise(F.lit("delete")).alias("action"),
-        "title",
-        "abstract",
-        "publication_year",
-        "json",
-        F.lit(version).alias(VERSION),
-    )
-    storage.append(log, log_path, (VERSION,))
-    fresh = winners.select("filename", "delivery", "file_path", "digest", F.lit(version).alias(VERSION), merge.BUCKET)
-    kept = index.join(winners.select("filename"), "filename", "left_anti")
-    merge.rewrite_buckets(spark, index_path, kept.unionByName(fresh).select(*INDEX_SCHEMA.fieldNames()), touched)
-    return version
-
-
-def _current(spark: SparkSession, location: str) -> DataFrame:
-    index_path, _, _ = _paths(location)
-    return merge.live_rows(storage.read_or_empty(spark, index_path, INDEX_SCHEMA), ("filename",)).select(
-        "filename", VERSION
-    )
-
-
-def _live_versions(current: DataFrame) -> list[str]:
-    """Versions the index still points at: one per merge since the last compaction."""
-    return [r[VERSION] for r in current.select(VERSION).distinct().collect()]
+    version = (silver.agg(F.max("version")).first()[0] or 0) + 1
+    rows = Q.qualify(D.parse(winners), keep=("xml_value", "delivery", "digest"))
+    return materialize(rows.withColumn("version", F.lit(version).cast("long")))
+
+
+def merge_silver_batch(spark: SparkSession, bronze: DataFrame, location: str) -> int | None:
+    """Merge one bronze batch by member name; returns the version written, or None when nothing changed."""
+    rows = changed_rows(spark, readable_members(bronze), location, BY_NAME)
+    if rows is None:
+        return None
+    action = F.when(F.col("is_qualified"), "index").otherwise("delete").alias("action")
+    log = export_documents(rows, F.col("filename"), keep=("is_qualified", "version"))
+    storage.replace_partitions(log.select("doc_id", action, *EXPORT_OUTPUT[1:], "version"), f"{location}/export_log", "version")
+    storage.replace_partitions(rows, f"{location}/silver", "version")
+    return rows.first()["version"]
 
 
 def read_silver(spark: SparkSession, location: str) -> DataFrame:
-    """The current silver row of every filename.
+    """The current silver row of every member name."""
+    return latest(stored_silver(spark, location).select(*SILVER_OUTPUT, "version"), BY_NAME).select(*SILVER_OUTPUT)
 
-    Only version partitions the index points at are scanned (partition pruning),
-    so superseded versions cost nothing once compacted away.
-    """
-    _, versions_path, _ = _paths(location)
-    current = _current(spark, location)
-    versions = storage.read_or_empty(spark, versions_path, VERSIONS_SCHEMA)
-    versions = versions.where(F.col(VERSION).isin(_live_versions(current)))
-    return versions.join(current, ["filename", VERSION]).select(*SILVER_OUTPUT)
+
+def read_export_actions(spark: SparkSession, location: str, version: int) -> DataFrame:
+    """The actions that one merge produced, to send to a search engine."""
+    log = storage.read_or_empty(spark, f"{location}/export_log", EXPORT_LOG_SCHEMA)
+    return log.where(F.col("version") == version).drop("version")
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
-    """The export after replaying the action log: the latest action of each document
-    is the one written with its current winner; ``delete`` actions leave nothing."""
-    _, _, log_path = _paths(location)
-    current = _current(spark, location)
-    log = storage.read_or_empty(spark, log_path, EXPORT_LOG_SCHEMA)
-    log = log.where(F.col(VERSION).isin(_live_versions(current)))
-    current = current.withColumnRenamed("filename", "doc_id")
-    return log.join(current, ["doc_id", VERSION]).where(F.col("action") == "index").select(*EXPORT_OUTPUT)
+    """The export after all actions: the last one of each document counts."""
+    log = storage.read_or_empty(spark, f"{location}/export_log", EXPORT_LOG_SCHEMA)
+    return latest(log, ("doc_id",)).where(F.col("action") == "index").select(*EXPORT_OUTPUT)
 
 
-def compact(spark: SparkSession, location: str, buckets: int = 64) -> str | None:
-    """Copy every current row into one new version and point the whole index at it.
+def compact(spark: SparkSession, location: str, to: str) -> None:
+    """Write the current rows of silver and of the export log, as one version, to the new folder ``to``.
 
-    Afterwards readers scan a single version partition.  Superseded partitions
-    stay on storage for the owner of the folder to expire.
+    Merges go on there, and readers no longer pass over rows that were replaced.
     """
-    index_path, versions_path, log_path = _paths(location)
-    index = merge.live_rows(storage.read_or_empty(spark, index_path, INDEX_SCHEMA), ("filename",))
-    held = _live_versions(index)
-    if not held:
-        return None
-    version = f"compact-{uuid.uuid4().hex}"
-    versions = storage.read_or_empty(spark, versions_path, VERSIONS_SCHEMA).where(F.col(VERSION).isin(held))
-    rows = versions.join(index.select("filename", VERSION), ["filename", VERSION])
-    storage.append(rows.select(*VERSIONS_SCHEMA.fieldNames()[:-1]).withColumn(VERSION, F.lit(version)), versions_path,
-                   (VERSION,))
-    log = storage.read_or_empty(spark, log_path, EXPORT_LOG_SCHEMA).where(F.col(VERSION).isin(held))
-    log = log.join(index.select(F.col("filename").alias("doc_id"), VERSION), ["doc_id", VERSION])
-    storage.append(log.drop(VERSION).withColumn(VERSION, F.lit(version)), log_path, (VERSION,))
-    repointed = index.withColumn(VERSION, F.lit(version))
-    merge.rewrite_buckets(spark, index_path, repointed.select(*INDEX_SCHEMA.fieldNames()), list(range(buckets)))
-    return version
-
-
-def read_export_actions(spark: SparkSession, location: str, version: str) -> DataFrame:
-    """The bulk actions one merge produced, to send to a search engine."""
-    _, _, log_path = _paths(location)
-    log = storage.read_or_empty(spark, log_path, EXPORT_LOG_SCHEMA)
-    return log.where(F.col(VERSION) == version).drop(VERSION)
+    log = storage.read_or_empty(spark, f"{location}/export_log", EXPORT_LOG_SCHEMA)
+    silver = stored_silver(spark, location)
+    version = F.lit(silver.agg(F.max("version")).first()[0]).cast("long")
+    storage.replace_partitions(latest(silver, BY_NAME).withColumn("version", version), f"{to}/silver", "version")
+    storage.replace_partitions(latest(log, ("doc_id",)).withColumn("version", version), f"{to}/export_log", "version")
 
 
 def archive_batches(bronze: DataFrame, n_batches: int) -> list[DataFrame]:

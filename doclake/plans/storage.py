@@ -2,17 +2,12 @@
 
 Without a transactional table format, replacement is done per partition with
 dynamic partition overwrite: a write replaces exactly the partitions present in
-its rows and leaves the others alone.  A job that reads partitions of a table and
-rewrites them first materialises the new rows in a staging folder, because Spark
-refuses to overwrite a path it is reading in the same plan.
+its rows and leaves the others alone.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -23,13 +18,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run (staging only)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of ``schema`` before its first write."""
     if path_exists(spark, path):
@@ -48,47 +36,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str | tuple[str,
     )
 
 
-def replace_partitions_from(df: DataFrame, table_path: str, partition_by: str) -> None:
-    """Replace partitions of ``table_path`` with rows computed from that same table.
-
-    The rows are first written to a fresh staging folder beside the table (which
-    cuts the lineage to the table: Spark refuses to overwrite a path it reads in
-    the same plan), then copied in with dynamic partition overwrite, and the
-    staging folder -- created here, in this call -- is removed.  The
-    ``_``-prefixed folder is invisible to readers of the table meanwhile.  If the
-    job stops while old partitions are already gone, the staged rows remain, and
-    ``finish_replacements`` puts them in place.
-    """
-    spark = df.sparkSession
-    stage = f"{table_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    df.write.parquet(stage)
-    replace_partitions(spark.read.schema(df.schema).parquet(stage), table_path, partition_by)
-    remove_path(spark, stage)
-
-
-def finish_replacements(spark: SparkSession, table_path: str, partition_by: str) -> None:
-    """Redo every replacement that an earlier job staged completely but did not finish.
-
-    Call it before the table is read for its next change.  Spark's ``_SUCCESS`` file
-    tells a complete staging folder.  The folder of the other job stays, marked as done.
-    """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    staging = path(f"{table_path.rstrip('/')}/_staging")
-    fs = staging.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.listStatus(staging) if fs.exists(staging) else []:
-        stage = status.getPath().toString()
-        if fs.exists(path(f"{stage}/_SUCCESS")) and not fs.exists(path(f"{stage}/_REPLACED")):
-            replace_partitions(spark.read.parquet(stage), table_path, partition_by)
-            fs.create(path(f"{stage}/_REPLACED")).close()
-
-
 def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def bucket_of(*cols, buckets: int):
-    """Stable bucket number of a key, for partitioning keyed tables."""
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")

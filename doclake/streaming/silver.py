@@ -1,81 +1,47 @@
 """Continuous silver qualification and running word counts over appended bronze rows.
 
-Each micro-batch of bronze rows is reduced to one candidate per
-``(file_path, filename)`` (greatest XML) and upserted into a bucketed silver
-table; only changed documents are parsed.  A row repeated in a later batch loses
-the tie to the stored one and changes nothing.
-
-Word counts are kept per silver bucket and recomputed for the buckets a batch
-touched, from the silver rows themselves: the counting state is the silver
-table, so a replayed batch cannot count a document twice.  The running total is
-the sum over buckets.
+Each micro-batch appends the documents that it adds or changes to the silver table (see
+``plans.incremental``); a row repeated in a later batch changes nothing and isn't parsed.
+
+Word counts grow by what a batch changes: the words of its documents, less those of
+the rows that they replace.  The running total is the sum over batches.  Counts are written
+before silver under the same version number, so a batch that is replayed after a stop
+replaces its own counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from doclake.operators import documents as D
 from doclake.operators import quality as Q
 from doclake.operators import words as W
-from doclake.plans import merge, storage
-
-KEY = ("file_path", "filename")
-ORDER = ("xml_value",)
-SHARDS = 4
-
-BRONZE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("file_path", "filename", "xml_value")])
-
-SILVER_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ("file_path", "filename", "xml_value", "title", "abstract", "grant_date")]
-    + [
-        T.StructField("publication_year", T.IntegerType()),
-        T.StructField("is_qualified", T.BooleanType()),
-        T.StructField("reject_reason", T.StringType()),
-        T.StructField(merge.BUCKET, T.IntegerType()),
-    ]
-)
-
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("word", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField(merge.BUCKET, T.IntegerType()),
-    ]
-)
-
-
-def _qualify(changed: DataFrame) -> DataFrame:
-    parsed = D.parse(changed.select("file_path", "filename", "xml_value", merge.BUCKET))
-    return Q.qualify(parsed, keep=("xml_value", merge.BUCKET))
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, silver_path: str, buckets: int,
-                counts_path: str | None = None) -> list[int]:
-    """Upsert one batch of bronze rows; refresh word counts of the touched buckets."""
-    candidates = batch.groupBy(*KEY).agg(F.max("xml_value").alias("xml_value"))
-    # Bucketed by archive path: rows of one archive arrive together, so a batch
-    # of a few archives rewrites a few buckets, not the whole table.  Each
-    # archive is split over SHARDS buckets by member name, so one archive that
-    # holds a large share of all rows does not make one giant bucket.
-    touched = merge.upsert(
-        spark, silver_path, SILVER_SCHEMA, candidates, KEY, ORDER, buckets, _qualify,
-        bucket_by=("file_path",), shard_by=("filename",), shards=SHARDS,
-    )
-    if counts_path and touched:
-        silver = merge.live_rows(merge.read_buckets(spark, silver_path, SILVER_SCHEMA, touched), KEY)
-        counts = W.count_words(W.content_words(silver, keep=(merge.BUCKET,)), by=(merge.BUCKET,))
-        merge.rewrite_buckets(spark, counts_path, counts.select(*COUNTS_SCHEMA.fieldNames()), touched)
-    return touched
-
-
-def start(spark: SparkSession, bronze_location: str, silver_path: str, checkpoint: str, buckets: int = 64,
-          counts_path: str | None = None, max_files_per_trigger: int = 16,
-          available_now: bool = True) -> StreamingQuery:
-    """Stream the Parquet files of a bronze table into silver (and word counts)."""
+from doclake.plans import incremental as INC
+from doclake.plans import storage
+
+BRONZE_SCHEMA = "file_path string, filename string, xml_value string"
+COUNTS_SCHEMA = "word string, count long, version long"
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, location: str, count: bool = False) -> None:
+    """Add one batch of bronze rows to the silver table, and with ``count`` to the word counts."""
+    rows = INC.changed_rows(spark, batch, location, INC.BY_MEMBER)
+    if rows is None:
+        return
+    if count:
+        current = INC.latest(INC.stored_silver(spark, location).drop("xml_value"), INC.BY_MEMBER)
+        replaced = current.join(rows.select(*INC.BY_MEMBER), list(INC.BY_MEMBER), "left_semi")
+        added, gone = (W.count_words(W.content_words(x)) for x in (rows, replaced))
+        change = added.unionByName(gone.withColumn("count", -F.col("count"))).groupBy("word").agg(F.sum("count").alias("count"))
+        version = F.lit(rows.first()["version"]).alias("version")
+        storage.replace_partitions(change.select("word", "count", version), f"{location}/counts", "version")
+    storage.replace_partitions(rows, f"{location}/silver", "version")
+
+
+def start(spark: SparkSession, bronze_location: str, location: str, checkpoint: str, count: bool = False,
+          max_files_per_trigger: int = 16, available_now: bool = True) -> StreamingQuery:
+    """Stream the Parquet files of a bronze table into silver (and word counts) under ``location``."""
     source = (
         spark.readStream.schema(BRONZE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -84,28 +50,19 @@ def start(spark: SparkSession, bronze_location: str, silver_path: str, checkpoin
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, silver_path, buckets, counts_path)
+        merge_batch(spark, batch, location, count)
 
     writer = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    table = merge.live_rows(storage.read_or_empty(spark, silver_path, SILVER_SCHEMA), KEY)
-    return table.select(*Q.SILVER_COLUMNS)
-
-
-def read_word_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    table = merge.live_rows(storage.read_or_empty(spark, counts_path, COUNTS_SCHEMA), ("word",))
-    return table.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
-
-
-def read_qualified(spark: SparkSession, silver_path: str) -> DataFrame:
-    """Qualified rows of the streamed silver table."""
-    return read_silver(spark, silver_path).where("is_qualified")
+def read_silver(spark: SparkSession, location: str) -> DataFrame:
+    """The current silver row of every member of every archive, qualified or rejected."""
+    rows = INC.stored_silver(spark, location).select(*Q.SILVER_COLUMNS, "version")
+    return INC.latest(rows, INC.BY_MEMBER).select(*Q.SILVER_COLUMNS)
 
 
-def read_rejected(spark: SparkSession, silver_path: str) -> DataFrame:
-    """Rejected rows of the streamed silver table, with their reason."""
-    return read_silver(spark, silver_path).where(~F.col("is_qualified")).select("file_path", "filename", "reject_reason")
+def read_word_counts(spark: SparkSession, location: str) -> DataFrame:
+    table = storage.read_or_empty(spark, f"{location}/counts", COUNTS_SCHEMA)
+    return table.groupBy("word").agg(F.sum("count").alias("count")).where("count > 0")

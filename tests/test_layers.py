@@ -71,7 +71,7 @@ def test_incremental_merge_is_order_free_and_idempotent(spark, sf_dir, workdir):
     for name, order in (("forward", [0, 1, 2]), ("backward_with_repeats", [2, 1, 2, 0, 1])):
         location = f"{workdir}/{name}"
         for i in order:
-            INC.merge_silver_batch(spark, batches[i], location, buckets=4)
+            INC.merge_silver_batch(spark, batches[i], location)
         got = {tuple(r) for r in INC.read_silver(spark, location).collect()}
         assert got == want
         export = {r.doc_id for r in INC.read_export(spark, location).collect()}
@@ -84,13 +84,13 @@ def test_export_deletes_documents_that_stop_qualifying(spark, workdir):
     schema = "file_path string, filename string, xml_value string"
     first = spark.createDataFrame([("/dbfs/epapat_2019wk01_a.tgz", "b/m.xml", en)], schema)
     later = spark.createDataFrame([("/dbfs/epapat_2019wk09_a.tgz", "b/m.xml", de)], schema)
-    versions = [INC.merge_silver_batch(spark, batch, workdir, buckets=2) for batch in (first, later)]
+    versions = [INC.merge_silver_batch(spark, batch, workdir) for batch in (first, later)]
     assert INC.read_export(spark, workdir).count() == 0
     assert INC.read_silver(spark, workdir).collect()[0].reject_reason == "no_english_abstract"
     actions = [[tuple(r)[:2] for r in INC.read_export_actions(spark, workdir, v).collect()] for v in versions]
     assert actions == [[("b/m.xml", "index")], [("b/m.xml", "delete")]]
     # The same batch again changes nothing.
-    assert INC.merge_silver_batch(spark, later, workdir, buckets=2) is None
+    assert INC.merge_silver_batch(spark, later, workdir) is None
 
 
 def test_same_archive_path_seen_again_with_other_content(spark, workdir):
@@ -98,7 +98,7 @@ def test_same_archive_path_seen_again_with_other_content(spark, workdir):
     doc = '<questel-patent-document><bibliographic-data><invention-title lang="en">{}</invention-title></bibliographic-data><abstract lang="en"><p>x</p></abstract></questel-patent-document>'
     path = "/dbfs/epapat_2019wk01_a.tgz"
     for value in ("B", "A", "C", "B"):
-        INC.merge_silver_batch(spark, spark.createDataFrame([(path, "b/m.xml", doc.format(value))], schema), workdir, 2)
+        INC.merge_silver_batch(spark, spark.createDataFrame([(path, "b/m.xml", doc.format(value))], schema), workdir)
     assert [r.title for r in INC.read_silver(spark, workdir).collect()] == ["C"]
 
 
@@ -126,24 +126,25 @@ def test_path_profile_matches_element_tree(spark, sf_dir):
 
 def test_schema_discovery_finds_nested_arrays(spark, sf_dir):
     paths = dict(tuple(r) for r in jobs.xml_schema_discovery(spark, sf_dir).collect())
-    assert paths["bibliographic-data/invention-title"] == "array<struct>"
-    assert "description/heading" in paths
+    assert paths["questel-patent-document/bibliographic-data/invention-title"] == "array<struct>"
+    assert "questel-patent-document/abstract/p/sub" in paths
 
 
 def test_compaction_keeps_the_current_state(spark, sf_dir, workdir):
     bronze = jobs.bronze(spark, sf_dir)
     batches = INC.archive_batches(bronze, 3)
     for batch in batches:
-        INC.merge_silver_batch(spark, batch, workdir, buckets=4)
+        INC.merge_silver_batch(spark, batch, workdir)
     before_silver = {tuple(r) for r in INC.read_silver(spark, workdir).collect()}
     before_export = {tuple(r) for r in INC.read_export(spark, workdir).collect()}
-    version = INC.compact(spark, workdir, buckets=4)
-    assert version is not None
-    assert {tuple(r) for r in INC.read_silver(spark, workdir).collect()} == before_silver
-    assert {tuple(r) for r in INC.read_export(spark, workdir).collect()} == before_export
+    folded = f"{workdir}/folded"
+    INC.compact(spark, workdir, folded)
+    assert INC.stored_silver(spark, folded).select("version").distinct().count() == 1
+    assert {tuple(r) for r in INC.read_silver(spark, folded).collect()} == before_silver
+    assert {tuple(r) for r in INC.read_export(spark, folded).collect()} == before_export
     # Merging after compaction still converges to the batch result.
-    INC.merge_silver_batch(spark, batches[0], workdir, buckets=4)
-    assert {tuple(r) for r in INC.read_silver(spark, workdir).collect()} == expected_incremental(spark, bronze)
+    assert INC.merge_silver_batch(spark, batches[0], folded) is None
+    assert {tuple(r) for r in INC.read_silver(spark, folded).collect()} == expected_incremental(spark, bronze)
 
 
 def test_empty_inputs_give_empty_outputs(spark, workdir):

@@ -1,42 +1,48 @@
 """Merges that stop half-way, loads from a folder of archives, and tables read by name."""
 
+import contextlib
 import io
 import os
-import shutil
 import tarfile
 
 import pytest
-from pyspark.sql import types as T
 
 from doclake import jobs
-from doclake.plans import merge, storage
+from doclake.plans import incremental, storage
 from doclake.sources import tables
+from doclake.streaming import silver
 
-SCHEMA = T.StructType([T.StructField(name, T.IntegerType()) for name in ("k", "v", "bucket")])
+DOCUMENT = '<questel-patent-document><bibliographic-data><invention-title lang="en">{}</invention-title></bibliographic-data><abstract lang="en"><p>{}</p></abstract></questel-patent-document>'
+BRONZE = "file_path string, filename string, xml_value string"
 
 
-def test_a_merge_stopped_after_removing_partitions_loses_nothing(spark, workdir, monkeypatch):
-    path = f"{workdir}/table"
+@pytest.mark.parametrize("table", ["silver", "export_log", "counts"])
+def test_a_merge_that_stops_loses_and_doubles_nothing(spark, workdir, monkeypatch, table):
+    def batch(title, names):
+        path = f"/in/epapat_2019wk0{title}_a.tgz"
+        return spark.createDataFrame([(path, name, DOCUMENT.format(title, "laser")) for name in names], BRONZE)
 
-    def put(rows):
-        merge.upsert(spark, path, SCHEMA, spark.createDataFrame(rows, "k int, v int"), ["k"], ["v"], buckets=2)
+    def merge(rows):
+        incremental.merge_silver_batch(spark, rows, f"{workdir}/by_name")
+        silver.merge_batch(spark, rows, f"{workdir}/by_member", count=True)
 
-    put([(k, 1) for k in range(20)])
-
-    def stop(df, table_path, partition_by):
-        for name in os.listdir(table_path):
-            if name.startswith("bucket="):
-                shutil.rmtree(f"{table_path}/{name}")
-        raise RuntimeError("stopped")
+    def stop(rows, path, partition_by):
+        if path.endswith(table):
+            raise RuntimeError("stopped")
+        replace(rows, path, partition_by)
 
+    merge(batch(1, "abc"))
+    replace = storage.replace_partitions
     with monkeypatch.context() as patched:
         patched.setattr(storage, "replace_partitions", stop)
-        with pytest.raises(RuntimeError):
-            put([(k, 2) for k in range(5)])
+        for step in (incremental.merge_silver_batch, lambda *args: silver.merge_batch(*args, count=True)):
+            with contextlib.suppress(RuntimeError):
+                step(spark, batch(2, "ab"), f"{workdir}/by_name" if step is incremental.merge_silver_batch else f"{workdir}/by_member")
     for _ in range(2):  # the replay, and once more
-        put([(k, 2) for k in range(5)])
-        rows = merge.live_rows(spark.read.schema(SCHEMA).parquet(path), ["k"]).select("k", "v").collect()
-        assert sorted(map(tuple, rows)) == [(k, 2 if k < 5 else 1) for k in range(20)]
+        merge(batch(2, "ab"))
+        exported = {r.doc_id: r.title for r in incremental.read_export(spark, f"{workdir}/by_name").collect()}
+        assert exported == {"a": "2", "b": "2", "c": "1"}
+        assert [tuple(r) for r in silver.read_word_counts(spark, f"{workdir}/by_member").collect()] == [("laser", 5)]
 
 
 def test_a_folder_of_archives_lands_in_bronze(spark, workdir):
