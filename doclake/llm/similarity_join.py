@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from math import ceil, exp, log2
+from math import exp, log
 
 import numpy as np
 import pandas as pd
@@ -250,18 +250,28 @@ def cut(blocks: DataFrame, block_sets: int, block_chars: int) -> DataFrame:
     )
 
 
+def sized_blocks(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and ``component``: sets that keys connect through sets of similar size.
+
+    ``shared`` has ``set_id`` and ``key``, ``sizes`` ``set_id`` and ``n_shingles``.  Sizes are cut into bands so wide that linked
+    sets lie in the same or in neighbouring ones, and every set takes part in its band and in the next.
+    Without bands, a passage that many texts quote would connect most of a corpus.
+    """
+    band = F.floor(F.log("n_shingles") / (1.001 * log(100 / percent)))
+    rows = shared.join(sizes, "set_id").select("set_id", "key", F.explode(F.array(band, band + 1)).alias("band"))
+    rows = stored(rows.withColumn("node", F.xxhash64("set_id", "band")), "bands")
+    least = F.min("node").over(Window.partitionBy("key", "band")).alias("least")
+    found = connected_components(rows.select("node", least).where("node != least"))
+    return rows.select("set_id", "node").distinct().join(found, "node").select("set_id", "component")
+
+
 def possible_links(blocks: DataFrame, percent: int, block_sets: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect at least all sets which may be linked by their bitmaps and sizes.
 
-    ``blocks`` has ``component``, ``set_id``, ``n_shingles`` and ``signs``.  Linked sets differ in size by less than
-    ``percent``, and so in the length of their bitmaps by a few halvings (one from 50 on).  Every set is
-    compared at its own length and at these shorter ones.
+    ``blocks`` has ``component``, ``set_id``, ``n_shingles`` and ``signs``.
     """
-    size, halvings = F.octet_length("signs"), max(1, ceil(log2(100 / percent)))
-    lengths = F.explode(F.array(*[F.shiftright(size, i) for i in range(halvings + 1)]))
-    at_sizes = blocks.select("set_id", "n_shingles", "signs", size.alias("n_chars"), "component", lengths.alias("at"))
     tile = ["component", "one", "two"]
-    tiles = cut(at_sizes.withColumn("component", F.xxhash64("component", "at")).drop("at"), block_sets, 1 << 26)
+    tiles = cut(blocks.withColumn("n_chars", F.octet_length("signs")), block_sets, 1 << 26)
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("set_id", ignore_index=True)
@@ -289,16 +299,13 @@ def similar_rows(
     announced = spark.read.parquet(described)
     known = stored(announced.drop("keys", "signs"), "shingle-sets")
     filled = known.where("n_shingles > 0")
-    shared = Window.partitionBy("key")
-    edges = (
-        announced.where(F.col("keys").isNotNull())
-        .select("set_id", F.explode("keys").alias("key"))
-        .select("set_id", F.min("set_id").over(shared).alias("least"))
-        .where("set_id != least")
-    )
-    blocks = connected_components(edges).withColumnRenamed("node", "set_id")
-    signs = announced.where(F.col("signs").isNotNull()).select("set_id", "n_shingles", "signs")
-    blocks = stored(blocks.join(signs, "set_id").dropDuplicates(["set_id"]), "bitmaps")
+    of_key = Window.partitionBy("key")
+    ends = {"least": F.min("set_id").over(of_key), "most": F.max("set_id").over(of_key)}
+    keyed = announced.where(F.col("keys").isNotNull()).select("set_id", F.explode("keys").alias("key"))
+    shared = keyed.withColumns(ends).where("least != most").select("set_id", "key").distinct()
+    signs = announced.where(F.col("signs").isNotNull()).select("set_id", "n_shingles", "signs").dropDuplicates(["set_id"])
+    blocks = sized_blocks(shared, signs.drop("signs"), percent)
+    blocks = stored(blocks.join(signs, "set_id"), "bitmaps")
     remove_stored(spark, described)
     blocks = connected_components(possible_links(blocks, percent, block_sets)).withColumnRenamed("node", "set_id")
 
