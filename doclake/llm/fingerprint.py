@@ -88,8 +88,8 @@ def less(cell: Column, other: Column) -> Column:
 
 def peel(difference: Column) -> Column:
     """Words of the first and of the second table only, as ``first`` and ``second``; null if stuck."""
-    alone = lambda c: (F.abs(c["n"]) == 1) & (c["x"] == word_of(c["x"].bitwiseAND(LOW)))
-    word = lambda c: F.struct(c["n"].alias("n"), c["x"].alias("x"))
+    alone = lambda c: (F.abs(c["n"]) == 1) & (c["x"] == word_of(c["x"].bitwiseAND(LOW)))
+    word = lambda c: F.struct(c["n"].alias("n"), c["x"].alias("x"))
 
     def take_out(state: Column, pure: Column) -> Column:
         rest = F.transform(
@@ -103,7 +103,7 @@ def peel(difference: Column) -> Column:
 
     start = F.struct(difference.alias("cells"), F.array().cast("array<struct<n:int,x:bigint>>").alias("found"))
     end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step)
-    only = lambda found, n: F.transform(F.filter(found, lambda p: p["n"] == n), lambda p: p["x"])
+    only = lambda found, n: F.transform(F.filter(found, lambda p: p["n"] == n), lambda p: p["x"])
     return let(
         end,
         lambda s: F.when(
@@ -130,8 +130,8 @@ def fingerprint(words: Column) -> Column:
 
     Equal texts have equal fingerprints; a text without a paragraph has empty cells.
     """
-    cell = lambda c: F.concat(c["n"].cast("string"), F.lit(":"), F.hex(c["x"]))
-    one = lambda part: F.array_join(F.transform(sketch(part, *TRIES[0]), cell), " ")
+    cell = lambda c: F.concat(c["n"].cast("string"), F.lit(":"), F.hex(c["x"]))
+    one = lambda part: F.array_join(F.transform(sketch(part, *TRIES[0]), cell), " ")
     return F.array_join(F.transform(tables(words, table_count(words)), one), "\n")
 
 
@@ -154,7 +154,7 @@ def likeness(first: Column, second: Column) -> Column:
     """
 
     def share(found: Column) -> Column:
-        total = lambda side: F.aggregate(found, F.lit(0), lambda n, t: n + F.size(t[side]))
+        total = lambda side: F.aggregate(found, F.lit(0), lambda n, t: n + F.size(t[side]))
         common = F.size(first) - total("first")
         union = F.size(first) + total("second")
         return F.when(union == 0, 1.0).otherwise(common / union)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclake.llm import bpe, language_id, length_buckets, packing, quality_crf, quality_rules, similarity_join, toxicity, url_reputation, warc
@@ -62,18 +62,22 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify(docs, model).select("doc_id", kept_out.alias("held_out"), "lang_pred", "score")
 
 
+def page_of(record: str) -> Column:
+    """The page number at the end of a record's name."""
+    return F.regexp_extract(record, r"(-?\d+)>$", 1).try_cast("long")
+
+
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages as WARC archives, make every record addressable, and read them back."""
     folder = new_work_dir(spark, "archives")
     warc.write(read_table(spark, tables_dir, "pages"), f"{folder}/written")
     index = warc.normalise(spark, f"{folder}/written", f"{folder}/normalised")
-    page = lambda column: F.regexp_extract(column, r"(-?\d+)>$", 1).try_cast("long")
     return index.select(
-        page("record_id").alias("page_id"),
+        page_of("record_id").alias("page_id"),
         "payload_bytes",
         "payload_digest",
         "record_type",
-        page("refers_to").alias("refers_to"),
+        page_of("refers_to").alias("refers_to"),
         "file",
         "offset",
         "length",

@@ -38,8 +38,8 @@ def originals(pages: DataFrame, least_bytes: int) -> DataFrame:
 
 def record(date: str) -> Column:
     """One WARC record without its closing blank lines; a revisit has only the HTTP header."""
-    line = lambda name, value: F.concat(F.lit(name + ": "), value, F.lit("\r\n"))
-    urn = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(column).cast("string"), F.lit("")), F.lit(">"))
+    line = lambda name, value: F.concat(F.lit(name + ": "), value, F.lit("\r\n"))
+    urn = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(column).cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
         F.lit("Content-Length: "),
