@@ -9,6 +9,10 @@ block.  A key stands for several shingles at once, so frequent ones don't draw u
 texts together.  Sets with many empty parts, which have no key, also announce the pairs of
 their smallest hashes, of which linked sets share one.
 
+*Quoted passages.*  There are more than ``d + 1`` parts, so linked sets share several keys, and
+each set can spare some.  It gives up those that most sets announce, which come from passages that
+many texts quote.  The rarest key that two linked sets share is never among them.
+
 *Trees.*  In a block, sets are the leaves of a tree whose nodes hold the OR of their
 token bitmaps and their range of sizes.  Two nodes are descended into together only if the
 overlap that bitmaps and sizes allow could link a pair below them, and only if that
@@ -38,6 +42,8 @@ from doclake.llm.components import connected_components
 ODD = np.uint64(0x9E3779B97F4A7C15)
 FAN = 16
 MOST_BITS = 1 << 17
+#: Keys that a set can give up, as a share of the shingles in which linked sets may differ.
+SPARE = 0.1
 #: Rows up to which the wanted texts are sent to all tasks, at about 40 bytes each; more are joined by a shuffle.
 SENT_ROWS = 500_000
 
@@ -65,7 +71,7 @@ def shingles(text: str, width: int) -> np.ndarray:
 
 @lru_cache(maxsize=4096)
 def size_class(number: int, percent: int) -> tuple[int, int, int]:
-    """Smallest size, number of parts and tolerated empty parts of a class of set sizes.
+    """Smallest size, number of parts and parts beyond the necessary of a class of set sizes.
 
     Each class reaches farther than the sizes that can link with one set, so a set's
     partners lie in its own class or the next.
@@ -76,24 +82,28 @@ def size_class(number: int, percent: int) -> tuple[int, int, int]:
     if not differing:
         return low, 0, 0
     # The smallest sets have the most empty parts; more than three deviations above their mean are rare.
-    empty = 0
+    spare = 0
     for _ in range(4):
-        expected = (differing + 1 + empty) * exp(-(low * percent / 100) / (differing + 1 + empty))
-        empty = round(expected + 3 * expected**0.5)
-    return low, differing + 1 + empty, empty
+        expected = (differing + 1 + spare) * exp(-(low * percent / 100) / (differing + 1 + spare))
+        spare = round(expected + 3 * expected**0.5 + differing * SPARE)
+    return low, differing + 1 + spare, spare
 
 
 def next_size(low: int, percent: int) -> int:
     return low * 110 // percent + 1
 
 
-def keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """What a set announces: in its own size class, and in the next if partners may lie there."""
-    n, number, out = len(hashes), 0, [np.empty(0, np.uint64)]
+def keys(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """What a set announces: in its own size class, and in the next if partners may lie there.
+
+    The last bit of a key tells the two classes apart.  The numbers at 0 and 1 are how many keys with that
+    last bit the set can give up.
+    """
+    n, number, out, spares = len(hashes), 0, [np.empty(0, np.uint64)], [0, 0]
     while size_class(number + 1, percent)[0] <= n:
         number += 1
     for scheme in (number, number + 1):
-        low, parts, tolerated = size_class(scheme, percent)
+        low, parts, spare = size_class(scheme, percent)
         if not parts or n * 100 // percent < low:
             continue
         bounds = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
@@ -101,12 +111,15 @@ def keys(hashes: np.ndarray, percent: int) -> np.ndarray:
         full = np.flatnonzero(np.diff(np.append(starts, n)))
         sums = np.add.reduceat(mix(hashes + ODD), starts[full])
         salt = np.uint64(scheme << 32)
-        out.append(mix(mix(sums) + full.astype(np.uint64) + salt))
-        if parts - len(full) > tolerated:
+        own = [mix(mix(sums) + full.astype(np.uint64) + salt)]
+        # Linked sets agree in ``spare + 1`` parts or more, of which this set's empty parts have no key.
+        spares[scheme % 2] = max(0, spare - (parts - len(full)))
+        if parts - len(full) > spare:
             first = hashes[: n - -(-n * percent // 100) + 2]
             one, other = np.triu_indices(len(first), 1)
-            out.append(mix(mix(first[one] + salt) + first[other]))
-    return np.concatenate(out)
+            own.append(mix(mix(first[one] + salt) + first[other]))
+        out += [(x & ~np.uint64(1)) | np.uint64(scheme % 2) for x in own]
+    return np.concatenate(out), spares
 
 
 def bits_for(size: int) -> int:
@@ -200,9 +213,9 @@ def row_hash() -> Column:
 
 
 def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``row_id``, ``n_chars``, ``n_shingles``, ``set_id``, ``signs`` and ``keys``.
+    """``doc_id``, ``row_id``, ``n_chars``, ``n_shingles``, ``set_id``, ``signs``, ``keys`` and ``spares``.
 
-    A task gives the bitmap and the keys of equal sets once.
+    A task gives the last three of equal sets once.
 
     ``row_id`` is the ``row_hash``, and ``set_id`` a 64-bit hash of the set, null for an empty one.
     """
@@ -217,15 +230,18 @@ def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     known = xxh3_64_intdigest(hashes.tobytes()) - 2**63 if len(hashes) else None
                     new = known is not None and known not in seen
                     seen.add(known)
-                    own = (bitmap(hashes, bits_for(len(hashes))).tobytes(), keys(hashes, percent).view(np.int64)) if new else (None, None)
+                    own = (None, None, None)
+                    if new:
+                        announced, spares = keys(hashes, percent)
+                        own = bitmap(hashes, bits_for(len(hashes))).tobytes(), announced.view(np.int64), spares
                     rows.append((len(text), len(hashes), known, *own))
-                out = pd.DataFrame(rows, columns=["n_chars", "n_shingles", "set_id", "signs", "keys"], dtype=object)
+                out = pd.DataFrame(rows, columns=["n_chars", "n_shingles", "set_id", "signs", "keys", "spares"], dtype=object)
                 out.insert(0, "doc_id", part["doc_id"].astype("Int64").array)
                 out.insert(1, "row_id", part["row_id"].array)
                 yield out
 
     rows = texts(docs).withColumn("row_id", row_hash())
-    schema = "doc_id long, row_id long, n_chars long, n_shingles long, set_id long, signs binary, keys array<long>"
+    schema = "doc_id long, row_id long, n_chars long, n_shingles long, set_id long, signs binary, keys array<long>, spares array<int>"
     return rows.mapInPandas(run, schema)
 
 
@@ -250,15 +266,27 @@ def cut(blocks: DataFrame, block_sets: int, block_chars: int) -> DataFrame:
     )
 
 
-def sized_blocks(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+def rarest(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``shared`` without the most frequent keys of each set, as many as it can spare.
+
+    ``shared`` has ``set_id``, ``key`` and ``n``, the key's frequency, ``sets`` ``set_id`` and ``spares``.
+    All sets order keys alike, and of the keys that linked sets share each gives up all but one at most.
+    """
+    scheme = F.col("key").bitwiseAND(1).cast("int")
+    place = F.row_number().over(Window.partitionBy("set_id", scheme).orderBy(F.desc("n"), "key"))
+    ranked = shared.withColumn("place", place).join(sets, "set_id")
+    return ranked.where(F.col("place") > F.get("spares", scheme)).drop("place", "spares", "n")
+
+
+def sized_blocks(shared: DataFrame, percent: int) -> DataFrame:
     """``set_id`` and ``component``: sets that keys connect through sets of similar size.
 
-    ``shared`` has ``set_id`` and ``key``, ``sizes`` ``set_id`` and ``n_shingles``.  Sizes are cut into bands so wide that linked
+    ``shared`` has ``set_id``, ``key`` and ``n_shingles``.  Sizes are cut into bands so wide that linked
     sets lie in the same or in neighbouring ones, and every set takes part in its band and in the next.
     Without bands, a passage that many texts quote would connect most of a corpus.
     """
     band = F.floor(F.log("n_shingles") / (1.001 * log(100 / percent)))
-    rows = shared.join(sizes, "set_id").select("set_id", "key", F.explode(F.array(band, band + 1)).alias("band"))
+    rows = shared.select("set_id", "key", F.explode(F.array(band, band + 1)).alias("band"))
     rows = stored(rows.withColumn("node", F.xxhash64("set_id", "band")), "bands")
     least = F.min("node").over(Window.partitionBy("key", "band")).alias("least")
     found = connected_components(rows.select("node", least).where("node != least"))
@@ -297,15 +325,15 @@ def similar_rows(
     spark = docs.sparkSession
     described = store(describe(docs, width, percent), "shingle-keys")
     announced = spark.read.parquet(described)
-    known = stored(announced.drop("keys", "signs"), "shingle-sets")
+    known = stored(announced.drop("keys", "signs", "spares"), "shingle-sets")
     filled = known.where("n_shingles > 0")
     of_key = Window.partitionBy("key")
-    ends = {"least": F.min("set_id").over(of_key), "most": F.max("set_id").over(of_key)}
+    ends = {"least": F.min("set_id").over(of_key), "most": F.max("set_id").over(of_key), "n": F.count("*").over(of_key)}
     keyed = announced.where(F.col("keys").isNotNull()).select("set_id", F.explode("keys").alias("key"))
-    shared = keyed.withColumns(ends).where("least != most").select("set_id", "key").distinct()
-    signs = announced.where(F.col("signs").isNotNull()).select("set_id", "n_shingles", "signs").dropDuplicates(["set_id"])
-    blocks = sized_blocks(shared, signs.drop("signs"), percent)
-    blocks = stored(blocks.join(signs, "set_id"), "bitmaps")
+    shared = keyed.withColumns(ends).where("least != most").select("set_id", "key", "n").distinct()
+    sets = announced.where(F.col("signs").isNotNull()).dropDuplicates(["set_id"])
+    blocks = sized_blocks(rarest(shared, sets.select("set_id", "n_shingles", "spares")), percent)
+    blocks = stored(blocks.join(sets.select("set_id", "n_shingles", "signs"), "set_id"), "bitmaps")
     remove_stored(spark, described)
     blocks = connected_components(possible_links(blocks, percent, block_sets)).withColumnRenamed("node", "set_id")
 

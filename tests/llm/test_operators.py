@@ -202,6 +202,20 @@ def test_similarity_join_matches_brute_force(spark, width, percent, block):
     assert sorted(tuple(r) for r in found.collect()) == joined_by_brute_force(rows, width, percent)
 
 
+def test_texts_that_quote_one_passage_keep_their_links(spark):
+    """All texts share frequent keys, which they give up; copies among them are still found."""
+    rng = random.Random(11)
+    passage = [f"quoted{i}" for i in range(60)]
+    rows = []
+    for family in range(40):
+        words = [f"w{rng.randrange(5000)}" for _ in range(rng.choice([30, 60, 120]))]
+        for copy in range(3):
+            rows.append((family * 10 + copy, " ".join(words[:20] + passage + words[20:])))
+            words[rng.randrange(len(words))] = "edited"
+    found = similarity_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert sorted(tuple(r) for r in found.collect()) == joined_by_brute_force(rows, 4, 85)
+
+
 def test_similarity_join_takes_odd_rows_and_empty_tables(odd, none):
     rows = similarity_join.similar_groups(odd).collect()
     assert len(rows) == len(ODD) and all(r.component_id == r.doc_id for r in rows)
