@@ -114,10 +114,28 @@ def peel(difference: Column) -> Column:
 
 
 def tables(words: Column, count: Column) -> Column:
-    """The words dealt to ``count`` tables."""
-    return F.transform(
-        F.sequence(F.lit(0), count - 1), lambda i: F.filter(words, lambda word: word.bitwiseAND(LOW) % count == i)
-    )
+    """The words dealt to ``count`` tables by equal ranges of another hash.
+
+    Words are sorted together with a mark for the start of each range and cut at the marks, so
+    the work hardly grows faster than the number of words.
+    """
+    entry = lambda at, mine, word: F.struct(at.alias("at"), mine.alias("mine"), word.alias("word"))
+    start = lambda i: F.expr("-2147483648L") + F.floor(i.cast("double") * 2**32 / count)
+    marks = F.transform(F.sequence(F.lit(0), count - 1), lambda i: entry(start(i), F.lit(False), F.lit(0).cast("long")))
+    dealt = F.transform(words, lambda word: entry(F.hash(word).cast("long"), F.lit(True), word))
+
+    def parts(rows: Column) -> Column:
+        places = F.filter(F.transform(rows, lambda row, i: F.when(~row["mine"], i + 1)), lambda i: i.isNotNull())
+
+        def part(places: Column) -> Column:
+            end = lambda j: F.coalesce(F.get(places, j + 1), F.size(rows) + 1)
+            return F.transform(
+                places, lambda at, j: F.transform(F.slice(rows, at + 1, end(j) - at - 1), lambda row: row["word"])
+            )
+
+        return let(places, part)
+
+    return let(F.array_sort(F.concat(marks, dealt)), parts)
 
 
 def table_count(*words: Column) -> Column:

@@ -262,6 +262,15 @@ def test_fingerprints_recover_the_differing_paragraphs(spark):
     assert got[1].f == got[1].g and got[0].f != got[0].g
 
 
+def test_words_are_dealt_to_tables_once(spark):
+    """Both versions of a text deal a word to the same table, and the last table ends with the last word."""
+    docs = spark.createDataFrame([(list(range(500)), list(range(100, 900)), 90), ([], [7], 1)], "a array<long>, b array<long>, n int")
+    for row in docs.select("a", "b", "n", *(fingerprint.tables(F.col(c), F.col("n")).alias(f"of_{c}") for c in "ab")).collect():
+        assert len(row.of_a) == len(row.of_b) == row.n
+        assert sorted(w for t in row.of_a for w in t) == row.a and sorted(w for t in row.of_b for w in t) == row.b
+        assert all(set(x) & set(row.b) == set(y) & set(row.a) for x, y in zip(row.of_a, row.of_b))
+
+
 def test_likeness_is_exact_where_no_table_can_be_peeled(spark, monkeypatch):
     monkeypatch.setattr(fingerprint, "TRIES", ((1, 32),))
     rows = spark.createDataFrame([("a\nb\nc\nd", "a\nb\nx\ny")], "a string, b string")
