@@ -92,6 +92,11 @@ def archive_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return B.ingest_folder(spark, folder)
 
 
+def large_archive_ingest(spark: SparkSession, file: str) -> DataFrame:
+    """Append the members of one very large plain tar file to ``l_bronze.raw_data``, reading its parts side by side."""
+    return B.ingest_large_archive(spark, file)
+
+
 def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive files with path, size and landing time; the bytes are not read."""
     return A.file_inventory(archives(spark, tables_dir))

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from doclake.operators.archives import latest_deliveries
 from doclake.plans import storage
 from doclake.sources import tables
-from doclake.sources.archives import BRONZE_COLUMNS, expand_archives, read_archive_files, rewrite_path
+from doclake.sources.archives import BRONZE_COLUMNS, expand_archives, expand_large_archive, read_archive_files, rewrite_path
 from doclake.sources.tables import materialize
 
 BRONZE_TABLE = f"{tables.BRONZE_DB}.raw_data"
@@ -88,6 +88,19 @@ def ingest_folder(spark: SparkSession, folder: str, table: str = BRONZE_TABLE, l
     return ingest(spark, files, table, parts=max(least_parts, -(-packed // part_bytes)))
 
 
+def ingest_large_archive(spark: SparkSession, path: str, table: str = BRONZE_TABLE, part_bytes: int = 128 << 20) -> DataFrame:
+    """Append the members of one plain tar file to ``table``, several parts of the file at once.
+
+    Returns the members with their position and size.  They are written once more for that, so that the
+    file itself is read only once.
+    """
+    tables.ensure_namespaces(spark, table.split(".")[0])
+    rows = materialize(expand_large_archive(spark, path, part_bytes))
+    loaded = rows.select(*BRONZE_COLUMNS, F.lit(uuid.uuid4().hex).alias("load_id"))
+    tables.append_table(loaded, table, partition_by=("load_id",))
+    return rows
+
+
 def _chunked(pending: DataFrame, chunk_archives: int) -> tuple[DataFrame, int]:
     """Spread pending archives over chunks of about ``chunk_archives`` by path hash.
 

@@ -18,10 +18,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doclake.sources import tar_reader
+from doclake.sources import tar_ranges, tar_reader
+from doclake.sources.tables import materialize
 
-# Ship the worker module by value: executors need not have this package installed.
+# Ship the worker modules by value: executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tar_reader)
+cloudpickle.register_pickle_by_value(tar_ranges)
 
 BRONZE_COLUMNS = ("file_path", "filename", "xml_value", "error")
 ARCHIVE_ERROR = "archive_error"
@@ -87,12 +89,12 @@ def expand_raw(archives: DataFrame, with_data: bool = True) -> DataFrame:
     return archives.select("path", "content").mapInArrow(body, tar_reader.RAW_SCHEMA)
 
 
-def bronze_rows(raw: DataFrame, keep_path: bool = False) -> DataFrame:
+def bronze_rows(raw: DataFrame, keep_path: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Bronze rows from ``expand_raw``: ``file_path, filename, xml_value, error``.
 
     Member bytes are decoded as strict UTF-8; invalid bytes give a null
     ``xml_value`` and error ``undecodable``.  A failed archive adds the row
-    ``(file_path, 'Error', '', 'archive_error')``.
+    ``(file_path, 'Error', '', 'archive_error')``.  Columns named in ``extra`` are kept.
     """
     is_error = F.col("record") == "error"
     text = F.try_validate_utf8(F.col("content").cast("string"))
@@ -106,7 +108,7 @@ def bronze_rows(raw: DataFrame, keep_path: bool = False) -> DataFrame:
     ]
     if keep_path:
         cols += [F.col("path").alias("archive_path"), F.col("member_bytes")]
-    return raw.where(F.col("record") != "summary").select(*cols)
+    return raw.where(F.col("record") != "summary").select(*cols, *extra)
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
@@ -114,6 +116,23 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     return bronze_rows(expand_raw(archives))
 
 
+def expand_large_archive(spark: SparkSession, path: str, part_bytes: int = 128 << 20) -> DataFrame:
+    """Bronze rows of one plain tar file, with ``position`` and ``bytes``, read in parts by many tasks.
+
+    One task lists where the members lie, from their headers alone.  Each part of about
+    ``part_bytes`` then has its own task, which holds only a few members at a time, so the file
+    may be larger than memory and than the 2 GiB of a binary scan.  ``position`` counts regular
+    members from 1; a damaged file ends with an error row.
+    """
+    file = spark.createDataFrame([(path,)], "path string")
+    index = materialize(file.mapInArrow(tar_ranges.index_batches, tar_ranges.INDEX_SCHEMA))
+    part = F.coalesce(F.floor(F.col("start") / part_bytes), F.lit(0)).cast("int")
+    parts = (index.agg(F.max(part)).first()[0] or 0) + 1
+    placed = index.repartitionById(parts, part).sortWithinPartitions("start")
+    rows = bronze_rows(placed.mapInArrow(tar_ranges.read_batches, tar_ranges.MEMBER_SCHEMA), extra=("position", "member_bytes"))
+    return rows.select("position", "file_path", "filename", F.col("member_bytes").alias("bytes"), "xml_value", "error")
+
+
 def member_names(archives: DataFrame) -> DataFrame:
     """Names bronze ingest gives for the archives, without transferring member bytes."""
     raw = expand_raw(archives, with_data=False)
