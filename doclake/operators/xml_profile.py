@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doclake.operators.versions import delivery_rank
-from doclake.sources import xml_paths
+from doclake.sources import tar_ranges, tar_reader, xml_paths
 
-cloudpickle.register_pickle_by_value(xml_paths)
+for module in (xml_paths, tar_ranges, tar_reader):
+    cloudpickle.register_pickle_by_value(module)
 
 
 def document_paths(parsed: DataFrame, *keep: Column) -> DataFrame:

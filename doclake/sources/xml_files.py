@@ -2,7 +2,8 @@
 
 Row elements are found at any depth, and given only if the whole file is well-formed.
 Partition folders of the form ``name=value`` become columns, as for any file source.  A
-file is read whole by one task.
+file is read by one task, which holds only one of its elements at a time, so it may be larger
+than memory.  It must lie on storage that Arrow knows.
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ from pyspark.sql import types as T
 
 from doclake.functions import xml as X
 from doclake.operators.documents import parse
-from doclake.sources import xml_paths
+from doclake.sources import tar_ranges, tar_reader, xml_paths
 
-cloudpickle.register_pickle_by_value(xml_paths)
+for module in (xml_paths, tar_ranges, tar_reader):
+    cloudpickle.register_pickle_by_value(module)
+
+TASKS_PER_CORE = 8
 
 SCAN_SCHEMA = T.StructType(
     [
@@ -36,9 +40,13 @@ def scan_xml_files(spark: SparkSession, folder: str, row_tag: str = X.ROOT_TAG)
     A file that isn't well-formed has one row, with position 0 and no value.  An element inside another of
     the same name is part of that one.
     """
-    files = spark.read.text(folder, wholetext=True).withColumnRenamed("value", "xml")
-    files = files.withColumn("source_file", F.col("_metadata.file_path"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.drop("xml").schema)
+    # Spark lists the files without their bytes, and the tasks read them part by part.
+    found = spark.read.format("binaryFile").load(folder)
+    files = found.withColumn("source_file", F.col("_metadata.file_path")).withColumnRenamed("path", "place")
+    files = files.drop("modificationTime", "length", "content")
+    # The scan plans a task for every few dozen small files.
+    files = files.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.drop("place").schema)
     return files.mapInArrow(xml_paths.row_batches(row_tag), f"{kept}, {xml_paths.ROWS_SCHEMA}")
 
 

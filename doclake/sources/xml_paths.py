@@ -1,19 +1,27 @@
 """What one XML document holds, for ``DataFrame.mapInArrow``: its paths, or its row elements.
 
 The per-document work is a small ElementTree walk; all counting and merging across
-documents runs in Spark.  Imports only the standard library and pyarrow so it can
-be shipped to executors by value.
+documents runs in Spark.  Imports only what can be shipped to executors by value.
 """
 
 from __future__ import annotations
 
+import codecs
+import io
 import re
 import xml.etree.ElementTree as ET
 from collections import Counter
 
+from doclake.sources.tar_ranges import open_file
+
 PATHS_SCHEMA = "path string, occurrences bigint, data_type string, repeated boolean"
 ROWS_SCHEMA = "position bigint, xml_value string"
 
+# Files are read in parts of this size, and output batches end at these many characters or rows.
+PART_BYTES = 1 << 20
+FLUSH_CHARS = 8 << 20
+FLUSH_ROWS = 4096
+
 # A number written plainly: no plus sign, leading zeros or negative zero.
 INTEGER = re.compile(r"0|-?[1-9][0-9]{0,18}")
 
@@ -73,39 +81,82 @@ def path_batches(batches):
         yield pa.RecordBatch.from_arrays(columns, names=[*others, "path", "occurrences", "data_type", "repeated"])
 
 
-def row_elements(text: str, row_tag: str) -> list[str] | None:
-    """The elements named ``row_tag`` at any depth, each as a document of its own; None if ``text`` isn't well-formed.
+def text_parts(file):
+    """The text of an open UTF-8 file from its start, a part at a time."""
+    file.seek(0)
+    decoder = codecs.getincrementaldecoder("utf-8-sig")()
+    while data := file.read(PART_BYTES):
+        yield decoder.decode(data)
+    yield decoder.decode(b"", final=True)
 
-    One inside another is part of that one.
-    """
+
+def is_well_formed(file) -> bool:
+    """Whether all of an open file is well-formed XML; builds no tree."""
+    parser = ET.XMLParser(target=object())
     try:
-        root = ET.fromstring(text)
-    except ET.ParseError:
-        return None
-    found, stack = [], [root]
-    while stack:
-        elem = stack.pop()
-        if elem.tag == row_tag:
-            elem.tail = None
-            found.append(ET.tostring(elem, encoding="unicode"))
-        else:
-            stack += reversed(elem)
-    return found
+        for text in text_parts(file):
+            parser.feed(text)
+        parser.close()
+    except (ET.ParseError, UnicodeDecodeError):
+        return False
+    return True
+
+
+def row_elements(file, row_tag: str):
+    """The elements named ``row_tag`` at any depth of a well-formed file, each as a document of its own.
+
+    One inside another is part of that one.  What has been given or stands outside is dropped from
+    the tree, so memory doesn't grow with the file.
+    """
+    parser, parents, row = ET.XMLPullParser(("start", "end")), [], None
+    for text in text_parts(file):
+        parser.feed(text)
+        for event, elem in parser.read_events():
+            if event == "start":
+                row = elem if row is None and elem.tag == row_tag else row
+                parents.append(elem)
+                continue
+            parents.pop()
+            if elem is row:
+                elem.tail, row = None, None
+                yield ET.tostring(elem, encoding="unicode")
+            if row is None and parents:
+                parents[-1].remove(elem)
 
 
 def row_batches(row_tag: str):
-    """mapInArrow body: column ``xml`` -> its row elements, counted from 1; position 0 marks a broken file."""
+    """mapInArrow body: files ``place`` -> their row elements, counted from 1; position 0 marks a broken file."""
+
+    def rows_of(place):
+        with open_file(place) as opened:
+            # A small file is fetched once; a large one is read once to check it and once for its rows.
+            file = io.BytesIO(opened.read()) if opened.size() <= PART_BYTES else opened
+            if is_well_formed(file):
+                yield from enumerate(row_elements(file, row_tag), 1)
+            else:
+                yield 0, None
 
     def run(batches):
         import pyarrow as pa
 
         for batch in batches:
-            others = [name for name in batch.schema.names if name != "xml"]
-            for i, text in enumerate(batch.column("xml").to_pylist()):
-                rows = row_elements((text or "").removeprefix("\ufeff"), row_tag)
-                rows, first = ([None], 0) if rows is None else (rows, 1)
-                columns = [batch.column(name).take(pa.array([i] * len(rows), pa.int64())) for name in others]
-                columns += [pa.array(range(first, first + len(rows)), pa.int64()), pa.array(rows, pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, names=[*others, "position", "xml_value"])
+            others = [name for name in batch.schema.names if name != "place"]
+            taken, rows, held = [], [], 0
+
+            def flush():
+                columns = [batch.column(name).take(pa.array(taken, pa.int64())) for name in others]
+                columns += [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())]
+                return pa.RecordBatch.from_arrays(columns, names=[*others, "position", "xml_value"])
+
+            for i, place in enumerate(batch.column("place").to_pylist()):
+                for row in rows_of(place):
+                    taken.append(i)
+                    rows.append(row)
+                    held += len(row[1] or "")
+                    if held >= FLUSH_CHARS or len(rows) >= FLUSH_ROWS:
+                        yield flush()
+                        taken, rows, held = [], [], 0
+            if rows:
+                yield flush()
 
     return run

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from doclake.sources.xml_files import document_ids, read_xml_files
+from doclake.sources.xml_files import document_ids, read_xml_files, scan_xml_files
 
 
 def test_reads_documents_and_skips_bad_files(spark, workdir):
@@ -55,3 +55,13 @@ def test_bulk_files_land_in_silver_and_broken_ones_are_listed(spark, workdir):
         assert sorted((r.position, r.title, r.is_qualified) for r in rows) == [(1, "CO2 & air", True), (2, "CO2 & air", True)]
     broken = spark.table("l_silver.some_broken").collect()
     assert len(broken) == 2 and all(r.filename.endswith("broken.xml") for r in broken)
+
+
+def test_many_small_files_share_tasks(spark, workdir):
+    os.makedirs(f"{workdir}/xml")
+    for i in range(1500):
+        with open(f"{workdir}/xml/{i}.xml", "w") as file:
+            file.write(f"<doc>{i}</doc>")
+    rows = scan_xml_files(spark, f"{workdir}/xml", "doc")
+    assert rows.rdd.getNumPartitions() <= 8 * spark.sparkContext.defaultParallelism
+    assert {r.xml_value for r in rows.collect()} == {f"<doc>{i}</doc>" for i in range(1500)}
