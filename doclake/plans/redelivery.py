@@ -9,7 +9,7 @@ has them or they no longer qualify.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doclake.plans import bronze as B
@@ -44,7 +44,7 @@ def carry_deliveries(spark: SparkSession, archives: DataFrame, location: str) ->
     B.load_deliveries(spark, archives, newer, location)
     landed = B.of_deliveries(B.stored_bronze(spark, location).where(arrived), newer)
     silver = materialize(S.silver_rows(landed).withColumn("archive_name", B.archive_name(F.col("file_path"))))
-    storage.replace_partitions(silver, f"{location}/silver", "archive_name")
+    storage.replace_partitions(silver.repartition("archive_name"), f"{location}/silver", "archive_name")
 
     doc_id = E.doc_id(F.col("archive_name"), F.col("filename"))
     documents = materialize(E.export_documents(silver.where("is_qualified"), doc_id, keep=("archive_name", "file_path")))
@@ -52,10 +52,23 @@ def carry_deliveries(spark: SparkSession, archives: DataFrame, location: str) ->
     changed = before.join(documents.select("doc_id", "json"), "doc_id", "full").where(~F.col("old").eqNullSafe(F.col("json")))
     action = F.when(F.col("json").isNull(), F.lit(DELETE)).otherwise(F.lit(UPSERT))
     storage.append(changed.select("doc_id", action.alias("action"), "json", F.now().alias("loaded_at")), f"{location}/changes")
-    storage.replace_partitions(documents, f"{location}/export", "archive_name")
+    storage.replace_partitions(documents.repartition("archive_name"), f"{location}/export", "archive_name")
     storage.append(newer, f"{location}/deliveries")
 
 
+def carry_as_landed(spark: SparkSession, archives: DataFrame, location: str) -> None:
+    """Carry each of many ``archives`` as if it had arrived alone, in the order in which they landed.
+
+    Archives of different names don't touch each other's rows.  So the first deliveries of all names are
+    carried side by side, then the second ones, and so on: as many loads as one name has deliveries.
+    """
+    landing = Window.partitionBy(B.archive_name(F.col("path"))).orderBy("modification_time", "path")
+    turns = materialize(archives.select("path", F.row_number().over(landing).alias("turn")))
+    for turn in range(1, (turns.agg(F.max("turn")).first()[0] or 0) + 1):
+        arrived = turns.where(F.col("turn") == turn).select("path")
+        carry_deliveries(spark, archives.join(arrived, "path", "left_semi"), location)
+
+
 def read_changes(spark: SparkSession, location: str) -> DataFrame:
     """What to write to and delete from a search index, in the order of ``loaded_at``."""
     return storage.read_or_empty(spark, f"{location}/changes", CHANGE_SCHEMA)

@@ -64,6 +64,20 @@ def test_any_order_of_arrival_gives_one_export(spark, workdir, monkeypatch, seed
     assert all(len(names) <= 1 for names in parsed)
 
 
+def test_many_archives_take_as_many_loads_as_one_name_has_deliveries(spark, workdir, monkeypatch):
+    carry, loads = redelivery.carry_deliveries, []
+    monkeypatch.setattr(redelivery, "carry_deliveries", lambda *given: loads.append(carry(*given)))
+    day = datetime.datetime(2019, 5, 1)
+    others = [(f"dbfs:/in/more{i}.tgz", day, make_tar([("a.xml", document(f"M{i}"))], "gz")) for i in range(8)]
+    redelivery.carry_as_landed(spark, spark.createDataFrame([*deliveries(), *others], ARCHIVES), workdir)
+    assert len(loads) == 2
+    titles = {r.doc_id: r.title for r in redelivery.read_export(spark, workdir).collect()}
+    assert titles == {"one.tgz#a.xml": "A2", "one.tgz#d.xml": "D", "two.tgz#a.xml": "Other"} | {f"more{i}.tgz#a.xml": f"M{i}" for i in range(8)}
+    # What the first deliveries had and the second ones lack was indexed and then deleted.
+    gone = redelivery.read_changes(spark, workdir).where("action = 'delete'").collect()
+    assert {r.doc_id for r in gone} == {"one.tgz#b.xml", "one.tgz#c.xml", "three.tgz#a.xml"}
+
+
 def test_redelivery_equals_one_load_of_what_counts(spark, sf_dir):
     delivered = jobs.redelivered_archive_upsert(spark, sf_dir)
     named = delivered.select(F.col("archive_name").alias("file_path"), "filename", "xml_value")
