@@ -1,10 +1,12 @@
 """XML files read directly: one row per document element of well-formed files."""
 
+import io
 import os
 
 from pyspark.sql import functions as F
 
 from doclake.sources.xml_files import document_ids, read_xml_files, scan_xml_files
+from doclake.sources.xml_paths import PART_BYTES, row_elements
 
 
 def test_reads_documents_and_skips_bad_files(spark, workdir):
@@ -57,6 +59,14 @@ def test_bulk_files_land_in_silver_and_broken_ones_are_listed(spark, workdir):
     assert len(broken) == 2 and all(r.filename.endswith("broken.xml") for r in broken)
 
 
+def test_elements_come_before_the_file_is_read_to_its_end():
+    document = "<doc><p>é &lt; 1</p></doc>"
+    file = io.BytesIO(f"<all>{f'<a>{document}text</a>' * (4 * PART_BYTES // len(document))}</all>".encode())
+    elements = row_elements(file, "doc")
+    assert next(elements) == document and file.tell() <= 2 * PART_BYTES
+    assert {document} == set(elements)
+
+
 def test_many_small_files_share_tasks(spark, workdir):
     os.makedirs(f"{workdir}/xml")
     for i in range(1500):
