@@ -21,6 +21,8 @@ ROWS_SCHEMA = "position bigint, xml_value string"
 PART_BYTES = 1 << 20
 FLUSH_CHARS = 8 << 20
 FLUSH_ROWS = 4096
+# The paths of so many documents are held at once; each has dozens.
+DOCUMENTS = 200
 
 # A number written plainly: no plus sign, leading zeros or negative zero.
 INTEGER = re.compile(r"0|-?[1-9][0-9]{0,18}")
@@ -68,17 +70,19 @@ def path_batches(batches):
     """mapInArrow body: column ``xml`` -> one row for each document and path; other columns are repeated."""
     import pyarrow as pa
 
-    for batch in batches:
-        others = [name for name in batch.schema.names if name != "xml"]
-        taken, rows = [], []
-        for i, text in enumerate(batch.column("xml").to_pylist()):
-            for path, entry in document_paths(text).items() if text is not None else ():
-                taken.append(i)
-                rows.append((path, *entry))
-        columns = [batch.column(name).take(pa.array(taken, pa.int64())) for name in others]
-        kinds = (pa.string(), pa.int64(), pa.string(), pa.bool_())
-        columns += [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
-        yield pa.RecordBatch.from_arrays(columns, names=[*others, "path", "occurrences", "data_type", "repeated"])
+    kinds = (pa.string(), pa.int64(), pa.string(), pa.bool_())
+    for whole in batches:
+        for start in range(0, whole.num_rows, DOCUMENTS):
+            batch = whole.slice(start, DOCUMENTS)
+            others = [name for name in batch.schema.names if name != "xml"]
+            taken, rows = [], []
+            for i, text in enumerate(batch.column("xml")):
+                for path, entry in document_paths(text.as_py()).items() if text.is_valid else ():
+                    taken.append(i)
+                    rows.append((path, *entry))
+            columns = [batch.column(name).take(pa.array(taken, pa.int64())) for name in others]
+            columns += [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*others, "path", "occurrences", "data_type", "repeated"])
 
 
 def text_parts(file):

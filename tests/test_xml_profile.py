@@ -79,3 +79,14 @@ def test_documents_can_be_read_with_the_nested_schema(spark):
     assert schema.simpleString() == "struct<_id:string,n:array<bigint>,t:array<struct<_VALUE:string,_lang:string>>>"
     rows = parsed.select(F.from_xml("xml_value", schema).alias("d")).select("d.*").collect()
     assert [(r._id, r.n, [t._VALUE for t in r.t]) for r in rows] == [("1", [5], ["A"]), ("x", [6, 7], ["B", "C"])]
+
+
+def test_paths_of_many_documents_come_in_small_batches():
+    import pyarrow as pa
+
+    from doclake.sources.xml_paths import path_batches
+
+    whole = pa.RecordBatch.from_pydict({"n": [*range(2000)], "xml": ["<a><b/><c/></a>", None] * 1000})
+    found = list(path_batches([whole]))
+    assert max(batch.num_rows for batch in found) <= 600
+    assert [n for batch in found for n in batch.column("n").to_pylist()] == [n for n in range(0, 2000, 2) for _ in range(3)]
