@@ -14,19 +14,18 @@ LATE_AFTER_DAYS = 28
 def member_profile(archives: DataFrame) -> DataFrame:
     """Per archive: compression, member counts by kind, bytes, undecodable, failed.
 
-    One pass over the bytes: the tar reader emits member rows plus one summary row
-    per archive; validation and counting run in the JVM on those rows.
+    One pass over the bytes, which stay where they are read: the tar reader emits a row
+    for each member, without its content, plus one summary row per archive.
     """
-    raw = expand_raw(archives)
+    raw = expand_raw(archives, with_data=False)
     member = F.col("record") == "member"
-    valid = F.try_validate_utf8(F.col("content").cast("string")).isNotNull()
     is_xml = F.lower(F.col("filename")).endswith(".xml")
     stats = raw.groupBy("path").agg(
         F.max(F.when(F.col("record") == "summary", F.col("compression"))).alias("compression"),
         F.count_if(member).alias("members"),
         F.count_if(member & is_xml).alias("xml_members"),
         F.coalesce(F.sum(F.when(member, F.col("member_bytes"))), F.lit(0)).cast("bigint").alias("member_bytes"),
-        F.count_if(member & ~valid).alias("undecodable"),
+        F.count_if("undecodable").alias("undecodable"),
         F.max(F.col("record") == "error").alias("failed"),
     )
     return stats.select(

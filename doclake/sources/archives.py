@@ -82,8 +82,9 @@ def first_n_archives(inventory: DataFrame, n: int = 2) -> DataFrame:
 def expand_raw(archives: DataFrame, with_data: bool = True) -> DataFrame:
     """One row per archive record, as produced by the tar reader.
 
-    Columns: ``path, record, filename, content, member_bytes, compression`` where
-    ``record`` is ``member``, ``error`` or ``summary`` (one per archive).
+    Columns: ``path, record, filename, content, member_bytes, compression, undecodable`` where
+    ``record`` is ``member``, ``error`` or ``summary`` (one per archive).  ``with_data=False``
+    leaves ``content`` null and says in ``undecodable`` whether it isn't UTF-8.
     """
     body = tar_reader.expand_batches if with_data else tar_reader.expand_names_batches
     return archives.select("path", "content").mapInArrow(body, tar_reader.RAW_SCHEMA)

@@ -107,6 +107,14 @@ def iter_members(content: bytes, with_data: bool = True) -> Iterator[tuple[str |
         yield None, None, -1
 
 
+def is_utf8(data: bytes) -> bool:
+    try:
+        data.decode("utf-8")
+        return True
+    except UnicodeDecodeError:
+        return False
+
+
 def is_tar(content: bytes) -> bool:
     """True when the (possibly compressed) stream starts with a valid tar header."""
     try:
@@ -122,7 +130,7 @@ def is_tar(content: bytes) -> bool:
 
 RAW_SCHEMA = (
     "path string, record string, filename string, content binary, "
-    "member_bytes bigint, compression string"
+    "member_bytes bigint, compression string, undecodable boolean"
 )
 
 # Output batches are flushed at this many bytes or rows, whichever comes first,
@@ -137,6 +145,7 @@ def expand_batches(batches, with_data: bool = True):
     ``record`` is ``member`` for a regular member, ``error`` for the marker row of
     an archive that failed, and ``summary`` for one row per archive carrying its
     compression (null when the content is not a tar in any supported codec).
+    ``undecodable`` tells of a member without its bytes whether they aren't UTF-8.
     """
     import pyarrow as pa
 
@@ -148,18 +157,20 @@ def expand_batches(batches, with_data: bool = True):
             ("content", pa.binary()),
             ("member_bytes", pa.int64()),
             ("compression", pa.string()),
+            ("undecodable", pa.bool_()),
         ]
     )
     columns: dict[str, list] = {name: [] for name in schema.names}
     size = 0
 
-    def add(path, record, filename, data, nbytes, compression):
+    def add(path, record, filename, data, nbytes, compression, undecodable=None):
         columns["path"].append(path)
         columns["record"].append(record)
         columns["filename"].append(filename)
         columns["content"].append(data)
         columns["member_bytes"].append(nbytes)
         columns["compression"].append(compression)
+        columns["undecodable"].append(undecodable)
 
     def flush():
         batch = pa.RecordBatch.from_pydict(columns, schema=schema)
@@ -175,12 +186,14 @@ def expand_batches(batches, with_data: bool = True):
             content = contents[i].as_py() or b""
             codec = compression_of(content) if is_tar(content) else None
             add(path, "summary", None, None, None, codec)
-            for name, data, nbytes in iter_members(content, with_data):
+            for name, data, nbytes in iter_members(content):
                 if name is None:
                     add(path, "error", "Error", b"" if with_data else None, None, codec)
-                else:
+                elif with_data:
                     add(path, "member", name, data, nbytes, codec)
-                    size += nbytes if with_data else 0
+                    size += nbytes
+                else:
+                    add(path, "member", name, None, nbytes, codec, not is_utf8(data))
                 if size >= FLUSH_BYTES or len(columns["path"]) >= FLUSH_ROWS:
                     size = 0
                     yield flush()
@@ -189,5 +202,5 @@ def expand_batches(batches, with_data: bool = True):
 
 
 def expand_names_batches(batches):
-    """``expand_batches`` without member bytes, for jobs that need names and sizes only."""
+    """``expand_batches`` without member bytes, for jobs that only count members or need their names."""
     return expand_batches(batches, with_data=False)

@@ -292,3 +292,14 @@ def test_cut_archives_keep_every_complete_member(codec):
         assert got[:-1] == read_with_tarfile(content[:cut]), cut
         most = max(most, len(got) - 1)
     assert most >= 6
+
+
+def test_members_are_checked_without_leaving_the_reader():
+    import pyarrow as pa
+
+    from doclake.sources.tar_reader import expand_names_batches
+
+    content = make_tar([("a.xml", "<ä/>".encode()), ("b.xml", b"\xff\xfe")], "gz")
+    rows = [r for batch in expand_names_batches([pa.RecordBatch.from_pydict({"path": ["p"], "content": [content]})]) for r in batch.to_pylist()]
+    members = [r for r in rows if r["record"] == "member"]
+    assert [(r["filename"], r["content"], r["undecodable"]) for r in members] == [("a.xml", None, False), ("b.xml", None, True)]
