@@ -65,7 +65,8 @@ def replacing(candidates: DataFrame, silver: DataFrame, key: tuple[str, ...]) ->
     held = held.select(*key, F.struct(*ORDER).alias("held"), F.col("digest").alias("held_digest"), "version")
     both = materialize(candidates.withColumn("own", F.struct(*ORDER)).join(held, list(key), "left"))
     newer = both.where(F.col("version").isNull() | (F.col("own") > F.col("held")))
-    tied = both.where((F.col("own") == F.col("held")) & ~F.col("digest").eqNullSafe(F.col("held_digest")))
+    # Written on their own, so that Spark knows how few they are and needn't shuffle all stored XML to join them.
+    tied = materialize(both.where((F.col("own") == F.col("held")) & ~F.col("digest").eqNullSafe(F.col("held_digest"))))
     if not tied.isEmpty():
         values = silver.select(*key, "version", F.col("xml_value").alias("held_value"))
         wins = F.col("held_value").isNull() | (F.col("xml_value") > F.col("held_value"))

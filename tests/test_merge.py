@@ -6,6 +6,7 @@ import os
 import tarfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from doclake import jobs
 from doclake.plans import incremental, storage
@@ -45,6 +46,25 @@ def test_a_merge_that_stops_loses_and_doubles_nothing(spark, workdir, monkeypatc
         assert [tuple(r) for r in silver.read_word_counts(spark, f"{workdir}/by_member").collect()] == [("laser", 5)]
 
 
+def test_a_few_conflicts_do_not_shuffle_the_stored_documents(spark, workdir):
+    def batch(title, names):
+        # Digests, made up for the test, make texts that do not compress.
+        text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(20)), lambda i: F.sha2(F.concat("filename", i.cast("string")), 256)))
+        rows = spark.createDataFrame([("/in/epapat_2019wk01_a.tgz", name) for name in names], "file_path string, filename string")
+        return rows.withColumn("xml_value", F.format_string(DOCUMENT.replace("{}", "%s"), F.lit(title), text))
+
+    silver.merge_batch(spark, batch("a", map(str, range(300))), workdir)
+    changed = incremental.best_of_batch(batch("b", ["7"]).union(batch("a", map(str, range(100, 400)))), incremental.BY_MEMBER)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        found = incremental.replacing(changed, incremental.stored_silver(spark, workdir), incremental.BY_MEMBER)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert {r.filename for r in found.collect()} == {"7", *map(str, range(300, 400))}
+
+
 def test_a_folder_of_archives_lands_in_bronze(spark, workdir):
     for name, mode, members in (("a.tgz", "w:gz", 3), ("b.tar", "w", 40), ("c.tar.xz", "w:xz", 1)):
         with tarfile.open(f"{workdir}/{name}", mode) as archive:
