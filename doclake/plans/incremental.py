@@ -50,16 +50,21 @@ def stored_silver(spark: SparkSession, location: str) -> DataFrame:
 
 
 def best_of_batch(bronze: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """The batch's own best row of each key; copies are combined before the shuffle."""
+    """The batch's own best row of each key; copies are combined before the shuffle.
+
+    It stays grouped by ``key``, so a join on that doesn't shuffle the XML again.
+    """
     rows = bronze.withColumn("delivery", delivery_rank(F.col("file_path")).cast("int"))
-    best = rows.groupBy(*key).agg(F.max(F.struct(*ORDER, "xml_value", "filename")).alias("w")).select("w.*")
+    rest = [c for c in (*ORDER, "xml_value") if c not in key]
+    best = rows.groupBy(*key).agg(F.max(F.struct(*rest)).alias("w")).select(*key, "w.*")
     return best.withColumn("digest", F.sha2("xml_value", 256))
 
 
 def replacing(candidates: DataFrame, silver: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The ``candidates`` that replace the current row of their key, or have none.
 
-    Stored XML is read only where an archive path comes again with other content.
+    ``replaces`` is the version of that row, null if there is none.  Stored XML is read only where
+    an archive path comes again with other content.
     """
     held = latest(silver.select(*dict.fromkeys((*key, *ORDER)), "digest", "version"), key)
     held = held.select(*key, F.struct(*ORDER).alias("held"), F.col("digest").alias("held_digest"), "version")
@@ -71,20 +76,30 @@ def replacing(candidates: DataFrame, silver: DataFrame, key: tuple[str, ...]) ->
         values = silver.select(*key, "version", F.col("xml_value").alias("held_value"))
         wins = F.col("held_value").isNull() | (F.col("xml_value") > F.col("held_value"))
         newer = newer.unionByName(tied.join(values, [*key, "version"]).where(F.col("xml_value").isNotNull() & wins).drop("held_value"))
-    return newer.select(candidates.columns)
+    return newer.select(*candidates.columns, F.col("version").alias("replaces"))
 
 
 def changed_rows(spark: SparkSession, bronze: DataFrame, location: str, key: tuple[str, ...]) -> DataFrame | None:
-    """Silver rows, with their new ``version``, of what a bronze batch replaces; None if nothing.  Only these are parsed."""
+    """Silver rows that a bronze batch adds or changes, None if nothing; only these are parsed.
+
+    They have their new ``version`` and, not to be stored, the one that each ``replaces``.
+    """
     silver = stored_silver(spark, location)
     winners = materialize(replacing(best_of_batch(bronze, key), silver, key))
     if winners.isEmpty():
         return None
     version = (silver.agg(F.max("version")).first()[0] or 0) + 1
-    rows = Q.qualify(D.parse(winners), keep=("xml_value", "delivery", "digest"))
+    rows = Q.qualify(D.parse(winners), keep=("xml_value", "delivery", "digest", "replaces"))
     return materialize(rows.withColumn("version", F.lit(version).cast("long")))
 
 
+def replaced_rows(rows: DataFrame, silver: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The stored rows that ``rows``, from ``changed_rows``, replace."""
+    # Written on their own, so that Spark knows how few they are and needn't shuffle all stored texts to join them.
+    old = materialize(rows.where(F.col("replaces").isNotNull()).select(*key, F.col("replaces").alias("version")))
+    return silver.join(old, [*key, "version"], "left_semi")
+
+
 def merge_silver_batch(spark: SparkSession, bronze: DataFrame, location: str) -> int | None:
     """Merge one bronze batch by member name; returns the version written, or None when nothing changed."""
     rows = changed_rows(spark, readable_members(bronze), location, BY_NAME)
@@ -93,7 +108,7 @@ def merge_silver_batch(spark: SparkSession, bronze: DataFrame, location: str) ->
     action = F.when(F.col("is_qualified"), "index").otherwise("delete").alias("action")
     log = export_documents(rows, F.col("filename"), keep=("is_qualified", "version"))
     storage.replace_partitions(log.select("doc_id", action, *EXPORT_OUTPUT[1:], "version"), f"{location}/export_log", "version")
-    storage.replace_partitions(rows, f"{location}/silver", "version")
+    storage.replace_partitions(rows.drop("replaces"), f"{location}/silver", "version")
     return rows.first()["version"]
 
 

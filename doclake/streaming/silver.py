@@ -30,13 +30,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, location: str, count: boo
     if rows is None:
         return
     if count:
-        current = INC.latest(INC.stored_silver(spark, location).drop("xml_value"), INC.BY_MEMBER)
-        replaced = current.join(rows.select(*INC.BY_MEMBER), list(INC.BY_MEMBER), "left_semi")
+        replaced = INC.replaced_rows(rows, INC.stored_silver(spark, location), INC.BY_MEMBER)
         added, gone = (W.count_words(W.content_words(x)) for x in (rows, replaced))
         change = added.unionByName(gone.withColumn("count", -F.col("count"))).groupBy("word").agg(F.sum("count").alias("count"))
         version = F.lit(rows.first()["version"]).alias("version")
         storage.replace_partitions(change.select("word", "count", version), f"{location}/counts", "version")
-    storage.replace_partitions(rows, f"{location}/silver", "version")
+    storage.replace_partitions(rows.drop("replaces"), f"{location}/silver", "version")
 
 
 def start(spark: SparkSession, bronze_location: str, location: str, checkpoint: str, count: bool = False,

@@ -65,6 +65,33 @@ def test_a_few_conflicts_do_not_shuffle_the_stored_documents(spark, workdir):
     assert {r.filename for r in found.collect()} == {"7", *map(str, range(300, 400))}
 
 
+def test_counts_do_not_shuffle_the_stored_abstracts(spark, workdir, monkeypatch):
+    def batch(week, word, names):
+        return spark.createDataFrame([("/in/a.tgz", str(name), DOCUMENT.format(week, f"laser {word}")) for name in names], BRONZE)
+
+    def keep_plan(rows, path, partition_by):
+        if path.endswith("counts"):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace(rows, path, partition_by)
+
+    plans, replace = [], storage.replace_partitions
+    monkeypatch.setattr(storage, "replace_partitions", keep_plan)
+    for rows in (batch(1, "beam", range(200)), batch(2, "lens", range(198, 203)), batch(3, "prism", [0, 199, 202])):
+        silver.merge_batch(spark, rows, workdir, count=True)
+    assert len(plans) == 3 and all("hashpartitioning(word" in plan and "hashpartitioning(file" not in plan for plan in plans)
+    counts = {r.word: r["count"] for r in silver.read_word_counts(spark, workdir).collect()}
+    assert counts == {"laser": 203, "beam": 197, "lens": 3, "prism": 3}
+
+
+@pytest.mark.parametrize("key", [incremental.BY_NAME, incremental.BY_MEMBER])
+def test_a_batch_is_shuffled_once(spark, key):
+    best = incremental.best_of_batch(spark.createDataFrame([("/in/a.tgz", "a", "<a/>"), ("/in/a.tgz", "a", "<b/>")], BRONZE), key)
+    held = best.select(*key, F.col("digest").alias("held"))
+    plan = best.join(held.hint("merge"), list(key), "left")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # one for each side
+    assert [r.xml_value for r in best.collect()] == ["<b/>"]
+
+
 def test_a_folder_of_archives_lands_in_bronze(spark, workdir):
     for name, mode, members in (("a.tgz", "w:gz", 3), ("b.tar", "w", 40), ("c.tar.xz", "w:xz", 1)):
         with tarfile.open(f"{workdir}/{name}", mode) as archive:
